@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from snaplake import session
+from snaplake.operators import approx, history, quality, reports
 from snaplake.operators import latest as latest_ops
-from snaplake.operators import reports
 from snaplake.sources.tables import read_table
 
 # Report day of the bundled example runs; every job also accepts its own.
@@ -49,3 +49,79 @@ def owner_follower_ratio(spark: SparkSession, folder: str, as_of: dt.date = EXAM
 
 def follower_change(spark: SparkSession, folder: str, as_of: dt.date = EXAMPLE_AS_OF) -> DataFrame:
     return reports.follower_change(_metrics(spark, folder), as_of)
+
+
+def follower_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.follower_change_history(_metrics(spark, folder))
+
+
+def follower_rank_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return history.follower_rank_daily(_metrics(spark, folder))
+
+
+def rolling_follower_average(spark: SparkSession, folder: str) -> DataFrame:
+    return history.rolling_follower_average(_metrics(spark, folder))
+
+
+def weekly_app_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return history.weekly_app_summary(_metrics(spark, folder))
+
+
+def app_latest_state(spark: SparkSession, folder: str) -> DataFrame:
+    return history.app_latest_state(_metrics(spark, folder))
+
+
+def title_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return history.title_changes(_metrics(spark, folder))
+
+
+def title_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.title_history(_metrics(spark, folder))
+
+
+def missing_days(spark: SparkSession, folder: str) -> DataFrame:
+    return history.missing_days(_metrics(spark, folder))
+
+
+def stale_apps(spark: SparkSession, folder: str, as_of: dt.date = EXAMPLE_AS_OF, days: int = 30) -> DataFrame:
+    return history.stale_apps(_metrics(spark, folder), as_of, days)
+
+
+def forward_filled_followers(
+    spark: SparkSession, folder: str, as_of: dt.date = EXAMPLE_AS_OF, days: int = 30
+) -> DataFrame:
+    return history.forward_filled_followers(_metrics(spark, folder), as_of, days)
+
+
+def top_follower_gainers(
+    spark: SparkSession, folder: str, as_of: dt.date = EXAMPLE_AS_OF, days: int = 7, k: int = 100
+) -> DataFrame:
+    return history.top_follower_gainers(_metrics(spark, folder), as_of, days, k)
+
+
+def follower_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return history.follower_anomalies(_metrics(spark, folder))
+
+
+def duplicate_day_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_day_keys(_metrics(spark, folder))
+
+
+def scrape_date_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.scrape_date_mismatch(_metrics(spark, folder))
+
+
+def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.column_null_profile(_metrics(spark, folder))
+
+
+def partition_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.partition_row_counts(_metrics(spark, folder))
+
+
+def daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.daily_totals(_metrics(spark, folder))
+
+
+def approx_follower_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_follower_quantiles(_metrics(spark, folder))
