@@ -14,8 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from snaplake import session
-from snaplake.operators import approx, history, quality, reports
+from snaplake.functions.counts import normalize_count
+from snaplake.operators import approx, extract, history, pages, quality, reports
 from snaplake.operators import latest as latest_ops
+from snaplake.sources import pages as page_source
 from snaplake.sources.tables import read_table
 
 # Report day of the bundled example runs; every job also accepts its own.
@@ -125,3 +127,62 @@ def daily_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_follower_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_follower_quantiles(_metrics(spark, folder))
+
+
+def _pages(spark: SparkSession, folder: str) -> DataFrame:
+    session.prepare(spark)
+    return read_table(spark, folder, "store_pages")
+
+
+def normalize_counts(spark: SparkSession, folder: str) -> DataFrame:
+    session.prepare(spark)
+    figures = read_table(spark, folder, "figure_texts")
+    return figures.select("text_id", "source_field", "raw", normalize_count(figures["raw"]).alias("value"))
+
+
+def page_screen(spark: SparkSession, folder: str) -> DataFrame:
+    return page_source.page_screen(_pages(spark, folder))
+
+
+def extract_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.extract_metrics(_pages(spark, folder))
+
+
+def extract_title(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.extract_title(_pages(spark, folder))
+
+
+def extract_followers(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.extract_followers(_pages(spark, folder))
+
+
+def extract_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.extract_reviews(_pages(spark, folder))
+
+
+def extract_owners(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.extract_owners(_pages(spark, folder))
+
+
+def page_fetch_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.page_fetch_counts(_pages(spark, folder))
+
+
+def latest_page_per_app(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.latest_page_per_app(_pages(spark, folder))
+
+
+def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.run_summary(_pages(spark, folder))
+
+
+def reject_reasons_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.reject_reasons_daily(_pages(spark, folder))
+
+
+def approx_distinct_games_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.approx_distinct_games_daily(_pages(spark, folder))
+
+
+def approx_top_fetched_games(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.approx_top_fetched_games(_pages(spark, folder))
