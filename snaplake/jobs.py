@@ -11,13 +11,18 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from pyspark.sql import DataFrame, SparkSession
 
 from snaplake import session
 from snaplake.functions.counts import normalize_count
 from snaplake.operators import approx, extract, history, pages, quality, reports
 from snaplake.operators import latest as latest_ops
+from snaplake.plans import ingest
+from snaplake.plans import table as metrics_table
 from snaplake.sources import pages as page_source
+from snaplake.sources import staging
 from snaplake.sources.tables import read_table
 
 # Report day of the bundled example runs; every job also accepts its own.
@@ -186,3 +191,118 @@ def approx_distinct_games_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_fetched_games(spark: SparkSession, folder: str) -> DataFrame:
     return pages.approx_top_fetched_games(_pages(spark, folder))
+
+
+# Days used by the bundled example runs of the table-maintenance jobs.
+EXAMPLE_DELETE_DAY = dt.date(2026, 12, 20)
+EXAMPLE_REBUILD_DAY = dt.date(2026, 12, 15)
+EXAMPLE_RETENTION_AS_OF = dt.date(2026, 12, 31)
+
+
+def working_table(spark: SparkSession, folder: str, label: str) -> str:
+    """Copy the stored metrics into a new managed table in a fresh database; return its name."""
+    session.prepare(spark)
+    name = f"{session.fresh_database(spark, label)}.app_metrics"
+    metrics_table.create_or_replace(spark, name, read_table(spark, folder, "app_metrics"))
+    return name
+
+
+def _batch(spark: SparkSession, folder: str, batch_id: int | None) -> tuple[int, DataFrame]:
+    batches = read_table(spark, folder, "metric_batches")
+    if batch_id is None:
+        batch_id = batches.agg(F.max("batch_id")).first()[0]
+    return batch_id, batches.filter(F.col("batch_id") == batch_id).drop("batch_id")
+
+
+def metrics_table_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the partitioned metrics table with its description and labels and load the stored rows."""
+    return spark.table(working_table(spark, folder, "metrics"))
+
+
+def upsert_snapshots(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
+    """Merge one staged batch (default: the latest) into a copy of the table; return the table."""
+    name = working_table(spark, folder, "upsert")
+    _, batch = _batch(spark, folder, batch_id)
+    metrics_table.upsert(spark, name, batch)
+    return spark.table(name)
+
+
+def upsert_stats(spark: SparkSession, folder: str, batch_id: int | None = None) -> DataFrame:
+    """Rows one batch's merge would insert, update and affect; raises where the merge would fail."""
+    session.prepare(spark)
+    batch_id, batch = _batch(spark, folder, batch_id)
+    dates = metrics_table.touched_dates(batch)
+    target = read_table(spark, folder, "app_metrics").filter(metrics_table._dates_filter(dates))
+    bad = metrics_table.conflicts(target, batch).limit(5).collect()
+    if bad:
+        raise metrics_table.MergeConflict(f"batch {batch_id}: stored rows matched twice, e.g. {bad}")
+    counts = metrics_table.merged_rows(target, batch).agg(
+        F.count_if("_inserted").alias("inserted"), F.count_if("_matched").alias("updated")
+    )
+    return counts.select(
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+        "inserted",
+        "updated",
+        (F.col("inserted") + F.col("updated")).alias("affected"),
+    )
+
+
+def merge_batch_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per staged batch, keys that would make a strict merge into the stored table fail."""
+    session.prepare(spark)
+    batches = read_table(spark, folder, "metric_batches")
+    keyed = batches.filter(F.col("app_id").isNotNull() & F.col("scrape_date").isNotNull())
+    repeated = keyed.groupBy("batch_id", "app_id", "scrape_date").agg(F.count("*").alias("source_rows"))
+    stored = read_table(spark, folder, "app_metrics").groupBy("app_id", "scrape_date").agg(
+        F.count("*").alias("target_rows")
+    )
+    return repeated.filter("source_rows >= 2").join(stored, ["app_id", "scrape_date"]).select(
+        "batch_id", "app_id", "scrape_date", "source_rows", "target_rows"
+    )
+
+
+def delete_day(spark: SparkSession, folder: str, day: dt.date = EXAMPLE_DELETE_DAY) -> DataFrame:
+    name = working_table(spark, folder, "delete")
+    return metrics_table.delete_day(spark, name, day)
+
+
+def expire_partitions(
+    spark: SparkSession, folder: str, as_of: dt.date = EXAMPLE_RETENTION_AS_OF, days: int = 365
+) -> DataFrame:
+    name = working_table(spark, folder, "expire")
+    return metrics_table.expire_partitions(spark, name, as_of, days)
+
+
+def snapshot_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    name = working_table(spark, folder, "compact")
+    return metrics_table.compact(spark, name)
+
+
+def ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored pages to daily rows, upserted into a copy of the table; rejects go to a quarantine table."""
+    name = working_table(spark, folder, "ingest")
+    quarantine = name.rsplit(".", 1)[0] + ".rejected_pages"
+    ingest.ingest_pages(spark, name, read_table(spark, folder, "store_pages"), quarantine)
+    return spark.table(name)
+
+
+def rebuild_day(spark: SparkSession, folder: str, day: dt.date = EXAMPLE_REBUILD_DAY) -> DataFrame:
+    name = working_table(spark, folder, "rebuild")
+    quarantine = name.rsplit(".", 1)[0] + ".rejected_pages"
+    ingest.rebuild_day(spark, name, read_table(spark, folder, "store_pages"), day, quarantine)
+    return spark.table(name)
+
+
+def replay_batches(spark: SparkSession, folder: str) -> DataFrame:
+    name = working_table(spark, folder, "replay")
+    progress = name.rsplit(".", 1)[0] + ".applied_batches"
+    ingest.replay_batches(spark, name, read_table(spark, folder, "metric_batches"), progress)
+    return spark.table(name)
+
+
+def staging_csv_write(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every staged batch as CSV, one folder per batch, and read the files back."""
+    session.prepare(spark)
+    out = session.run_dir(spark, "staging-csv")
+    staging.write_staging_csv(read_table(spark, folder, "metric_batches"), out)
+    return staging.read_written_csv(spark, out)

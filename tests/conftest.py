@@ -23,6 +23,8 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "4g")
+        # List a table's date folders on the driver instead of with a Spark job per read.
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "4096")
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
