@@ -21,6 +21,7 @@ from snaplake.operators import approx, extract, history, pages, quality, reports
 from snaplake.operators import latest as latest_ops
 from snaplake.plans import ingest
 from snaplake.plans import table as metrics_table
+from snaplake.sources import catalog
 from snaplake.sources import pages as page_source
 from snaplake.sources import staging
 from snaplake.sources.tables import read_table
@@ -306,3 +307,56 @@ def staging_csv_write(spark: SparkSession, folder: str) -> DataFrame:
     out = session.run_dir(spark, "staging-csv")
     staging.write_staging_csv(read_table(spark, folder, "metric_batches"), out)
     return staging.read_written_csv(spark, out)
+
+
+EXAMPLE_CATALOG_LIMIT = 1000
+
+
+def _docs(spark: SparkSession, folder: str) -> DataFrame:
+    session.prepare(spark)
+    return read_table(spark, folder, "catalog_docs")
+
+
+def catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.catalog_scan(_docs(spark, folder))
+
+
+def catalog_valid(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.catalog_valid(_docs(spark, folder))
+
+
+def catalog_limit(spark: SparkSession, folder: str, limit: int | None = EXAMPLE_CATALOG_LIMIT) -> DataFrame:
+    return catalog.catalog_limit(_docs(spark, folder), limit)
+
+
+def catalog_to_work_list(
+    spark: SparkSession,
+    folder: str,
+    limit: int | None = EXAMPLE_CATALOG_LIMIT,
+    url_template: str = catalog.DEFAULT_URL_TEMPLATE,
+) -> DataFrame:
+    """Build the fetch work list and store it as a table; return the table."""
+    work = catalog.catalog_to_work_list(_docs(spark, folder), limit, url_template)
+    name = f"{session.fresh_database(spark, 'work')}.work_list"
+    work.write.format("parquet").saveAsTable(name)
+    return spark.table(name)
+
+
+def catalog_invalid_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine unreadable documents and rejected entries in a table; return the table."""
+    bad = catalog.catalog_invalid_entries(_docs(spark, folder))
+    name = f"{session.fresh_database(spark, 'catalog')}.catalog_quarantine"
+    bad.write.format("parquet").saveAsTable(name)
+    return spark.table(name)
+
+
+def catalog_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.catalog_duplicates(_docs(spark, folder))
+
+
+def catalog_diff(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.catalog_diff(_docs(spark, folder))
+
+
+def catalog_unscraped(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.catalog_unscraped(_docs(spark, folder), read_table(spark, folder, "app_metrics"))
