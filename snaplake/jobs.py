@@ -21,7 +21,7 @@ from snaplake.operators import approx, extract, history, pages, quality, reports
 from snaplake.operators import latest as latest_ops
 from snaplake.plans import ingest
 from snaplake.plans import table as metrics_table
-from snaplake.sources import catalog
+from snaplake.sources import catalog, records
 from snaplake.sources import pages as page_source
 from snaplake.sources import staging
 from snaplake.sources.tables import read_table
@@ -360,3 +360,33 @@ def catalog_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_unscraped(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.catalog_unscraped(_docs(spark, folder), read_table(spark, folder, "app_metrics"))
+
+
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    session.prepare(spark)
+    return read_table(spark, folder, "scrape_records")
+
+
+def record_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Label every record accepted (NULL reason) or with the first rule it breaks; quarantine the rest."""
+    parsed = records.parse_records(_records(spark, folder))
+    name = f"{session.fresh_database(spark, 'records')}.quarantined_records"
+    records.quarantined_records(parsed).write.format("parquet").saveAsTable(name)
+    return parsed.select("record_id", "run_id", "reason")
+
+
+def snapshot_project(spark: SparkSession, folder: str) -> DataFrame:
+    return records.snapshot_project(_records(spark, folder))
+
+
+def records_error_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return records.records_error_summary(_records(spark, folder))
+
+
+def load_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Collector records into a copy of the metrics table, staged through CSV; rejects quarantined."""
+    name = working_table(spark, folder, "records")
+    db = name.rsplit(".", 1)[0]
+    staged = session.run_dir(spark, "records-staging")
+    ingest.load_records(spark, name, read_table(spark, folder, "scrape_records"), f"{db}.quarantined_records", staged)
+    return spark.table(name)
