@@ -22,6 +22,9 @@ from snaplake.operators import latest as latest_ops
 from snaplake.plans import ingest
 from snaplake.plans import table as metrics_table
 from snaplake.sources import catalog, records
+from snaplake.streaming import batches as batch_stream
+from snaplake.streaming import pages as page_stream
+from snaplake.streaming import records as record_stream
 from snaplake.sources import pages as page_source
 from snaplake.sources import staging
 from snaplake.sources.tables import read_table
@@ -170,6 +173,14 @@ def extract_owners(spark: SparkSession, folder: str) -> DataFrame:
     return extract.extract_owners(_pages(spark, folder))
 
 
+def split_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Accept or reject every stored page; rejected pages are written to a quarantine table."""
+    decided = extract.with_decision(extract.page_outcomes(_pages(spark, folder))).checkpoint()
+    name = f"{session.fresh_database(spark, 'pages')}.rejected_pages"
+    extract.rejected_pages(decided).write.format("parquet").saveAsTable(name)
+    return decided.select("fetch_id", "app_id", "accepted", "reason")
+
+
 def page_fetch_counts(spark: SparkSession, folder: str) -> DataFrame:
     return pages.page_fetch_counts(_pages(spark, folder))
 
@@ -390,3 +401,40 @@ def load_records(spark: SparkSession, folder: str) -> DataFrame:
     staged = session.run_dir(spark, "records-staging")
     ingest.load_records(spark, name, read_table(spark, folder, "scrape_records"), f"{db}.quarantined_records", staged)
     return spark.table(name)
+
+
+def ingest_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold the stored pages, read as a stream in stored order, into a copy of the table."""
+    name = working_table(spark, folder, "incremental")
+    work = session.run_dir(spark, "incremental")
+    pages = page_stream.read_page_stream(spark, folder, glob="store_pages.parquet")
+    query = page_stream.ingest_incremental(spark, name, pages, f"{work}/checkpoint", f"{work}/rejected_pages")
+    query.awaitTermination()
+    return spark.table(name)
+
+
+def stream_latest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest row per (game, day) from the staged batches read as a stream."""
+    session.prepare(spark)
+    work = session.run_dir(spark, "stream-latest")
+    newest = batch_stream.newest_per_key_stream(batch_stream.read_batch_stream(spark, folder, glob="metric_batches.parquet"))
+    batch_stream.write_latest(newest, f"{work}/latest", f"{work}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{work}/latest").select(*batch_stream.OUTPUT_COLUMNS)
+
+
+def stream_record_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Collector records read as a stream into a typed table, with a quarantine, exactly once."""
+    session.prepare(spark)
+    work = session.run_dir(spark, "stream-records")
+    stream = record_stream.read_record_stream(spark, folder, glob="scrape_records.parquet")
+    record_stream.ingest_records(stream, f"{work}/snapshots", f"{work}/quarantine", f"{work}/checkpoint").awaitTermination()
+    return record_stream.read_ingested(spark, f"{work}/snapshots")
+
+
+def stream_screen_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages per hour of fetch time and screen status, from the pages read as a stream."""
+    session.prepare(spark)
+    work = session.run_dir(spark, "stream-screen")
+    counts = page_stream.screen_counts_hourly(page_stream.read_page_stream(spark, folder, glob="store_pages.parquet"))
+    page_stream.write_screen_counts(counts, f"{work}/counts", f"{work}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{work}/counts").select("window_start", "window_end", "status", "pages")

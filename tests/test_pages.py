@@ -165,3 +165,15 @@ def test_approx_page_counts_within_error(spark, scale):
         assert exact_counts[r.app_id] >= ck - 0.002 * n
     returned = {r.app_id for r in top}
     assert all(a in returned for a, c in counts if c > ck + 0.002 * n)
+
+
+def test_split_rejects_partitions_every_page(spark):
+    folder = data_folder("odd")
+    expected = brute_force_pages(folder)
+    rows = jobs.split_rejects(spark, folder).collect()
+    _, stored = duckdb_rows(folder, "SELECT COUNT(*) FROM store_pages")
+    assert len(rows) == stored[0][0]
+    for r in rows:
+        app_id, st, fields, _ = expected[r.fetch_id]
+        reason = st if st != "ok" else ("parse_error" if fields[5] else ("missing_app_id" if app_id is None else None))
+        assert (r.accepted, r.reason) == (reason is None, reason)
