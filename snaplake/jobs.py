@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snaplake import session
 from snaplake.functions.counts import normalize_count
-from snaplake.operators import approx, extract, history, pages, quality, reports
+from snaplake.operators import approx, extract, history, imputation, pages, quality, reports
 from snaplake.operators import latest as latest_ops
 from snaplake.plans import ingest
 from snaplake.plans import table as metrics_table
@@ -438,3 +438,7 @@ def stream_screen_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
     counts = page_stream.screen_counts_hourly(page_stream.read_page_stream(spark, folder, glob="store_pages.parquet"))
     page_stream.write_screen_counts(counts, f"{work}/counts", f"{work}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{work}/counts").select("window_start", "window_end", "status", "pages")
+
+
+def owner_estimate_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    return imputation.owner_estimate_imputation(_metrics(spark, folder))
