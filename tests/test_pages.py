@@ -177,3 +177,32 @@ def test_split_rejects_partitions_every_page(spark):
         app_id, st, fields, _ = expected[r.fetch_id]
         reason = st if st != "ok" else ("parse_error" if fields[5] else ("missing_app_id" if app_id is None else None))
         assert (r.accepted, r.reason) == (reason is None, reason)
+
+
+FRAGMENTS = [
+    ('<h1>Decoy</h1><h1 itemprop="name"> A &amp; B </h1>', ("A & B", None, None, None, None, None)),
+    ('<h1 itemprop="name">Half <b>Life</b></h1>', ("HalfLife", None, None, None, None, None)),
+    ("<h1>Decoy</h1>", ("N/A", None, None, None, None, None)),
+    ("<h3>STORE DATA</h3><p>x</p><ul><li>7</li><li>8</li></ul>", ("N/A", "7", None, None, None, None)),
+    ("<h3><i></i> Store data</h3><ul><li>7</li></ul>", ("N/A", "7", None, None, None, None)),
+    ("<div><h3>Store data</h3></div><h3><i></i>Store data</h3><ul><li>7</li></ul>", ("N/A", None, None, None, None, None)),
+    ('<div><strong>User Reviews</strong><span class="tooltip">1,200<br>34</span></div>', ("N/A", None, "1,200", "34", None, None)),
+    ('<div><strong>User Reviews</strong><span class="tooltip">1,200</span></div>', ("N/A", None, None, None, None, None)),
+    ("<tr><td>Owners</td><td>1.5 M ± 20 k</td></tr>", ("N/A", None, None, None, "1.5 M", None)),
+    ("<tr><td> Owners </td><td>5</td></tr>", ("N/A", None, None, None, None, None)),
+    ('<h1 itemprop="name"></h1><script>var a="<h3>Store data</h3><ul><li>1</li></ul>";</script>', ("", None, None, None, None, None)),
+    ("<table><tr><td><td>Owners</td></tr><tr><td>x</td></tr></table><td>9</td>", ("N/A", None, None, None, None, None)),
+    ('<h3>store data<ul><li>5</li></ul></h3><h3>Store data</h3><ul><li>6</li></ul>', ("N/A", "6", None, None, None, None)),
+    ('<div><span class="tooltip"><b>3</b> <b>4</b></span><strong>user reviews</strong></div>', ("N/A", None, "3", "4", None, None)),
+]
+
+
+@pytest.mark.parametrize("chunk", [3, 17, 2048])
+def test_early_stop_equals_full_parse(monkeypatch, chunk):
+    monkeypatch.setattr(page_fields, "CHUNK", chunk)
+    for html, expected in FRAGMENTS:
+        assert page_fields.read_fields(html) == expected, html
+        assert page_fields.read_fields_whole(html) == expected, html
+    _, rows = duckdb_rows(data_folder("odd"), "SELECT html FROM store_pages WHERE html IS NOT NULL AND html <> ''")
+    for (html,) in rows[:: (1 if chunk == 2048 else 7)]:
+        assert page_fields.read_fields(html) == page_fields.read_fields_whole(html)
