@@ -10,7 +10,7 @@ and truncate toward zero. Anything unreadable, or beyond 64 bits, is NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Full-width digits U+FF10..U+FF19 and their ASCII equivalents.
@@ -32,11 +32,47 @@ def normalize_count(text: Column) -> Column:
     suffix = F.lower(F.regexp_extract(ascii_text, FIGURE_PATTERN, 2))
     number = F.regexp_replace(run, ",", "")
     value = F.when(number.rlike(DECIMAL_PATTERN), number.try_cast("double"))
-    scale = (
+    scaled = value * _scale(suffix)
+    return F.when(scaled < F.lit(TWO_POW_63), scaled.cast("long"))
+
+
+def normalize_columns(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add ``{output: normalized(input)}`` columns, evaluating each regular expression once per value.
+
+    The same rule as ``normalize_count``, staged over projections so the
+    plan keeps one copy of each step instead of nesting repeated copies
+    inside a single expression.
+    """
+    steps = {name: f"_{i}" for i, name in enumerate(columns)}
+    out = df.withColumns(
+        {f"{t}_text": F.translate(F.col(src), FULL_WIDTH_DIGITS, ASCII_DIGITS) for t, src in
+         ((steps[name], src) for name, src in columns.items())}
+    )
+    out = out.withColumns(
+        {
+            **{f"{t}_run": F.regexp_extract(F.col(f"{t}_text"), FIGURE_PATTERN, 1) for t in steps.values()},
+            **{f"{t}_suffix": F.lower(F.regexp_extract(F.col(f"{t}_text"), FIGURE_PATTERN, 2)) for t in steps.values()},
+        }
+    )
+    out = out.withColumns({f"{t}_number": F.regexp_replace(F.col(f"{t}_run"), ",", "") for t in steps.values()})
+    out = out.withColumns(
+        {
+            f"{t}_scaled": F.when(F.col(f"{t}_number").rlike(DECIMAL_PATTERN), F.col(f"{t}_number").try_cast("double"))
+            * _scale(F.col(f"{t}_suffix"))
+            for t in steps.values()
+        }
+    )
+    out = out.withColumns(
+        {name: F.when(F.col(f"{t}_scaled") < F.lit(TWO_POW_63), F.col(f"{t}_scaled").cast("long")) for name, t in steps.items()}
+    )
+    temps = [f"{t}_{part}" for t in steps.values() for part in ("text", "run", "suffix", "number", "scaled")]
+    return out.drop(*temps)
+
+
+def _scale(suffix: Column) -> Column:
+    return (
         F.when(suffix == "k", F.lit(1e3))
         .when(suffix == "m", F.lit(1e6))
         .when(suffix == "b", F.lit(1e9))
         .otherwise(F.lit(1.0))
     )
-    scaled = value * scale
-    return F.when(scaled < F.lit(TWO_POW_63), scaled.cast("long"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import DataFrame, SparkSession
 
 from snaplake import session
-from snaplake.functions.counts import normalize_count
+from snaplake.functions.counts import normalize_columns
 from snaplake.operators import approx, extract, history, imputation, pages, quality, reports
 from snaplake.operators import latest as latest_ops
 from snaplake.plans import ingest
@@ -146,7 +146,7 @@ def _pages(spark: SparkSession, folder: str) -> DataFrame:
 def normalize_counts(spark: SparkSession, folder: str) -> DataFrame:
     session.prepare(spark)
     figures = read_table(spark, folder, "figure_texts")
-    return figures.select("text_id", "source_field", "raw", normalize_count(figures["raw"]).alias("value"))
+    return normalize_columns(figures, {"value": "raw"}).select("text_id", "source_field", "raw", "value")
 
 
 def page_screen(spark: SparkSession, folder: str) -> DataFrame:

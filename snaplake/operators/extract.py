@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snaplake.functions.counts import normalize_count
+from snaplake.functions.counts import normalize_columns
 from snaplake.sources.pages import DEFAULT_CHALLENGE_MARKERS, screen_status
 
 _RAW_FIELDS = ["title_text", "followers_text", "positive_text", "negative_text", "owners_text", "error"]
@@ -71,13 +71,22 @@ def page_outcomes(pages: DataFrame, markers: Sequence[str] = DEFAULT_CHALLENGE_M
     screened = pages.select(*_PASS_THROUGH[:-1], "html").withColumn("status", screen_status(markers))
     to_read = screened.select(*_PASS_THROUGH, F.when(F.col("status") == "ok", F.col("html")).alias("html"))
     raw = _spread(to_read).mapInArrow(_read_batches, _OUTCOME_SCHEMA)
-    return raw.select(
+    typed = normalize_columns(
+        raw,
+        {
+            "current_followers": "followers_text",
+            "positive_reviews": "positive_text",
+            "negative_reviews": "negative_text",
+            "owner_estimation": "owners_text",
+        },
+    )
+    return typed.select(
         *_PASS_THROUGH,
         F.col("title_text").alias("title_name"),
-        normalize_count(F.col("followers_text")).alias("current_followers"),
-        normalize_count(F.col("positive_text")).alias("positive_reviews"),
-        normalize_count(F.col("negative_text")).alias("negative_reviews"),
-        normalize_count(F.col("owners_text")).alias("owner_estimation"),
+        "current_followers",
+        "positive_reviews",
+        "negative_reviews",
+        "owner_estimation",
         "error",
     )
 
