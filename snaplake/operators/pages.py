@@ -18,9 +18,9 @@ DISTINCT_GAMES_RSD = 0.01
 
 
 def _screened(pages: DataFrame) -> DataFrame:
-    return pages.select(
-        "fetch_id", "app_id", "fetched_at", screen_status().alias("status")
-    ).dropDuplicates(["fetch_id"])
+    # Rows sharing a fetch_id are exact copies, so distinct() removes them
+    # with a hash aggregate that combines map-side.
+    return pages.select("fetch_id", "app_id", "fetched_at", screen_status().alias("status")).distinct()
 
 
 def page_fetch_counts(pages: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def latest_page_per_app(pages: DataFrame) -> DataFrame:
 def _decided(pages: DataFrame) -> DataFrame:
     return with_decision(page_outcomes(pages)).select(
         "fetch_id", "app_id", "fetched_at", "accepted", "reason"
-    ).dropDuplicates(["fetch_id"])
+    ).distinct()
 
 
 def run_summary(pages: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def approx_top_fetched_games(pages: DataFrame, k: int = 20) -> DataFrame:
     Counting per game is a partial aggregate, so the counts are exact at
     the cost of one narrow shuffle; they are well within the stated error.
     """
-    fetches = pages.filter(F.col("app_id").isNotNull()).select("fetch_id", "app_id").dropDuplicates(["fetch_id"])
+    fetches = pages.filter(F.col("app_id").isNotNull()).select("fetch_id", "app_id").distinct()
     counts = fetches.groupBy("app_id").agg(F.count("*").alias("fetches_estimate"))
     return counts.orderBy(F.col("fetches_estimate").desc(), F.col("app_id").asc()).limit(k)
 

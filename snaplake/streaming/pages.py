@@ -59,7 +59,7 @@ def ingest_incremental(
         # A copy of a fetch stored later counts at its latest position.
         order = batch.groupBy("fetch_id").agg(F.max("_stream_order").alias("_stream_order"))
         outcomes = page_outcomes(batch.select(*STORE_PAGES.fieldNames()), markers)
-        decided = with_decision(outcomes).dropDuplicates(["fetch_id"]).checkpoint()
+        decided = with_decision(outcomes).distinct().checkpoint()
         write_epoch(rejected_pages(decided), quarantine_path, epoch_id)
         rows = accepted_rows(decided).join(order, "fetch_id")
         newest = newest_per_key(rows, [F.col("_stream_order").desc()])
