@@ -244,7 +244,7 @@ def upsert_stats(spark: SparkSession, folder: str, batch_id: int | None = None)
     session.prepare(spark)
     batch_id, batch = _batch(spark, folder, batch_id)
     dates = metrics_table.touched_dates(batch)
-    target = read_table(spark, folder, "app_metrics").filter(metrics_table._dates_filter(dates))
+    target = read_table(spark, folder, "app_metrics").filter(metrics_table.dates_filter(dates))
     bad = metrics_table.conflicts(target, batch).limit(5).collect()
     if bad:
         raise metrics_table.MergeConflict(f"batch {batch_id}: stored rows matched twice, e.g. {bad}")
@@ -353,6 +353,17 @@ def catalog_to_work_list(
     return spark.table(name)
 
 
+def work_list(
+    spark: SparkSession,
+    folder: str,
+    limit: int | None = EXAMPLE_CATALOG_LIMIT,
+    url_template: str = catalog.DEFAULT_URL_TEMPLATE,
+    only_ids: list[int] | None = None,
+) -> DataFrame:
+    """The fetch work list (position of total, id, url) per catalog document, optionally for some ids."""
+    return catalog.catalog_to_work_list(_docs(spark, folder), limit, url_template, only_ids)
+
+
 def catalog_invalid_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine unreadable documents and rejected entries in a table; return the table."""
     bad = catalog.catalog_invalid_entries(_docs(spark, folder))

@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from snaplake.schema import KEY, METRIC_COLUMNS, VALUE_COLUMNS
+from snaplake.schema import KEY, METRIC_COLUMNS
 
 DEFAULT_DESCRIPTION = "Daily metrics per game: followers, positive and negative reviews, estimated owners"
 DEFAULT_LABELS = {"environment": "production", "data_source": "game_stats_pages"}
@@ -112,7 +112,7 @@ def _write(
         ordered.write.insertInto(table)
 
 
-def _dates_filter(dates: list) -> F.Column:
+def dates_filter(dates: list) -> F.Column:
     known = [d for d in dates if d is not None]
     cond = F.col("scrape_date").isin(known) if known else F.lit(False)
     if any(d is None for d in dates):
@@ -167,7 +167,7 @@ def upsert(spark: SparkSession, table: str, source: DataFrame) -> MergeStats:
     dates = touched_dates(source)
     if not dates:
         return MergeStats(0, 0)
-    target = spark.table(table).filter(_dates_filter(dates))
+    target = spark.table(table).filter(dates_filter(dates))
     bad = conflicts(target, source).limit(5).collect()
     if bad:
         raise MergeConflict(f"stored rows matched by several source rows, e.g. {[tuple(r) for r in bad]}")
@@ -224,23 +224,6 @@ def table_properties(spark: SparkSession, table: str) -> dict[str, str]:
     return {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
 
 
-__all__ = [
-    "MergeConflict",
-    "MergeStats",
-    "VALUE_COLUMNS",
-    "clustered",
-    "compact",
-    "conflicts",
-    "create_or_replace",
-    "delete_day",
-    "expire_partitions",
-    "merge_stats",
-    "merged_rows",
-    "partition_dates",
-    "table_properties",
-    "touched_dates",
-    "upsert",
-]
 
 
 # DuckDB statements stating what the table jobs return, over views named

@@ -123,13 +123,23 @@ def catalog_limit(docs: DataFrame, limit: int | None = 1000) -> DataFrame:
 
 
 def catalog_to_work_list(
-    docs: DataFrame, limit: int | None = 1000, url_template: str = DEFAULT_URL_TEMPLATE
+    docs: DataFrame,
+    limit: int | None = 1000,
+    url_template: str = DEFAULT_URL_TEMPLATE,
+    only_ids: list[int] | None = None,
 ) -> DataFrame:
-    """Number the first ``limit`` valid entries of each document as a fetch work list."""
+    """Number the first ``limit`` valid entries of each document as a fetch work list.
+
+    ``only_ids`` optionally restricts the list to some games (a short list
+    given by the caller, applied inside each document's row).
+    """
     if url_template.count("{app_id}") != 1:
         raise ValueError("url_template needs exactly one {app_id} slot")
     limit = _check_limit(limit)
     valid = _valid_entries(docs)
+    if only_ids is not None:
+        wanted = F.array(*[F.lit(int(i)).cast("bigint") for i in only_ids]) if only_ids else F.array().cast("array<bigint>")
+        valid = valid.withColumn("valid", F.filter("valid", lambda e: F.array_contains(wanted, e["app_id"])))
     kept = valid.withColumn("_kept", F.slice("valid", 1, limit) if limit else F.col("valid"))
     rows = kept.select("doc_name", F.size("_kept").cast("bigint").alias("total"), F.posexplode("_kept").alias("_i", "_e"))
     prefix, suffix = url_template.split("{app_id}")

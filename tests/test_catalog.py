@@ -74,3 +74,10 @@ def test_read_stored_documents_whole(spark, tmp_path):
     docs = catalog.read_catalog_documents(spark, str(tmp_path))
     rows = catalog.catalog_valid(docs).collect()
     assert [(r.doc_name.endswith("a.json"), r.app_id) for r in rows] == [(True, 1)]
+
+
+def test_work_list_for_some_ids(spark):
+    docs = _docs(spark, [json.dumps({"applist": {"apps": [{"appid": i, "name": f"g{i}"} for i in (5, 6, 7, 5)]}})])
+    rows = catalog.catalog_to_work_list(docs, None, "u/{app_id}", only_ids=[5, 7]).collect()
+    assert [(r.position, r.total, r.app_id) for r in rows] == [(1, 3, 5), (2, 3, 7), (3, 3, 5)]
+    assert catalog.catalog_to_work_list(docs, None, "u/{app_id}", only_ids=[]).count() == 0

@@ -111,3 +111,79 @@ def test_ingest_batch_rerun_changes_nothing(spark):
     assert normalise(spark_rows(spark.table(name))) == once
     assert second.inserted == 0 and second.attempted == first.attempted
     assert first.accepted <= first.attempted
+
+
+def test_ingest_batch_brute_force(spark):
+    import duckdb
+    import pandas as pd
+
+    from tests.test_pages import brute_force_pages, reference_count
+
+    folder = data_folder("sf0.01")
+    newest = {}
+    for fetch_id, (app_id, status, fields, fetched_at) in brute_force_pages(folder).items():
+        title, fol, pos, neg, own, err = fields
+        if status != "ok" or err is not None or app_id is None:
+            continue
+        key = (app_id, fetched_at.date())
+        row = (app_id, title or None, reference_count(fol), reference_count(pos), reference_count(neg),
+               reference_count(own), fetched_at, fetched_at.date())
+        if key not in newest or (fetched_at, fetch_id) > newest[key][0]:
+            newest[key] = ((fetched_at, fetch_id), row)
+    cols = ["app_id", "title_name", "current_followers", "positive_reviews", "negative_reviews",
+            "owner_estimation", "scraped_at", "scrape_date"]
+    src = pd.DataFrame([r for _, r in newest.values()], columns=cols)
+    for c in cols[2:6]:
+        src[c] = src[c].astype("Int64")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW app_metrics AS SELECT * FROM read_parquet('{folder}/app_metrics.parquet')")
+    con.register("src", src)
+    expected = con.execute("""
+        SELECT t.app_id, b.title_name, b.current_followers, b.positive_reviews, b.negative_reviews, b.owner_estimation,
+               b.scraped_at, t.scrape_date
+        FROM app_metrics t JOIN src b ON t.app_id = b.app_id AND t.scrape_date = b.scrape_date
+        UNION ALL SELECT * FROM app_metrics t
+        WHERE NOT EXISTS (SELECT 1 FROM src b WHERE t.app_id = b.app_id AND t.scrape_date = b.scrape_date)
+        UNION ALL SELECT * FROM src b
+        WHERE NOT EXISTS (SELECT 1 FROM app_metrics t WHERE t.app_id = b.app_id AND t.scrape_date = b.scrape_date)
+    """).fetchall()
+    got = spark_rows(jobs.ingest_batch(spark, folder))
+    assert normalise(got) == normalise(expected)
+
+
+def test_staged_files_merge_in_write_order(spark, tmp_path):
+    from snaplake.plans import table as mt
+    from snaplake.sources import staging
+
+    header = "app_id,title_name,current_followers,positive_reviews,negative_reviews,owner_estimation,scraped_at,scrape_date\n"
+    # Made-up staged files for the test: keys overlap across files and within a file.
+    files = {
+        "s1.csv": "1,A,10,1,1,1,2026-12-10T06:00:00+00:00,2026-12-10\n1,A,11,1,1,1,2026-12-10T07:00:00+00:00,2026-12-10\n"
+                  "9,Z,1,1,1,1,2026-12-10T06:00:00+00:00,\n",
+        "s2.csv": "1,B,20,1,1,1,2026-12-10T05:00:00+00:00,2026-12-10\n2,C,5,,,,2026-12-11T06:00:00+00:00,2026-12-11\n",
+        "s3.csv": "2,D,6,1,1,1,2026-12-11T08:00:00+00:00,2026-12-11\n3,E,7,1,1,1,2026-12-12T08:00:00+00:00,2026-12-12\n",
+        "bad.csv": "4,F,12k,1,1,1,2026-12-12T08:00:00+00:00,2026-12-12\n",
+    }
+    for i, (name, body) in enumerate(files.items()):
+        path = tmp_path / name
+        path.write_text(header + body, encoding="utf-8")
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    rows, failed = staging.load_staged_csv(spark, str(tmp_path))
+    assert [r.file_name for r in failed.collect()] == ["bad.csv"]
+    folder = data_folder("sf0.001")
+    merged = jobs.working_table(spark, folder, "files")
+    progress = merged.rsplit(".", 1)[0] + ".applied_files"
+    counts = {r.file_name: (r.inserted, r.updated) for r in ingest.merge_staged_files(spark, merged, rows, progress).collect()}
+    naive = jobs.working_table(spark, folder, "filesnaive")
+    expected = {}
+    for name in ["s1.csv", "s2.csv", "s3.csv"]:
+        one = rows.filter(F.col("file_name") == name).drop("file_name", "written_at")
+        from snaplake.operators.latest import dedupe_batch
+
+        s = mt.upsert(spark, naive, dedupe_batch(one))
+        expected[name] = (s.inserted, s.updated)
+    assert counts == expected
+    assert normalise(spark_rows(spark.table(merged))) == normalise(spark_rows(spark.table(naive)))
+    again = ingest.merge_staged_files(spark, merged, rows, progress)
+    assert again.count() == 0
