@@ -453,3 +453,11 @@ def stream_screen_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 def owner_estimate_imputation(spark: SparkSession, folder: str) -> DataFrame:
     return imputation.owner_estimate_imputation(_metrics(spark, folder))
+
+
+def review_share_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return history.review_share_trend(_metrics(spark, folder))
+
+
+def catalog_title_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.catalog_title_mismatch(_docs(spark, folder), read_table(spark, folder, "app_metrics"))

@@ -253,6 +253,28 @@ def follower_anomalies(metrics: DataFrame, min_days: int = 10, threshold: float
     )
 
 
+def review_share_trend(metrics: DataFrame) -> DataFrame:
+    """Per game and captured day, the positive review share and its change since the previous share.
+
+    Days without reviews (total 0 or unknown) carry no share and are
+    skipped, so the previous share is that of the last day that had one.
+    A sharp drop flags a burst of negative reviews.
+    """
+    rows = _tracked(latest_snapshots(metrics), "positive_review_percentage")
+    w = Window.partitionBy("app_id").orderBy("scrape_date")
+    prev = F.lag("positive_review_percentage").over(w)
+    prev_date = F.lag("scrape_date").over(w)
+    return rows.select(
+        "app_id",
+        "scrape_date",
+        "total_reviews",
+        "positive_review_percentage",
+        prev.alias("previous_percentage"),
+        F.round(F.col("positive_review_percentage") - prev, 2).alias("percentage_change"),
+        F.datediff(F.col("scrape_date"), prev_date).alias("days_between"),
+    )
+
+
 # DuckDB statements stating what the operators return, over a view named
 # app_metrics; ``{latest}`` is the latest view's statement and ``{as_of}``
 # an ISO date.
@@ -382,3 +404,15 @@ SELECT d.app_id, d.scrape_date, d.followers_change, s.mean_change, s.std_change,
 FROM d JOIN s ON d.app_id = s.app_id
 WHERE s.std_change > 0 AND ABS(d.followers_change - s.mean_change) > 3 * s.std_change
 """
+
+REVIEW_SHARE_TREND_SQL = """
+WITH latest AS ({latest}),
+r AS (SELECT * FROM latest WHERE app_id IS NOT NULL AND scrape_date IS NOT NULL
+        AND positive_review_percentage IS NOT NULL)
+SELECT app_id, scrape_date, total_reviews, positive_review_percentage,
+       LAG(positive_review_percentage) OVER w AS previous_percentage,
+       CAST(ROUND(CAST(CAST(positive_review_percentage - LAG(positive_review_percentage) OVER w AS VARCHAR)
+                       AS DECIMAL(38, 18)), 2) AS DOUBLE) AS percentage_change,
+       CAST(scrape_date - LAG(scrape_date) OVER w AS INTEGER) AS days_between
+FROM r WINDOW w AS (PARTITION BY app_id ORDER BY scrape_date)
+"""

@@ -217,6 +217,37 @@ def catalog_unscraped(docs: DataFrame, metrics: DataFrame) -> DataFrame:
     return per_app.join(known, "app_id", "left_anti").select("app_id", "listings", "name")
 
 
+def catalog_title_mismatch(docs: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Games whose newest catalog name differs from the title of their newest snapshot.
+
+    The catalog name is the game's entry in the newest document listing it
+    (ties: the greater doc_name, then the smallest pos); the title is that
+    of the newest latest-view row with a real title (not NULL or 'N/A').
+    Names are compared exactly, so a renamed game or a mangled title shows
+    up with both spellings.
+    """
+    from snaplake.operators.latest import latest_snapshots
+
+    named = valid_entries(docs).groupBy("app_id").agg(
+        F.max_by(F.struct("name", "doc_name"), F.struct("fetched_at", "doc_name", (-F.col("pos")).alias("_p"))).alias("_c")
+    )
+    titled = latest_snapshots(metrics).filter(
+        F.col("app_id").isNotNull() & F.col("scrape_date").isNotNull() & F.col("title_name").isNotNull()
+        & (F.col("title_name") != "N/A")
+    )
+    newest = titled.groupBy("app_id").agg(
+        F.max_by(F.struct("title_name", "scrape_date"), "scrape_date").alias("_t")
+    )
+    both = named.join(newest, "app_id")
+    return both.filter(F.col("_c.name") != F.col("_t.title_name")).select(
+        "app_id",
+        F.col("_c.name").alias("catalog_name"),
+        F.col("_c.doc_name").alias("doc_name"),
+        F.col("_t.title_name").alias("latest_title"),
+        F.col("_t.scrape_date").alias("latest_date"),
+    )
+
+
 # DuckDB statements stating what the catalog operators return, over views
 # named catalog_docs and app_metrics. ``{limit}`` is the per-document limit.
 # The character class lists the Unicode White_Space characters plus
@@ -298,3 +329,14 @@ FROM valid
 WHERE app_id NOT IN (SELECT app_id FROM app_metrics WHERE app_id IS NOT NULL)
 GROUP BY app_id
 """
+
+CATALOG_TITLE_MISMATCH_SQL = CATALOG_ENTRIES_SQL + """,
+latest AS ({latest}),
+cn AS (SELECT app_id, arg_max(name, (fetched_at, doc_name, -pos)) AS catalog_name,
+             arg_max(doc_name, (fetched_at, doc_name, -pos)) AS doc_name FROM valid GROUP BY app_id),
+tt AS (SELECT app_id, arg_max(title_name, scrape_date) AS latest_title, MAX(scrape_date) AS latest_date FROM latest
+      WHERE app_id IS NOT NULL AND scrape_date IS NOT NULL AND title_name IS NOT NULL AND title_name <> 'N/A'
+      GROUP BY app_id)
+SELECT c.app_id, c.catalog_name, c.doc_name, t.latest_title, t.latest_date
+FROM cn c JOIN tt t ON c.app_id = t.app_id WHERE c.catalog_name <> t.latest_title
+"""
