@@ -45,10 +45,36 @@ def follower_change_history(metrics: DataFrame) -> DataFrame:
 
 
 def follower_rank_daily(metrics: DataFrame) -> DataFrame:
-    """Rank of each game's count within its day; equal counts share a rank, gaps follow."""
-    rows = _tracked(latest_snapshots(metrics), "current_followers")
-    w = Window.partitionBy("scrape_date").orderBy(F.col("current_followers").desc())
-    return rows.select("scrape_date", "app_id", "current_followers", F.rank().over(w).alias("follower_rank"))
+    """Rank of each game's count within its day; equal counts share a rank, gaps follow.
+
+    A day can hold many games, so the ranking is split: counts fall into
+    magnitude buckets (the bit length of the count, at most 64 per day),
+    each (day, bucket) is ranked on its own, and a small per-(day, bucket)
+    table adds the number of rows in higher buckets. The result equals a
+    ``rank()`` over the whole day.
+    """
+    rows = _tracked(latest_snapshots(metrics), "current_followers").select(
+        "scrape_date", "app_id", "current_followers"
+    )
+    bucket = F.when(F.col("current_followers") <= 0, F.lit(0)).otherwise(
+        F.floor(F.log2(F.col("current_followers").cast("double"))).cast("int") + 1
+    )
+    rows = rows.withColumn("_bucket", bucket)
+    sizes = rows.groupBy("scrape_date", "_bucket").agg(F.count("*").alias("_n"))
+    higher = Window.partitionBy("scrape_date").orderBy(F.col("_bucket").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = sizes.select(
+        "scrape_date", "_bucket", F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_above")
+    )
+    within = Window.partitionBy("scrape_date", "_bucket").orderBy(F.col("current_followers").desc())
+    ranked = rows.withColumn("_rank", F.rank().over(within)).join(offsets, ["scrape_date", "_bucket"])
+    return ranked.select(
+        "scrape_date",
+        "app_id",
+        "current_followers",
+        (F.col("_above") + F.col("_rank")).cast("int").alias("follower_rank"),
+    )
 
 
 def rolling_follower_average(metrics: DataFrame, days: int = 7) -> DataFrame:
