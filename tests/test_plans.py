@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from snaplake import jobs
 from snaplake.operators import extract, reports

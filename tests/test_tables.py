@@ -1,4 +1,3 @@
-import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +6,6 @@ from snaplake import jobs, session
 from snaplake.operators.latest import LATEST_SNAPSHOTS_SQL, dedupe_batch
 from snaplake.plans import ingest
 from snaplake.plans import table as mt
-from snaplake.schema import METRICS
 from snaplake.sources import staging
 from snaplake.sources.tables import read_table
 from tests.conftest import assert_same_rows, data_folder, normalise, spark_rows
