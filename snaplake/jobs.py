@@ -448,7 +448,7 @@ def stream_screen_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
     work = session.run_dir(spark, "stream-screen")
     counts = page_stream.screen_counts_hourly(page_stream.read_page_stream(spark, folder, glob="store_pages.parquet"))
     page_stream.write_screen_counts(counts, f"{work}/counts", f"{work}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{work}/counts").select("window_start", "window_end", "status", "pages")
+    return page_stream.screen_counts(spark, f"{work}/counts", f"{work}/checkpoint")
 
 
 def owner_estimate_imputation(spark: SparkSession, folder: str) -> DataFrame:

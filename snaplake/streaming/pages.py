@@ -13,7 +13,7 @@ from snaplake.plans import table as metrics_table
 from snaplake.plans.ingest import newest_per_key
 from snaplake.schema import STORE_PAGES
 from snaplake.sources.pages import DEFAULT_CHALLENGE_MARKERS, screen_status
-from snaplake.streaming.sinks import replace_keys, write_epoch
+from snaplake.streaming.sinks import path_exists, write_epoch
 
 
 def read_page_stream(
@@ -91,21 +91,51 @@ def screen_counts_hourly(pages: DataFrame, lateness: str = "14 days") -> DataFra
 
 
 def write_screen_counts(counts: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
-    """Keep the hourly counts table current: each micro-batch rewrites the windows it changed.
+    """Append each hourly window to ``output`` once the watermark has passed its end.
 
-    A window stops changing once the watermark passes its end; its state is
-    then dropped. Update mode is used because append mode would hold back
-    the newest windows until later data moves the watermark, which a
-    finite input never does.
+    The Parquet file sink records committed files in its own log, so a
+    restart never writes a window twice. Windows still open when the input
+    ends stay in the aggregation state; ``screen_counts`` adds them.
     """
-
-    def upsert_counts(batch: DataFrame, epoch_id: int) -> None:
-        replace_keys(batch.withColumn("window_day", F.to_date("window_start")), output, ["window_start", "status"], "window_day")
-
     return (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(upsert_counts)
+        counts.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", output)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
+
+
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame | None:
+    """Counts of windows not yet emitted, read from the aggregation's state in the checkpoint."""
+    if not path_exists(spark, f"{checkpoint}/state"):
+        return None
+    meta = spark.read.format("state-metadata").load(checkpoint)
+    found = meta.filter(F.col("operatorName") == "stateStoreSave").select("operatorId").first()
+    if found is None:
+        return None
+    state = spark.read.format("statestore").option("operatorId", found[0]).load(checkpoint)
+    return state.select(
+        F.col("key.window.start").alias("window_start"),
+        F.col("key.window.end").alias("window_end"),
+        F.col("key.status").alias("status"),
+        F.col("value.count").alias("pages"),
+    )
+
+
+def screen_counts(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:
+    """Every window counted so far: the emitted (final) ones plus those still open."""
+    cols = ["window_start", "window_end", "status", "pages"]
+    parts = []
+    if path_exists(spark, output):
+        parts.append(spark.read.parquet(output).select(*cols))
+    pending = open_windows(spark, checkpoint)
+    if pending is not None:
+        parts.append(pending)
+    if not parts:
+        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, status string, pages bigint")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

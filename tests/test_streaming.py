@@ -187,3 +187,26 @@ def test_staged_files_merge_in_write_order(spark, tmp_path):
     assert normalise(spark_rows(spark.table(merged))) == normalise(spark_rows(spark.table(naive)))
     again = ingest.merge_staged_files(spark, merged, rows, progress)
     assert again.count() == 0
+
+
+def test_screen_counts_across_restarts_count_each_fetch_once(spark, tmp_path):
+    folder = data_folder("sf0.01")
+    pages = read_table(spark, folder, "store_pages")
+    land = str(tmp_path / "land")
+    files = split_into_files(spark, pages, land, "pages", 4, ["fetched_at", "fetch_id"])
+    held = [f + ".held" for f in files[2:]]
+    for f, h in zip(files[2:], held):
+        os.rename(f, h)
+    out, ckpt = str(tmp_path / "counts"), str(tmp_path / "ckpt")
+    for step in range(2):
+        stream = page_stream.read_page_stream(spark, land, glob="*.parquet", files_per_batch=1)
+        page_stream.write_screen_counts(page_stream.screen_counts_hourly(stream), out, ckpt).awaitTermination()
+        if step == 0:
+            closed_first = spark.read.parquet(out).count() if os.path.exists(out) else 0
+            for f, h in zip(files[2:], held):
+                os.rename(h, f)
+    # Time-ordered input drops nothing, so the result equals the exact counts.
+    assert_same_rows(page_stream.screen_counts(spark, out, ckpt), folder, SCREEN_COUNTS_SQL)
+    emitted = spark.read.parquet(out)
+    assert emitted.count() >= closed_first > 0
+    assert emitted.groupBy("window_start", "status").count().filter("count > 1").count() == 0
