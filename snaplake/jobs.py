@@ -293,11 +293,22 @@ def snapshot_compaction(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Stored pages to daily rows, upserted into a copy of the table; rejects go to a quarantine table."""
     name = working_table(spark, folder, "ingest")
-    quarantine = name.rsplit(".", 1)[0] + ".rejected_pages"
-    ingest.ingest_pages(spark, name, read_table(spark, folder, "store_pages"), quarantine)
+    db = name.rsplit(".", 1)[0]
+    report = ingest.ingest_pages(spark, name, read_table(spark, folder, "store_pages"), f"{db}.rejected_pages")
+    _record_report(spark, f"{db}.ingest_reports", report)
     return spark.table(name)
 
 
+def _record_report(spark: SparkSession, table: str, report) -> None:
+    """Append one run's counts (attempted, accepted, inserted, updated) to a report table."""
+    import dataclasses
+
+    row = dataclasses.asdict(report)
+    spark.createDataFrame([row]).withColumn("run_at", F.current_timestamp()).write.mode("append").format(
+        "parquet"
+    ).saveAsTable(table)
+
+
 def rebuild_day(spark: SparkSession, folder: str, day: dt.date = EXAMPLE_REBUILD_DAY) -> DataFrame:
     name = working_table(spark, folder, "rebuild")
     quarantine = name.rsplit(".", 1)[0] + ".rejected_pages"
@@ -410,7 +421,10 @@ def load_records(spark: SparkSession, folder: str) -> DataFrame:
     name = working_table(spark, folder, "records")
     db = name.rsplit(".", 1)[0]
     staged = session.run_dir(spark, "records-staging")
-    ingest.load_records(spark, name, read_table(spark, folder, "scrape_records"), f"{db}.quarantined_records", staged)
+    stats = ingest.load_records(
+        spark, name, read_table(spark, folder, "scrape_records"), f"{db}.quarantined_records", staged
+    )
+    _record_report(spark, f"{db}.load_reports", stats)
     return spark.table(name)
 
 
