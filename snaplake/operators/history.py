@@ -180,50 +180,29 @@ def stale_apps(metrics: DataFrame, as_of: dt.date | str | None = None, days: int
 def forward_filled_followers(metrics: DataFrame, as_of: dt.date | str | None = None, days: int = 30) -> DataFrame:
     """For each game and each of the ``days`` days up to ``as_of``, the latest known count.
 
-    Grid days and observed days are interleaved in one per-game window, and
-    a grid day takes the last observed count at or before it. Only the
-    observations in the range, plus each game's last one before it, enter
-    the window, so a game contributes at most ``2 * days + 1`` rows.
+    Each observed count holds from its day until the day before the game's
+    next observation, so one per-game window finds that next day and every
+    observation expands into the grid days it covers. The window holds one
+    row per game and day (the latest view), never one row per scrape, and
+    observations that end before the range are dropped before expanding.
     """
     day = _day(as_of)
     start = F.date_sub(day, days - 1)
     rows = _tracked(latest_snapshots(metrics), "current_followers").filter(F.col("scrape_date") <= day)
-    rows = rows.select("app_id", "scrape_date", "current_followers")
-    in_range = rows.filter(F.col("scrape_date") >= start)
-    before = rows.filter(F.col("scrape_date") < start).groupBy("app_id").agg(
-        F.max_by("current_followers", "scrape_date").alias("current_followers"),
-        F.max("scrape_date").alias("scrape_date"),
-    )
-    observed = in_range.unionByName(before.select("app_id", "scrape_date", "current_followers"))
-    firsts = rows.groupBy("app_id").agg(F.min("scrape_date").alias("_first"))
-    grid = firsts.select(
-        "app_id", F.explode(F.sequence(F.greatest(start, F.col("_first")), day)).alias("scrape_date")
-    ).filter(F.col("scrape_date") <= day)
-    events = observed.select(
-        "app_id", "scrape_date", "current_followers", F.col("scrape_date").alias("_source"), F.lit(0).alias("_grid")
-    ).unionByName(
-        grid.select(
-            "app_id",
-            "scrape_date",
-            F.lit(None).cast("bigint").alias("current_followers"),
-            F.lit(None).cast("date").alias("_source"),
-            F.lit(1).alias("_grid"),
-        )
-    )
-    w = Window.partitionBy("app_id").orderBy("scrape_date", "_grid").rowsBetween(Window.unboundedPreceding, 0)
-    filled = events.withColumns(
-        {
-            "followers": F.last("current_followers", ignorenulls=True).over(w),
-            "source_date": F.last("_source", ignorenulls=True).over(w),
-        }
-    )
-    return filled.filter("_grid = 1").select(
+    w = Window.partitionBy("app_id").orderBy("scrape_date")
+    spans = rows.select(
+        "app_id",
+        "scrape_date",
+        "current_followers",
+        F.coalesce(F.date_sub(F.lead("scrape_date").over(w), 1), day).alias("_until"),
+    ).filter(F.col("_until") >= start)
+    filled = spans.select(
         "app_id",
-        F.col("scrape_date").alias("day"),
-        "followers",
-        "source_date",
-        F.datediff("scrape_date", "source_date").alias("age_days"),
+        F.explode(F.sequence(F.greatest(F.col("scrape_date"), start), F.col("_until"))).alias("day"),
+        F.col("current_followers").alias("followers"),
+        F.col("scrape_date").alias("source_date"),
     )
+    return filled.select("app_id", "day", "followers", "source_date", F.datediff("day", "source_date").alias("age_days"))
 
 
 def top_follower_gainers(
