@@ -71,54 +71,92 @@ def owner_follower_ratio(metrics: DataFrame, as_of: dt.date | str | None = None)
     )
 
 
-def follower_change(metrics: DataFrame, as_of: dt.date | str | None = None, days: int = 7) -> DataFrame:
+def ordered_tasks(rows: DataFrame, order: list, partitions: int) -> DataFrame:
+    """Range-partition ``rows`` on ``order`` into ``partitions`` tasks and number the tasks.
+
+    ``order`` must end with ``_row``, a unique id added here, so that rows
+    equal on every other key (copies) can still be split between tasks.
+    Adds ``_row`` and ``_task``; task numbers follow the order.
+    """
+    return (
+        rows.withColumn("_row", F.monotonically_increasing_id())
+        .repartitionByRange(partitions, *order)
+        .withColumn("_task", F.spark_partition_id())
+    )
+
+
+def follower_change(
+    metrics: DataFrame, as_of: dt.date | str | None = None, days: int = 7, partitions: int | None = None
+) -> DataFrame:
     """Follower counts from ``as_of - days`` onward, with the previous row's count and the change.
 
     The filter comes first, so each game's first kept row has no previous
     count. Rows of a game are ordered by day, scrape time (NULL last) and
-    count. The lag is computed in two steps so that no single game lands
-    in one task: within each (game, day), and for the first row of a day
-    from the last row of the game's previous kept day, which a small
-    per-(game, day) table supplies.
+    count. Rows are range-partitioned on that order plus a unique row id,
+    so any game or game-day, however many rows it holds, is split evenly
+    over ``partitions`` tasks (default: the session's shuffle partitions).
+    Inside a task the previous row comes from a window over (game, task);
+    the first row of a game in a task takes the last row of the nearest
+    earlier non-empty task, from a table with one row per task.
     """
     rows = metrics.filter(
         (F.col("scrape_date") >= F.date_sub(_day(as_of), days)) & F.col("current_followers").isNotNull()
     ).select("app_id", "title_name", "scrape_date", "scraped_at", "current_followers")
-
-    in_day = Window.partitionBy("app_id", "scrape_date").orderBy(
-        F.col("scraped_at").asc_nulls_last(), F.col("current_followers").asc()
+    if partitions is None:
+        partitions = int(metrics.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [
+        F.col("app_id").asc_nulls_first(),
+        F.col("scrape_date").asc(),
+        F.col("scraped_at").asc_nulls_last(),
+        F.col("current_followers").asc(),
+        F.col("_row").asc(),
+    ]
+    ranged = ordered_tasks(rows, order, partitions)
+    # One row per non-empty task: its last (game, count), passed on to the next non-empty task.
+    # Carrying the title as well keeps both branches on the same columns, so they share one shuffle.
+    ends = ranged.groupBy("_task").agg(
+        F.max_by(
+            F.struct("app_id", "current_followers", "title_name"),
+            F.struct(F.col("app_id").isNotNull(), "app_id", "scrape_date", F.col("scraped_at").isNull(),
+                     "scraped_at", "current_followers", "_row"),
+        ).alias("_end")
     )
-    rows = rows.withColumns(
+    carry = ends.select(
+        F.col("_task").alias("_to_task"),
+        F.lag("_end").over(Window.orderBy("_task")).alias("_carry"),
+    )
+    in_task = Window.partitionBy("app_id", "_task").orderBy(*order[1:])
+    lagged = ranged.withColumns(
         {
-            "_prev_in_day": F.lag("current_followers").over(in_day),
-            "_first_of_day": F.row_number().over(in_day) == 1,
+            "_prev_in_task": F.lag("current_followers").over(in_task),
+            "_first_in_task": F.row_number().over(in_task) == 1,
         }
     )
-    last_of_day = rows.groupBy("app_id", "scrape_date").agg(
-        F.max(F.struct(F.col("scraped_at").isNull(), F.col("scraped_at"), F.col("current_followers")))[
-            "current_followers"
-        ].alias("_last")
-    )
-    previous_day = last_of_day.select(
-        F.col("app_id").alias("_app"),
-        F.col("scrape_date").alias("_day"),
-        F.lag("_last").over(Window.partitionBy("app_id").orderBy("scrape_date")).alias("_prev_day"),
-    )
-    joined = rows.join(
-        previous_day,
-        F.col("app_id").eqNullSafe(F.col("_app")) & (F.col("scrape_date") == F.col("_day")),
-        "left",
-    )
-    previous = F.when(F.col("_first_of_day"), F.col("_prev_day")).otherwise(F.col("_prev_in_day"))
+    joined = lagged.join(F.broadcast(carry), F.col("_task") == F.col("_to_task"), "left")
+    from_carry = F.when(F.col("_carry.app_id").eqNullSafe(F.col("app_id")), F.col("_carry.current_followers"))
+    previous = F.when(F.col("_first_in_task"), from_carry).otherwise(F.col("_prev_in_task"))
     out = joined.select(
         "app_id",
         "title_name",
         "scrape_date",
+        "scraped_at",
         "current_followers",
+        "_row",
         previous.alias("previous_followers"),
-        (F.col("current_followers") - previous).alias("followers_change"),
     )
-    return out.orderBy(F.col("app_id").asc(), F.col("scrape_date").desc())
+    # The order promised is (game, day descending); the rest of the row order only splits hot days.
+    out = out.orderBy(
+        F.col("app_id").asc(), F.col("scrape_date").desc(), F.col("scraped_at").asc_nulls_last(),
+        F.col("current_followers").asc(), F.col("_row").asc(),
+    )
+    return out.select(
+        "app_id",
+        "title_name",
+        "scrape_date",
+        "current_followers",
+        "previous_followers",
+        (F.col("current_followers") - F.col("previous_followers")).alias("followers_change"),
+    )
 
 
 # DuckDB statements stating what the reports return, over a view named

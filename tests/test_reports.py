@@ -92,3 +92,52 @@ def test_golden_reports(spark):
     metrics = {r.app_id: (r.total_reviews, r.positive_review_percentage)
                for r in latest_ops.review_metrics(t).collect() if r.app_id in (2, 4, 5)}
     assert metrics == {2: (0, None), 4: (None, None), 5: (1500, 100.0)}
+
+
+def _brute_force_change(rows, start):
+    """Previous count per row by sorting each game's kept rows in Python."""
+    kept = [r for r in rows if r[3] >= start and r[2] is not None]
+    by_app = {}
+    for r in kept:
+        by_app.setdefault(r[0], []).append(r)
+    out = []
+    for group in by_app.values():
+        group.sort(key=lambda r: (r[3], r[4] is None, r[4] or dt.datetime.min, r[2]))
+        prev = None
+        for r in group:
+            out.append((r[0], r[3], r[2], prev))
+            prev = r[2]
+    return sorted(out, key=lambda t: (t[0] is None, t[0] or 0, t[1], t[2], t[3] is None, t[3] or 0))
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 8, 64])
+def test_follower_change_splits_a_hot_game_day(spark, partitions):
+    from pyspark.sql import functions as F
+
+    day = dt.date(2024, 3, 10)
+    t0 = dt.datetime(2024, 3, 10, 0, 0)
+    rows = []
+    # Game 7 on 2024-03-10 holds well over a third of all rows: distinct times, repeated
+    # times with equal counts (copies), and rows without a scrape time.
+    for i in range(300):
+        rows.append((7, "Hot", 1000 + i % 37, day, t0 + dt.timedelta(seconds=i % 120)))
+    for i in range(20):
+        rows.append((7, "Hot", 5, day, None))
+    for d in range(1, 6):
+        for app in (1, 2, 3, None):
+            rows.append((app, f"g{app}", 10 * d + (app or 0), day - dt.timedelta(days=d), t0 - dt.timedelta(days=d)))
+    rows.append((7, "Hot", 900, day - dt.timedelta(days=1), t0 - dt.timedelta(days=1)))
+    rows.append((7, "Hot", 800, day - dt.timedelta(days=30), t0))  # before the range
+    rows.append((2, "g2", None, day, t0))  # no count
+    df = spark.createDataFrame(
+        rows, "app_id bigint, title_name string, current_followers bigint, scrape_date date, scraped_at timestamp"
+    ).select("app_id", "title_name", "current_followers", F.lit(None).cast("bigint").alias("positive_reviews"),
+             "scrape_date", "scraped_at")
+    got = reports.follower_change(df.repartition(5), day, partitions=partitions)
+    got = sorted(((r.app_id, r.scrape_date, r.current_followers, r.previous_followers) for r in got.collect()),
+                 key=lambda t: (t[0] is None, t[0] or 0, t[1], t[2], t[3] is None, t[3] or 0))
+    assert got == _brute_force_change(rows, day - dt.timedelta(days=7))
+    if partitions > 1:
+        order = [F.col(c).asc() for c in ("app_id", "scrape_date", "scraped_at", "current_followers", "_row")]
+        tasks = [r["count"] for r in reports.ordered_tasks(df, order, partitions).groupBy("_task").count().collect()]
+        assert max(tasks) <= 2 * sum(tasks) / partitions
