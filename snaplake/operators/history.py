@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplake.operators.latest import latest_snapshots
+from snaplake.operators.ranges import ordered_tasks, partition_count
 
 
 def _day(value):
@@ -44,36 +45,38 @@ def follower_change_history(metrics: DataFrame) -> DataFrame:
     )
 
 
-def follower_rank_daily(metrics: DataFrame) -> DataFrame:
+def follower_rank_daily(metrics: DataFrame, partitions: int | None = None) -> DataFrame:
     """Rank of each game's count within its day; equal counts share a rank, gaps follow.
 
-    A day can hold many games, so the ranking is split: counts fall into
-    magnitude buckets (the bit length of the count, at most 64 per day),
-    each (day, bucket) is ranked on its own, and a small per-(day, bucket)
-    table adds the number of rows in higher buckets. The result equals a
-    ``rank()`` over the whole day.
+    A game's rank is one plus the number of games with a greater count that
+    day. Equal counts are first collapsed into one row per (day, count)
+    with its number of games (partially aggregated before the shuffle).
+    Those rows are range-partitioned on (day, count descending), so a
+    crowded day is split evenly over ``partitions`` tasks; each task sums
+    the greater counts it holds, and a table with one row per (day, task)
+    adds the games of that day in earlier tasks. The (day, count) rows are
+    checkpointed first so both uses see the same task split.
     """
     rows = _tracked(latest_snapshots(metrics), "current_followers").select(
         "scrape_date", "app_id", "current_followers"
     )
-    bucket = F.when(F.col("current_followers") <= 0, F.lit(0)).otherwise(
-        F.floor(F.log2(F.col("current_followers").cast("double"))).cast("int") + 1
-    )
-    rows = rows.withColumn("_bucket", bucket)
-    sizes = rows.groupBy("scrape_date", "_bucket").agg(F.count("*").alias("_n"))
-    higher = Window.partitionBy("scrape_date").orderBy(F.col("_bucket").desc()).rowsBetween(
+    counts = rows.groupBy("scrape_date", "current_followers").agg(F.count("*").alias("_n")).checkpoint()
+    order = [F.col("scrape_date").asc(), F.col("current_followers").desc()]
+    ranged = ordered_tasks(counts, order, partition_count(metrics, partitions), row_id=False)
+    earlier_in_task = Window.partitionBy("scrape_date", "_task").orderBy(order[1]).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = sizes.select(
-        "scrape_date", "_bucket", F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_above")
+    in_task = ranged.withColumn("_above", F.coalesce(F.sum("_n").over(earlier_in_task), F.lit(0)))
+    per_task = ranged.groupBy("scrape_date", "_task").agg(F.sum("_n").alias("_task_n"))
+    earlier_tasks = Window.partitionBy("scrape_date").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_task.select(
+        "scrape_date", "_task", F.coalesce(F.sum("_task_n").over(earlier_tasks), F.lit(0)).alias("_before")
     )
-    within = Window.partitionBy("scrape_date", "_bucket").orderBy(F.col("current_followers").desc())
-    ranked = rows.withColumn("_rank", F.rank().over(within)).join(offsets, ["scrape_date", "_bucket"])
-    return ranked.select(
-        "scrape_date",
-        "app_id",
-        "current_followers",
-        (F.col("_above") + F.col("_rank")).cast("int").alias("follower_rank"),
+    ranks = in_task.join(offsets, ["scrape_date", "_task"]).select(
+        "scrape_date", "current_followers", (F.col("_before") + F.col("_above") + 1).cast("int").alias("follower_rank")
+    )
+    return rows.join(ranks, ["scrape_date", "current_followers"]).select(
+        "scrape_date", "app_id", "current_followers", "follower_rank"
     )
 
 

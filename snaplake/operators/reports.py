@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplake.functions.reviews import share_percent
+from snaplake.operators.ranges import ordered_tasks, partition_count
 
 
 def _day(as_of: dt.date | str | None):
@@ -71,20 +72,6 @@ def owner_follower_ratio(metrics: DataFrame, as_of: dt.date | str | None = None)
     )
 
 
-def ordered_tasks(rows: DataFrame, order: list, partitions: int) -> DataFrame:
-    """Range-partition ``rows`` on ``order`` into ``partitions`` tasks and number the tasks.
-
-    ``order`` must end with ``_row``, a unique id added here, so that rows
-    equal on every other key (copies) can still be split between tasks.
-    Adds ``_row`` and ``_task``; task numbers follow the order.
-    """
-    return (
-        rows.withColumn("_row", F.monotonically_increasing_id())
-        .repartitionByRange(partitions, *order)
-        .withColumn("_task", F.spark_partition_id())
-    )
-
-
 def follower_change(
     metrics: DataFrame, as_of: dt.date | str | None = None, days: int = 7, partitions: int | None = None
 ) -> DataFrame:
@@ -102,8 +89,7 @@ def follower_change(
     rows = metrics.filter(
         (F.col("scrape_date") >= F.date_sub(_day(as_of), days)) & F.col("current_followers").isNotNull()
     ).select("app_id", "title_name", "scrape_date", "scraped_at", "current_followers")
-    if partitions is None:
-        partitions = int(metrics.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = partition_count(metrics, partitions)
     order = [
         F.col("app_id").asc_nulls_first(),
         F.col("scrape_date").asc(),

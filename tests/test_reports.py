@@ -4,7 +4,7 @@ import pytest
 
 from snaplake import jobs
 from snaplake.operators import latest as latest_ops
-from snaplake.operators import reports
+from snaplake.operators import ranges, reports
 from tests.conftest import assert_same_rows, data_folder
 
 AS_OF = "2026-12-20"
@@ -139,5 +139,5 @@ def test_follower_change_splits_a_hot_game_day(spark, partitions):
     assert got == _brute_force_change(rows, day - dt.timedelta(days=7))
     if partitions > 1:
         order = [F.col(c).asc() for c in ("app_id", "scrape_date", "scraped_at", "current_followers", "_row")]
-        tasks = [r["count"] for r in reports.ordered_tasks(df, order, partitions).groupBy("_task").count().collect()]
+        tasks = [r["count"] for r in ranges.ordered_tasks(df, order, partitions).groupBy("_task").count().collect()]
         assert max(tasks) <= 2 * sum(tasks) / partitions
