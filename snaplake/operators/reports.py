@@ -84,7 +84,9 @@ def follower_change(
     over ``partitions`` tasks (default: the session's shuffle partitions).
     Inside a task the previous row comes from a window over (game, task);
     the first row of a game in a task takes the last row of the nearest
-    earlier non-empty task, from a table with one row per task.
+    earlier non-empty task, from a table with one row per task. The row id
+    is stable across task retries when ``metrics`` is read from files; a
+    DataFrame that comes out of a shuffle should be checkpointed first.
     """
     rows = metrics.filter(
         (F.col("scrape_date") >= F.date_sub(_day(as_of), days)) & F.col("current_followers").isNotNull()
