@@ -14,59 +14,64 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 3
-# Windows shorter than this many characters are too common by chance to mean a copied passage.
-LEAST_CHARS = 60
+# Windows of fewer bytes are too common by chance to mean a copied passage.
+LEAST_BYTES = 60
 
 _CUT = "\x00\x1e\x00"
 
 
-def split_lines(text: Column) -> Column:
-    """Lines with their line ends, so that joining them gives the text back."""
+def _lines(text: Column) -> Column:
+    """Lines without their ends, so that a passage is the same however its lines end."""
+    return F.split(text, r"[.!?][ \n]|\n")
+
+
+def _whole_lines(text: Column) -> Column:
+    """The same lines with their ends, so that joining them gives the text back."""
     for end in ("\n", ". ", "! ", "? "):
         text = F.replace(text, F.lit(end), F.lit(end + _CUT))
     return F.split(text, _CUT)
 
 
-def _window(lines: Column, at: Column) -> Column:
-    parts = [F.btrim(F.get(lines, at + k), F.lit(" \t\r\n")) for k in range(WINDOW)]
-    return F.when(sum((F.length(p) for p in parts[1:]), F.length(parts[0])) >= LEAST_CHARS, F.xxhash64(*parts))
-
-
 def _windows(documents: DataFrame) -> DataFrame:
-    rows = documents.filter(F.col("doc_id").isNotNull()).select("doc_id", split_lines(F.col("text")).alias("_lines"))
+    """``(doc_id, _row, _at, _hash)`` of every window long enough to tell a passage."""
+    rows = documents.filter(F.col("doc_id").isNotNull()).select("doc_id", "_row", _lines(F.col("text")).alias("_lines"))
     rows = rows.filter(F.size("_lines") >= WINDOW)
-    places = F.sequence(F.lit(0), F.size("_lines") - WINDOW)
-    rows = rows.select("doc_id", F.posexplode(F.transform(places, lambda at: _window(F.col("_lines"), at))).alias("_at", "_hash"))
+    line = F.transform("_lines", lambda x: F.struct(F.xxhash64(x).alias("hash"), F.octet_length(x).alias("bytes")))
+    rows = rows.select("doc_id", "_row", line.alias("_lines"))
+
+    def window(line: Column, at: Column) -> Column:
+        after = [F.get(F.col("_lines"), at + k) for k in range(1, WINDOW)]
+        size = sum((x["bytes"] for x in after), line["bytes"])
+        return F.when(size >= LEAST_BYTES, F.xxhash64(line["hash"], *(x["hash"] for x in after)))
+
+    rows = rows.select("doc_id", "_row", F.posexplode(F.transform("_lines", window)).alias("_at", "_hash"))
     return rows.filter(F.col("_hash").isNotNull())
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
-    """The documents without later copies of passages; adds ``lines`` and ``removed_lines``.
+    """The documents without later copies of passages; adds ``removed_lines``.
 
     All other columns stay as they are. A document of which nothing is left
     keeps its row with an empty text. Null texts and rows with a null
     ``doc_id`` pass unchanged. Rows that share a ``doc_id`` count as one
     document: a passage they share stays in each.
     """
+    # Rows can share a doc_id and still hold different texts, so a text's hash goes with it.
+    documents = documents.withColumn("_row", F.xxhash64("text"))
     windows = _windows(documents)
     repeated = windows.groupBy("_hash").agg(F.count("*").alias("_n"), F.min("doc_id").alias("_first"))
     repeated = repeated.filter("_n > 1").select("_hash", "_first")
     found = windows.join(repeated, "_hash")
     item = F.struct("_hash", "_at", (F.col("doc_id") == F.col("_first")).alias("_own"))
-    later = found.groupBy("doc_id").agg(F.sort_array(F.collect_set(item)).alias("_found"))
+    later = found.groupBy("doc_id", "_row").agg(F.sort_array(F.collect_set(item)).alias("_found"))
     # In the first document itself, only what follows an equal window is a copy.
     copied = F.filter("_found", lambda w, i: ~w["_own"] | F.coalesce(F.get(F.col("_found"), i - 1)["_hash"] == w["_hash"], F.lit(False)))
-    later = later.select("doc_id", copied.alias("_copied")).filter(F.size("_copied") > 0)
-    kept = [F.col(c) for c in documents.columns if c not in ("text", "lines", "removed_lines")]
-    rows = documents.join(later, "doc_id", "left").withColumn("_lines", split_lines(F.col("text")))
-    # Checked again in place: rows sharing a doc_id may hold different texts.
-    true = F.filter("_copied", lambda w: _window(F.col("_lines"), w["_at"]).eqNullSafe(w["_hash"]))
-    covered = F.flatten(F.transform(true, lambda w: F.array(*(w["_at"] + k for k in range(WINDOW)))))
-    rows = rows.withColumn("_kept", F.when(F.col("_copied").isNotNull(), F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), covered)))
-    left = F.array_join(F.transform("_kept", lambda at: F.get(F.col("_lines"), at)), "")
-    return rows.select(
-        *kept,
-        F.when(F.col("_kept").isNull(), F.col("text")).otherwise(left).alias("text"),
-        F.coalesce(F.size("_lines"), F.lit(0)).alias("lines"),
-        F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0)).alias("removed_lines"),
-    )
+    covered = F.array_distinct(F.flatten(F.transform(copied, lambda w: F.array(*(w["_at"] + k for k in range(WINDOW))))))
+    later = later.select("doc_id", "_row", covered.alias("_covered")).filter(F.size("_covered") > 0)
+
+    kept = [F.col(c) for c in documents.columns if c not in ("text", "removed_lines", "_row")]
+    rows = documents.join(later, ["doc_id", "_row"], "left")
+    rows = rows.withColumn("_lines", F.when(F.col("_covered").isNotNull(), _whole_lines(F.col("text"))))
+    left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_covered"))
+    rows = rows.withColumn("_text", F.array_join(F.transform(left, lambda at: F.get(F.col("_lines"), at)), ""))
+    return rows.select(*kept, F.coalesce("_text", "text").alias("text"), F.coalesce(F.size("_covered"), F.lit(0)).alias("removed_lines"))
