@@ -12,11 +12,12 @@ costs an entry for each shingle in it and is lost to two. Small sets take
 the latter, as their plain segments would be nearly empty, and larger sets the
 former, with some to spare, so that empty segments need not be indexed.
 
-A bucket's members are compared with its smallest member (the hub) only. Two
-others can be similar without either being similar to the hub; such pairs
-share most of what tells them from the hub, and are found by a second exact
-join on just those differences. So no bucket is ever paired with itself,
-and no link is lost.
+A bucket's members are compared with one of them only, the hub: the member
+that meets others in the most buckets, which of a family of edited copies is
+the one closest to all. Two others can be similar without both being similar
+to the hub; such pairs share most of what tells them from the hub, and are
+found by a second exact join on just those differences. So no bucket is ever
+paired with itself, and no link is lost.
 """
 
 from __future__ import annotations
@@ -60,11 +61,12 @@ def cut(most: int, percent: int) -> Cut:
     best = None
     for deletion in range(differ // 2 + 2):
         for spare in range(64 + differ // 8):
-            plain = max(0, differ - 2 * deletion + 1 + (2 * spare if 2 * deletion <= differ else 0))
+            # Segments left out on both sides are the same ones (empty in both), so they count once.
+            plain = max(0, differ - 2 * deletion + 1 + (spare if 2 * deletion <= differ else 0))
             segments = deletion + plain
             smallest = most * (percent / 100) ** 2 / segments
             empty = plain * exp(-smallest)
-            if plain and spare < empty + 2 * sqrt(empty):
+            if plain and spare < empty + 4 * sqrt(empty):
                 if plain > most:
                     break
                 continue
@@ -231,33 +233,56 @@ def _similar(first: Column, second: Column, differ: Column, percent: int) -> Col
     return 100 * shared >= percent * (first + second - shared)
 
 
-def _second_links(stars: DataFrame, percent: int) -> DataFrame:
-    """Similar pairs among the members of a hub of which one at least is not similar to the hub.
+def _meetings(documents: DataFrame, heads: DataFrame, width: int, percent: int) -> DataFrame:
+    """``(hub, doc_id)`` of all sets that share a bucket with a hub; equal sets stand for one document."""
+    entries = _entries(documents.filter(F.col("doc_id").isNotNull()), width, percent)
+    shared = entries.withColumn("_n", F.count("*").over(Window.partitionBy("bucket"))).filter("_n > 1").select("bucket", "doc_id")
+    shared = shared.join(heads, "doc_id").select("bucket", F.col("first").alias("doc_id")).distinct().checkpoint()
+    degree = shared.groupBy("doc_id").agg(F.count("*").alias("_degree"))
+    central = Window.partitionBy("bucket").orderBy(F.desc("_degree"), "doc_id")
+    met = shared.join(degree, "doc_id").withColumn("hub", F.first("doc_id").over(central))
+    return met.filter("hub <> doc_id").select("hub", "doc_id").distinct()
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, hub: str, member: str) -> DataFrame:
+    """``pairs`` with both sizes, and what only the member (``own``) and only the hub (``missing``) has."""
+    pairs = pairs.join(sets.select(F.col("doc_id").alias(member), F.col("shingles").alias("_set")), member)
+    pairs = pairs.join(sets.select(F.col("doc_id").alias(hub), F.col("shingles").alias("_hub")), hub)
+    return pairs.select(
+        hub,
+        member,
+        F.size("_set").alias("size"),
+        F.size("_hub").alias("hub_size"),
+        F.array_except("_set", "_hub").alias("own"),
+        F.array_except("_hub", "_set").alias("missing"),
+    )
+
 
-    With D the most that similar sets may differ in, two such members share
-    all but D of what tells each of them from the hub. Ordered alike (own
-    shingles first, then the hub's), the first D + 1 of one and the first
-    few of the other must therefore meet.
+def _second_candidates(stars: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(x, y)`` of a hub's members that may be similar though one of them is not similar to the hub.
+
+    Similar sets differ in at most D shingles, so two such members share all
+    but D of what tells each from the hub. With those items in one order, the
+    first D + 1 of the member with more of them and the first D / 2 + 1 of the
+    other must meet, early enough for the rest to make up the overlap.
     """
-    far = stars.filter(~F.col("linked"))
-    crowded = far.select("hub").distinct()
-    members = stars.join(crowded, "hub", "left_semi")
-    differ = F.size("own") + F.size("missing")
-    ordered = F.concat(F.sort_array("own"), F.sort_array("missing"))
-    most = F.floor(F.col("size") * (100 - percent) / percent) + 1
-    half = F.floor(differ * (1 + (100 - percent) / (100 + percent)) / 2) + 1
-    probe = far.select("hub", F.col("doc_id").alias("x"), F.explode(F.slice(ordered, F.lit(1), most.cast("int"))).alias("item"))
-    index = members.select(
-        "hub", F.col("doc_id").alias("y"), F.explode(F.slice(ordered, F.lit(1), F.least(most, half).cast("int"))).alias("item")
-    )
-    pairs = probe.join(index, ["hub", "item"]).filter("x <> y").select("hub", "x", "y").distinct()
-    kept = F.struct("size", F.concat("own", "missing").alias("items"))
-    sides = members.select("hub", "doc_id", kept.alias("side"))
-    pairs = pairs.join(sides.select("hub", F.col("doc_id").alias("x"), F.col("side").alias("sx")), ["hub", "x"])
-    pairs = pairs.join(sides.select("hub", F.col("doc_id").alias("y"), F.col("side").alias("sy")), ["hub", "y"])
-    same = F.size(F.array_intersect("sx.items", "sy.items"))
-    apart = F.size("sx.items") + F.size("sy.items") - 2 * same
-    return pairs.filter(_similar(F.col("sx.size"), F.col("sy.size"), apart, percent)).select(F.col("x").alias("a"), F.col("y").alias("b"))
+    crowds = stars.groupBy("hub").agg(F.count("*").alias("_n"), F.min("linked").alias("_all"))
+    members = stars.join(crowds.filter("_n > 1 AND NOT _all").select("hub"), "hub", "left_semi")
+    most = F.floor(F.col("size") * (100 - percent) / percent)
+
+    def items(name: str, count: Column) -> DataFrame:
+        first = F.posexplode(F.slice("items", F.lit(1), (count + 1).cast("int"))).alias(f"{name}_at", "item")
+        own = [F.col(c).alias(f"{name}_{c}") for c in ("size", "differ", "linked")]
+        return members.select("hub", F.col("doc_id").alias(name), *own, first)
+
+    differ = F.floor((F.col("x_size") + F.col("y_size")) * (100 - percent) / (100 + percent))
+    needed = (F.col("x_differ") + F.col("y_differ") - differ) / 2
+    reach = F.least(F.col("x_differ") - F.col("x_at"), F.col("y_differ") - F.col("y_at"))
+    larger = (F.col("x_differ") > F.col("y_differ")) | ((F.col("x_differ") == F.col("y_differ")) & (F.col("x") > F.col("y")))
+    x, y = items("x", most), items("y", F.floor(most / 2))
+    return x.join(
+        y, (x["hub"] == y["hub"]) & (x["item"] == y["item"]) & larger & ~(F.col("x_linked") & F.col("y_linked")) & (reach >= needed)
+    ).select("x", "y").distinct()
 
 
 def link_documents(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -274,30 +299,25 @@ def link_documents(documents: DataFrame, width: int = WIDTH, percent: int = PERC
     classes = named.groupBy("_a", "_b", "n_shingles").agg(F.min("doc_id").alias("first"))
     heads = named.join(classes, ["_a", "_b", "n_shingles"]).select("doc_id", "first").distinct().checkpoint()
 
-    entries = _entries(documents.filter(F.col("doc_id").isNotNull()), width, percent)
-    hub = F.first("doc_id").over(Window.partitionBy("bucket").orderBy("doc_id"))
-    met = entries.withColumn("hub", hub).filter("hub <> doc_id").select("hub", "doc_id").distinct()
-    # Equal sets stand for their class, of which the smallest document is compared.
-    met = met.join(heads, "doc_id").select("hub", F.col("first").alias("doc_id"))
-    met = met.join(heads.select(F.col("doc_id").alias("hub"), "first"), "hub").select(F.col("first").alias("hub"), "doc_id")
-    met = met.filter("hub <> doc_id").distinct().checkpoint()
-
-    ids = met.select("doc_id").union(met.select("hub")).distinct()
-    sets = _sets(documents, ids, width).checkpoint()
-    stars = met.join(sets, "doc_id").join(sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("_hub")), "hub")
+    met = _meetings(documents, heads, width, percent).checkpoint()
+    sets = _sets(documents, met.select("doc_id").union(met.select("hub")).distinct(), width).checkpoint()
+    stars = _compared(met, sets, "hub", "doc_id")
+    differ = F.size("own") + F.size("missing")
+    most = (F.floor(F.col("size") * (100 - percent) / percent) + 1).cast("int")
     stars = stars.select(
         "hub",
         "doc_id",
-        F.size("shingles").alias("size"),
-        F.size("_hub").alias("_hub_size"),
-        F.array_except("shingles", "_hub").alias("own"),
-        F.array_except("_hub", "shingles").alias("missing"),
-    )
-    linked = _similar(F.col("size"), F.col("_hub_size"), F.size("own") + F.size("missing"), percent)
-    stars = stars.withColumn("linked", linked).checkpoint()
+        "size",
+        differ.alias("differ"),
+        _similar(F.col("size"), F.col("hub_size"), differ, percent).alias("linked"),
+        # Own items come first, as fewer documents share them.
+        F.slice(F.concat(F.sort_array("own"), F.sort_array("missing")), F.lit(1), most).alias("items"),
+    ).checkpoint()
+    second = _compared(_second_candidates(stars, percent), sets, "x", "y")
+    second = second.filter(_similar(F.col("size"), F.col("hub_size"), F.size("own") + F.size("missing"), percent))
 
     edges = stars.filter("linked").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
-    edges = edges.union(_second_links(stars, percent)).union(heads.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    edges = edges.union(second.select("x", "y")).union(heads)
     found = components(edges)
     kept = [F.col(c) for c in rows.columns if c not in ("_a", "_b")]
     return rows.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
