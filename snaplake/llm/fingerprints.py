@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snaplake.llm.plans import once
+
 RUN = 3
 BINS = 32
 PER_BIN = 2
@@ -95,7 +97,7 @@ def fingerprint(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
     rows = rows.withColumns({step: _words(F.col(text)) for step, text in steps.items()})
     for build in (_runs, _occurrences, _least, _signature):
         rows = rows.withColumns({step: build(F.col(step)) for step in steps})
-    return rows.select(*kept, *(F.col(step).alias(columns[text]) for step, text in steps.items()))
+    return rows.select(*kept, *once(*(F.col(step).alias(columns[text]) for step, text in steps.items())))
 
 
 def _bin(item: Column) -> Column:

@@ -10,7 +10,8 @@ Each cut is allocated by cost. A plain segment costs one entry and is lost
 to one difference; a segment indexed with its one-deletion neighbourhood
 costs an entry for each shingle in it and is lost to two. Small sets take
 the latter, as their plain segments would be nearly empty, and larger sets the
-former, with some to spare, so that empty segments need not be indexed.
+former, with some to spare, so that segments which are empty or hold only
+shingles that many documents share need not be indexed.
 
 A bucket's members are compared with one of them only, the hub: the member
 that meets others in the most buckets, which of a family of edited copies is
@@ -38,6 +39,10 @@ from snaplake.llm.components import components
 WIDTH = 5
 PERCENT = 80
 
+# Common shingles are learned from this many documents. Which ones are found changes costs, not results.
+_SAMPLE_ROWS = 4000
+_COMMON_BITS = 20
+
 # Bits of the filter that tells which documents may need their shingles fetched.
 _FILTER_BITS = 1 << 25
 
@@ -61,7 +66,8 @@ def cut(most: int, percent: int) -> Cut:
     best = None
     for deletion in range(differ // 2 + 2):
         for spare in range(64 + differ // 8):
-            # Segments left out on both sides are the same ones (empty in both), so they count once.
+            # Whether a segment may be left out depends on its content alone, so both sides leave out
+            # the same ones of those they agree in, and the spare ones count once.
             plain = max(0, differ - 2 * deletion + 1 + (spare if 2 * deletion <= differ else 0))
             segments = deletion + plain
             smallest = most * (percent / 100) ** 2 / segments
@@ -120,12 +126,36 @@ def _wrapped_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
-def signatures(found: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def _common_slot(found: np.ndarray) -> np.ndarray:
+    return (arrays.mix(found) >> np.uint64(64 - _COMMON_BITS)).astype(np.int64)
+
+
+def _common(documents: DataFrame, total: int, width: int) -> np.ndarray:
+    """Table of the shingles that three or more documents of a sample share."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    sample = documents.filter(place <= int((1 << 30) * min(1.0, _SAMPLE_ROWS / max(total, 1))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, _ = shingles(batch.column("text"), width)
+            slots = [pa.array(found.view(np.int64)), pa.array(_common_slot(found))]
+            yield pa.RecordBatch.from_arrays(slots, ["shingle", "slot"])
+
+    counts = sample.select("text").mapInArrow(run, "shingle long, slot long").groupBy("shingle", "slot").count()
+    # At most one row for each slot of the table.
+    slots = counts.filter("count > 2").select("slot").distinct().toArrow()
+    table = np.zeros(1 << _COMMON_BITS, bool)
+    table[slots.column("slot").to_numpy()] = True
+    return table
+
+
+def signatures(found: np.ndarray, bounds: np.ndarray, percent: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row number and bucket of every index entry of a batch of sets."""
     size = np.diff(bounds)
     edges = bands(percent, int(size.max(initial=0)))
     band = np.searchsorted(edges, size)
     values = arrays.mix(found ^ np.uint64(0x5851F42D4C957F2D))
+    rare = ~common[_common_slot(found)]
     rows, buckets = [], []
     for ahead in (0, 1):
         number = np.minimum(band + ahead, len(edges) - 1)
@@ -149,7 +179,7 @@ def signatures(found: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.
         segment = np.arange(start[-1]) - start[row]
         tag = arrays.mix((edges[number[row]] * (1 << 32) + segment).astype(np.uint64))
         plainly = segment >= deletion[row]
-        empty = plainly & (held == 0)
+        empty = plainly & (np.bincount(place[rare[used]], minlength=start[-1]) == 0)
         order = np.cumsum(empty)
         before = np.concatenate([[0], order])[start[:-1]]
         kept = ~(empty & (order - before[row] <= spare[row]))
@@ -179,7 +209,7 @@ def _sizes(documents: DataFrame, width: int) -> DataFrame:
     return documents.select(*kept, "text").mapInArrow(run, schema)
 
 
-def _entries(documents: DataFrame, width: int, percent: int) -> DataFrame:
+def _entries(documents: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
     """Index entries ``(bucket, doc_id)``; a task enters equal sets once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +223,7 @@ def _entries(documents: DataFrame, width: int, percent: int) -> DataFrame:
                     new[r] = True
             size = np.diff(bounds)
             found = found[np.repeat(new, size)]
-            row, bucket = signatures(found, np.concatenate([[0], np.cumsum(np.where(new, size, 0))]), percent)
+            row, bucket = signatures(found, np.concatenate([[0], np.cumsum(np.where(new, size, 0))]), percent, common)
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays([pa.array(bucket.view(np.int64)), pa.array(ids[row])], ["bucket", "doc_id"])
 
@@ -201,10 +231,10 @@ def _entries(documents: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _sets(documents: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """``(doc_id, shingles)`` of the documents in ``ids``, whose texts are not shuffled for it.
+    """``(doc_id, shingles)`` of at least the documents in ``ids``; texts are not shuffled for it.
 
-    A bitmap of fixed size says which documents may be wanted; the join after
-    it is exact, so a crowded bitmap costs time but never a wrong result.
+    A bitmap of fixed size says which documents may be wanted. A crowded one
+    lets others through, which the joins that follow drop.
     """
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(_FILTER_BITS)) + 1
     marks = ids.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
@@ -224,7 +254,7 @@ def _sets(documents: DataFrame, ids: DataFrame, width: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sets], ["doc_id", "shingles"])
 
     rows = documents.filter(F.col("doc_id").isNotNull()).select("doc_id", "text", slot.alias("slot"))
-    return rows.mapInArrow(run, "doc_id long, shingles array<long>").join(ids, "doc_id", "left_semi")
+    return rows.mapInArrow(run, "doc_id long, shingles array<long>")
 
 
 def _similar(first: Column, second: Column, differ: Column, percent: int) -> Column:
@@ -234,23 +264,28 @@ def _similar(first: Column, second: Column, differ: Column, percent: int) -> Col
 
 
 def _meetings(documents: DataFrame, heads: DataFrame, width: int, percent: int) -> DataFrame:
-    """``(hub, doc_id)`` of all sets that share a bucket with a hub; equal sets stand for one document."""
-    entries = _entries(documents.filter(F.col("doc_id").isNotNull()), width, percent)
+    """``(hub, doc_id, crowded)`` of all sets that share a bucket with a hub; equal sets stand for one document.
+
+    ``crowded`` tells whether a third set was in any such bucket.
+    """
+    documents = documents.filter(F.col("doc_id").isNotNull())
+    entries = _entries(documents, width, percent, _common(documents, heads.count(), width))
     shared = entries.withColumn("_n", F.count("*").over(Window.partitionBy("bucket"))).filter("_n > 1").select("bucket", "doc_id")
     shared = shared.join(heads, "doc_id").select("bucket", F.col("first").alias("doc_id")).distinct().checkpoint()
     degree = shared.groupBy("doc_id").agg(F.count("*").alias("_degree"))
     central = Window.partitionBy("bucket").orderBy(F.desc("_degree"), "doc_id")
     met = shared.join(degree, "doc_id").withColumn("hub", F.first("doc_id").over(central))
-    return met.filter("hub <> doc_id").select("hub", "doc_id").distinct()
+    met = met.withColumn("_n", F.count("*").over(Window.partitionBy("bucket"))).filter("hub <> doc_id")
+    return met.groupBy("hub", "doc_id").agg((F.max("_n") > 2).alias("crowded"))
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, hub: str, member: str) -> DataFrame:
+def _compared(documents: DataFrame, pairs: DataFrame, hub: str, member: str, width: int) -> DataFrame:
     """``pairs`` with both sizes, and what only the member (``own``) and only the hub (``missing``) has."""
+    sets = _sets(documents, pairs.select(hub).union(pairs.select(member)).toDF("doc_id"), width)
     pairs = pairs.join(sets.select(F.col("doc_id").alias(member), F.col("shingles").alias("_set")), member)
     pairs = pairs.join(sets.select(F.col("doc_id").alias(hub), F.col("shingles").alias("_hub")), hub)
     return pairs.select(
-        hub,
-        member,
+        *pairs.columns[: -2],
         F.size("_set").alias("size"),
         F.size("_hub").alias("hub_size"),
         F.array_except("_set", "_hub").alias("own"),
@@ -266,6 +301,8 @@ def _second_candidates(stars: DataFrame, percent: int) -> DataFrame:
     first D + 1 of the member with more of them and the first D / 2 + 1 of the
     other must meet, early enough for the rest to make up the overlap.
     """
+    # Only sets that were in one bucket can be similar, so a member that was alone with the hub has no other partner.
+    stars = stars.filter("crowded")
     crowds = stars.groupBy("hub").agg(F.count("*").alias("_n"), F.min("linked").alias("_all"))
     members = stars.join(crowds.filter("_n > 1 AND NOT _all").select("hub"), "hub", "left_semi")
     most = F.floor(F.col("size") * (100 - percent) / percent)
@@ -300,20 +337,20 @@ def link_documents(documents: DataFrame, width: int = WIDTH, percent: int = PERC
     heads = named.join(classes, ["_a", "_b", "n_shingles"]).select("doc_id", "first").distinct().checkpoint()
 
     met = _meetings(documents, heads, width, percent).checkpoint()
-    sets = _sets(documents, met.select("doc_id").union(met.select("hub")).distinct(), width).checkpoint()
-    stars = _compared(met, sets, "hub", "doc_id")
+    stars = _compared(documents, met, "hub", "doc_id", width)
     differ = F.size("own") + F.size("missing")
     most = (F.floor(F.col("size") * (100 - percent) / percent) + 1).cast("int")
     stars = stars.select(
         "hub",
         "doc_id",
+        "crowded",
         "size",
         differ.alias("differ"),
         _similar(F.col("size"), F.col("hub_size"), differ, percent).alias("linked"),
         # Own items come first, as fewer documents share them.
-        F.slice(F.concat(F.sort_array("own"), F.sort_array("missing")), F.lit(1), most).alias("items"),
+        F.when(F.col("crowded"), F.slice(F.concat(F.sort_array("own"), F.sort_array("missing")), F.lit(1), most)).alias("items"),
     ).checkpoint()
-    second = _compared(_second_candidates(stars, percent), sets, "x", "y")
+    second = _compared(documents, _second_candidates(stars, percent).checkpoint(), "x", "y", width)
     second = second.filter(_similar(F.col("size"), F.col("hub_size"), F.size("own") + F.size("missing"), percent))
 
     edges = stars.filter("linked").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))

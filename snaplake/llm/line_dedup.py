@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snaplake.llm.plans import once
+
 WINDOW = 3
 # Windows of fewer bytes are too common by chance to mean a copied passage.
 LEAST_BYTES = 60
@@ -73,5 +75,9 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     rows = documents.join(later, ["doc_id", "_row"], "left")
     rows = rows.withColumn("_lines", F.when(F.col("_covered").isNotNull(), _whole_lines(F.col("text"))))
     left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_covered"))
-    rows = rows.withColumn("_text", F.array_join(F.transform(left, lambda at: F.get(F.col("_lines"), at)), ""))
-    return rows.select(*kept, F.coalesce("_text", "text").alias("text"), F.coalesce(F.size("_covered"), F.lit(0)).alias("removed_lines"))
+    rebuilt = F.array_join(F.transform(left, lambda at: F.get(F.col("_lines"), at)), "")
+    return rows.select(
+        *kept,
+        *once(F.coalesce(rebuilt, "text").alias("text")),
+        F.coalesce(F.size("_covered"), F.lit(0)).alias("removed_lines"),
+    )

@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snaplake.llm.plans import once
+
 ROUNDS = 8
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
@@ -179,6 +181,8 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     changed = F.size(F.filter(F.zip_with("_values", "_new", lambda old, new: old != new), lambda differs: differs))
     return rows.select(
         *kept,
-        F.coalesce(joined, F.col("text")).alias("text"),
-        F.when(F.col("_values").isNull(), F.lit(0)).otherwise(changed).alias("replaced"),
+        *once(
+            F.coalesce(joined, F.col("text")).alias("text"),
+            F.when(F.col("_values").isNull(), F.lit(0)).otherwise(changed).alias("replaced"),
+        ),
     )
