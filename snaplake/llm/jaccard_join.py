@@ -230,9 +230,11 @@ def _entries(documents: DataFrame, width: int, percent: int, common: np.ndarray)
     return documents.select("doc_id", "text").mapInArrow(run, "bucket long, doc_id long")
 
 
-def _sets(documents: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+def _sets(documents: DataFrame, ids: DataFrame, width: int, common: np.ndarray) -> DataFrame:
     """``(doc_id, shingles)`` of at least the documents in ``ids``; texts are not shuffled for it.
 
+    Shingles are 63-bit hashes, negative for those that are not common.
+
     A bitmap of fixed size says which documents may be wanted. A crowded one
     lets others through, which the joins that follow drop.
     """
@@ -250,7 +252,9 @@ def _sets(documents: DataFrame, ids: DataFrame, width: int) -> DataFrame:
             at = batch.column("slot").to_numpy() - 1
             batch = batch.filter(pa.array((held[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1))
             found, bounds = shingles(batch.column("text"), width)
-            sets = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(found.view(np.int64)))
+            signed = (found >> np.uint64(1)).view(np.int64)
+            signed = np.where(common[_common_slot(found)], signed, ~signed)
+            sets = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(signed))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sets], ["doc_id", "shingles"])
 
     rows = documents.filter(F.col("doc_id").isNotNull()).select("doc_id", "text", slot.alias("slot"))
@@ -263,13 +267,12 @@ def _similar(first: Column, second: Column, differ: Column, percent: int) -> Col
     return 100 * shared >= percent * (first + second - shared)
 
 
-def _meetings(documents: DataFrame, heads: DataFrame, width: int, percent: int) -> DataFrame:
+def _meetings(documents: DataFrame, heads: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
     """``(hub, doc_id, crowded)`` of all sets that share a bucket with a hub; equal sets stand for one document.
 
     ``crowded`` tells whether a third set was in any such bucket.
     """
-    documents = documents.filter(F.col("doc_id").isNotNull())
-    entries = _entries(documents, width, percent, _common(documents, heads.count(), width))
+    entries = _entries(documents, width, percent, common)
     shared = entries.withColumn("_n", F.count("*").over(Window.partitionBy("bucket"))).filter("_n > 1").select("bucket", "doc_id")
     shared = shared.join(heads, "doc_id").select("bucket", F.col("first").alias("doc_id")).distinct().checkpoint()
     degree = shared.groupBy("doc_id").agg(F.count("*").alias("_degree"))
@@ -279,9 +282,9 @@ def _meetings(documents: DataFrame, heads: DataFrame, width: int, percent: int)
     return met.groupBy("hub", "doc_id").agg((F.max("_n") > 2).alias("crowded"))
 
 
-def _compared(documents: DataFrame, pairs: DataFrame, hub: str, member: str, width: int) -> DataFrame:
+def _compared(documents: DataFrame, pairs: DataFrame, hub: str, member: str, width: int, common: np.ndarray) -> DataFrame:
     """``pairs`` with both sizes, and what only the member (``own``) and only the hub (``missing``) has."""
-    sets = _sets(documents, pairs.select(hub).union(pairs.select(member)).toDF("doc_id"), width)
+    sets = _sets(documents, pairs.select(hub).union(pairs.select(member)).toDF("doc_id"), width, common)
     pairs = pairs.join(sets.select(F.col("doc_id").alias(member), F.col("shingles").alias("_set")), member)
     pairs = pairs.join(sets.select(F.col("doc_id").alias(hub), F.col("shingles").alias("_hub")), hub)
     return pairs.select(
@@ -293,6 +296,20 @@ def _compared(documents: DataFrame, pairs: DataFrame, hub: str, member: str, wid
     )
 
 
+def _rarest_first() -> Column:
+    """What tells a member from its hub, in an order that is the same for all members.
+
+    A member's own rare shingles are its edits. Then come common ones it
+    lost, rare ones only the hub has, and common ones only the hub lost; the
+    latter two tell most members from the hub.
+    """
+
+    def part(name: str, rare: bool) -> Column:
+        return F.sort_array(F.filter(name, lambda item: (item < 0) if rare else (item >= 0)))
+
+    return F.concat(part("own", True), part("missing", False), part("missing", True), part("own", False))
+
+
 def _second_candidates(stars: DataFrame, percent: int) -> DataFrame:
     """Pairs ``(x, y)`` of a hub's members that may be similar though one of them is not similar to the hub.
 
@@ -336,8 +353,10 @@ def link_documents(documents: DataFrame, width: int = WIDTH, percent: int = PERC
     classes = named.groupBy("_a", "_b", "n_shingles").agg(F.min("doc_id").alias("first"))
     heads = named.join(classes, ["_a", "_b", "n_shingles"]).select("doc_id", "first").distinct().checkpoint()
 
-    met = _meetings(documents, heads, width, percent).checkpoint()
-    stars = _compared(documents, met, "hub", "doc_id", width)
+    documents = documents.filter(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    common = _common(documents, heads.count(), width)
+    met = _meetings(documents, heads, width, percent, common).checkpoint()
+    stars = _compared(documents, met, "hub", "doc_id", width, common)
     differ = F.size("own") + F.size("missing")
     most = (F.floor(F.col("size") * (100 - percent) / percent) + 1).cast("int")
     stars = stars.select(
@@ -347,10 +366,9 @@ def link_documents(documents: DataFrame, width: int = WIDTH, percent: int = PERC
         "size",
         differ.alias("differ"),
         _similar(F.col("size"), F.col("hub_size"), differ, percent).alias("linked"),
-        # Own items come first, as fewer documents share them.
-        F.when(F.col("crowded"), F.slice(F.concat(F.sort_array("own"), F.sort_array("missing")), F.lit(1), most)).alias("items"),
+        F.when(F.col("crowded"), F.slice(_rarest_first(), F.lit(1), most)).alias("items"),
     ).checkpoint()
-    second = _compared(documents, _second_candidates(stars, percent).checkpoint(), "x", "y", width)
+    second = _compared(documents, _second_candidates(stars, percent).checkpoint(), "x", "y", width, common)
     second = second.filter(_similar(F.col("size"), F.col("hub_size"), F.size("own") + F.size("missing"), percent))
 
     edges = stars.filter("linked").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
