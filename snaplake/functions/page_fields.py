@@ -27,7 +27,7 @@ VOID_ELEMENTS = frozenset(
     "basefont bgsound command frame image isindex nextid spacer".split()
 )
 # Elements whose strings do not count as page text.
-NON_TEXT_CONTAINERS = frozenset(["script", "style", "template", "rt", "rp"])
+NON_TEXT_CONTAINERS = frozenset(["script", "style"])
 
 TEXT, HIDDEN, COMMENT = 0, 1, 2
 

@@ -54,15 +54,15 @@ def follower_rank_daily(metrics: DataFrame, partitions: int | None = None) -> Da
     Those rows are range-partitioned on (day, count descending), so a
     crowded day is split evenly over ``partitions`` tasks; each task sums
     the greater counts it holds, and a table with one row per (day, task)
-    adds the games of that day in earlier tasks. The (day, count) rows are
-    checkpointed first so both uses see the same task split.
+    adds the games of that day in earlier tasks. The split rows are
+    checkpointed so both uses see the same task split.
     """
     rows = _tracked(latest_snapshots(metrics), "current_followers").select(
         "scrape_date", "app_id", "current_followers"
     )
-    counts = rows.groupBy("scrape_date", "current_followers").agg(F.count("*").alias("_n")).checkpoint()
+    counts = rows.groupBy("scrape_date", "current_followers").agg(F.count("*").alias("_n"))
     order = [F.col("scrape_date").asc(), F.col("current_followers").desc()]
-    ranged = ordered_tasks(counts, order, partition_count(metrics, partitions), row_id=False)
+    ranged = ordered_tasks(counts, order, partition_count(metrics, partitions), row_id=False).checkpoint()
     earlier_in_task = Window.partitionBy("scrape_date", "_task").orderBy(order[1]).rowsBetween(
         Window.unboundedPreceding, -1
     )

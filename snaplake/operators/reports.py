@@ -84,9 +84,7 @@ def follower_change(
     over ``partitions`` tasks (default: the session's shuffle partitions).
     Inside a task the previous row comes from a window over (game, task);
     the first row of a game in a task takes the last row of the nearest
-    earlier non-empty task, from a table with one row per task. The row id
-    is stable across task retries when ``metrics`` is read from files; a
-    DataFrame that comes out of a shuffle should be checkpointed first.
+    earlier non-empty task, from a table with one row per task.
     """
     rows = metrics.filter(
         (F.col("scrape_date") >= F.date_sub(_day(as_of), days)) & F.col("current_followers").isNotNull()
@@ -99,12 +97,12 @@ def follower_change(
         F.col("current_followers").asc(),
         F.col("_row").asc(),
     ]
-    ranged = ordered_tasks(rows, order, partitions)
+    # Stored, so that both uses below see the same split into tasks whatever the plan reads.
+    ranged = ordered_tasks(rows, order, partitions).checkpoint()
     # One row per non-empty task: its last (game, count), passed on to the next non-empty task.
-    # Carrying the title as well keeps both branches on the same columns, so they share one shuffle.
     ends = ranged.groupBy("_task").agg(
         F.max_by(
-            F.struct("app_id", "current_followers", "title_name"),
+            F.struct("app_id", "current_followers"),
             F.struct(F.col("app_id").isNotNull(), "app_id", "scrape_date", F.col("scraped_at").isNull(),
                      "scraped_at", "current_followers", "_row"),
         ).alias("_end")

@@ -29,6 +29,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     current = int(conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
     if current > ARROW_RECORDS_PER_BATCH:
         conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARROW_RECORDS_PER_BATCH))
+    # A repeated key in one JSON entry must not cost the whole document; the last value counts.
+    conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     _ship_package(spark)
     return spark
 

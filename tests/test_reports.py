@@ -141,3 +141,17 @@ def test_follower_change_splits_a_hot_game_day(spark, partitions):
         order = [F.col(c).asc() for c in ("app_id", "scrape_date", "scraped_at", "current_followers", "_row")]
         tasks = [r["count"] for r in ranges.ordered_tasks(df, order, partitions).groupBy("_task").count().collect()]
         assert max(tasks) <= 2 * sum(tasks) / partitions
+
+
+def test_follower_change_is_the_same_whatever_is_selected(spark):
+    metrics = spark.read.parquet(f"{data_folder('sf0.01')}/app_metrics.parquet")
+    full = reports.follower_change(metrics, "2026-12-20", days=400, partitions=32)
+    order = ["app_id", "scrape_date", "current_followers", "previous_followers"]
+    narrow = reports.follower_change(metrics, "2026-12-20", days=400, partitions=32).drop("title_name")
+    assert sorted(map(str, narrow.select(*order).collect())) == sorted(map(str, full.select(*order).collect()))
+    rows = metrics.filter("scrape_date >= date_sub(DATE'2026-12-20', 400) AND current_followers IS NOT NULL")
+    lagged = rows.selectExpr(
+        "app_id", "scrape_date", "current_followers",
+        "lag(current_followers) OVER (PARTITION BY app_id ORDER BY scrape_date, scraped_at NULLS LAST, current_followers) AS previous_followers",
+    )
+    assert sorted(map(str, narrow.select(*order).collect())) == sorted(map(str, lagged.collect()))
