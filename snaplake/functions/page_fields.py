@@ -6,12 +6,6 @@ so each page is parsed with the standard library's ``html.parser`` into
 a small tree. This is the only per-row Python in the library; it returns
 raw text and leaves number parsing to Spark expressions.
 
-The page is fed to the parser in chunks, and reading stops as soon as
-every field is settled: its element is closed and no element still open
-could turn out to be an earlier match. The fields sit near the top of a
-statistics page, so most of a long page is never tokenised, and the
-answers equal those of a full parse.
-
 Tree rules, matching lenient HTML parsing: tag and attribute names are
 lower case; an end tag closes the nearest open element of its name and is
 ignored when none is open; void elements hold nothing; script and style
@@ -33,7 +27,7 @@ TEXT, HIDDEN, COMMENT = 0, 1, 2
 
 
 class Element:
-    __slots__ = ("tag", "attrs", "children", "parent", "index", "open")
+    __slots__ = ("tag", "attrs", "children", "parent", "index")
 
     def __init__(self, tag, attrs, parent, index):
         self.tag = tag
@@ -41,7 +35,6 @@ class Element:
         self.children = []
         self.parent = parent
         self.index = index
-        self.open = False
 
 
 class Chars:
@@ -58,11 +51,8 @@ class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None, 0)
-        self.root.open = True
         self.stack = [self.root]
         self.hidden_depth = 0
-        self.last_start = {}
-        self.fed = 0
 
     def _append_element(self, tag, attrs):
         parent = self.stack[-1]
@@ -76,7 +66,6 @@ class _TreeBuilder(HTMLParser):
     def handle_starttag(self, tag, attrs):
         el = self._append_element(tag, attrs)
         if tag not in VOID_ELEMENTS:
-            el.open = True
             self.stack.append(el)
             if tag in NON_TEXT_CONTAINERS:
                 self.hidden_depth += 1
@@ -88,7 +77,6 @@ class _TreeBuilder(HTMLParser):
         for pos in range(len(self.stack) - 1, 0, -1):
             if self.stack[pos].tag == tag:
                 for closed in self.stack[pos:]:
-                    closed.open = False
                     if closed.tag in NON_TEXT_CONTAINERS:
                         self.hidden_depth -= 1
                 del self.stack[pos:]
@@ -121,31 +109,10 @@ class _TreeBuilder(HTMLParser):
             self._append_chars(COMMENT, data)
 
 
-    def finish(self):
-        self.close()
-        for el in self.stack:
-            el.open = False
-        self.last_start = {}
-
-    def watch(self, html: str, tags) -> None:
-        """Remember where each of ``tags`` last starts in ``html``, to tell whether it can still appear."""
-        lowered = html.lower()
-        self.last_start = {tag: lowered.rfind("<" + tag) for tag in tags}
-        self.fed = 0
-
-    def feed_part(self, part: str) -> None:
-        self.fed += len(part)
-        self.feed(part)
-
-    def more(self, tag: str) -> bool:
-        """Whether a ``tag`` element can still start in the part of the page not parsed yet."""
-        return self.last_start.get(tag, -1) >= self.fed - len(self.rawdata)
-
-
 def parse(html: str) -> Element:
     builder = _TreeBuilder()
     builder.feed(html)
-    builder.finish()
+    builder.close()
     return builder.root
 
 
@@ -216,148 +183,65 @@ def _has_class(el: Element, name: str) -> bool:
     return value is not None and (value == name or name in value.split())
 
 
-def first_by_sole_string(page: _TreeBuilder, tag: str, test):
-    """(first ``tag`` element whose sole string passes ``test``, settled).
-
-    An open element may still gain or lose its sole string, so one that
-    could still match stops the search unsettled; it comes first in
-    document order. An open element with two children can never match.
-    Without a match the answer is settled once no ``tag`` can start later.
-    """
-    for el in elements(page.root):
-        if el.tag != tag:
-            continue
-        if el.open:
-            if len(el.children) <= 1:
-                return None, False
-            continue
-        s = sole_string(el)
-        if s is not None and test(s):
-            return el, True
-    return None, not page.more(tag)
-
-
-def _title(page: _TreeBuilder):
-    h1 = first(page.root, "h1", lambda el: el.attrs.get("itemprop") == "name")
-    if h1 is None:
-        return "N/A", not page.more("h1")
-    return stripped_text(h1), not h1.open
-
-
-def _first_li(page: _TreeBuilder, heading: Element):
-    """(first li of the heading's next ul sibling, settled); only the first ul sibling counts."""
+def first_by_sole_string(root: Element, tag: str, test):
+    """First ``tag`` element whose only string passes ``test``."""
+
+    def passes(el: Element) -> bool:
+        text = sole_string(el)
+        return text is not None and test(text)
+
+    return first(root, tag, passes)
+
+
+def _title(root: Element):
+    h1 = first(root, "h1", lambda el: el.attrs.get("itemprop") == "name")
+    return "N/A" if h1 is None else stripped_text(h1)
+
+
+def _first_li(heading: Element):
+    """First li of the heading's next ul sibling; only the first ul sibling counts."""
     ul = next_sibling(heading, "ul")
-    if ul is None:
-        return None, not (heading.parent.open and page.more("ul"))
-    li = first(ul, "li")
-    if li is None:
-        return None, not (ul.open and page.more("li"))
-    return li, True
+    return None if ul is None else first(ul, "li")
 
 
 def _store_data(text: str) -> bool:
     return "store data" in text.lower()
 
 
-def _followers(page: _TreeBuilder):
+def _followers(root: Element):
     """First list item after the 'store data' heading; a looser heading search only if none exists."""
-    heading, settled = first_by_sole_string(page, "h3", _store_data)
+    heading = first_by_sole_string(root, "h3", _store_data)
     if heading is not None:
-        li, settled = _first_li(page, heading)
-        if li is None:
-            return None, settled
-        return stripped_text(li), not li.open
-    if not settled:
-        return None, False
-    for h3 in elements(page.root):
-        if h3.tag != "h3":
-            continue
-        if h3.open:
-            return None, False
-        if not _store_data(full_text(h3)):
-            continue
-        li, settled = _first_li(page, h3)
-        if not settled:
-            return None, False
-        if li is not None:
-            return stripped_text(li), not li.open
-    return None, not page.more("h3")
+        li = _first_li(heading)
+    else:
+        loose = (_first_li(h3) for h3 in elements(root) if h3.tag == "h3" and _store_data(full_text(h3)))
+        li = next((li for li in loose if li is not None), None)
+    return None if li is None else stripped_text(li)
 
 
 def _user_reviews(text: str) -> bool:
     return "user reviews" in text.lower()
 
 
-def _reviews(page: _TreeBuilder):
+def _reviews(root: Element):
     """Positive and negative text from the tooltip beside the 'user reviews' label."""
-    label, settled = first_by_sole_string(page, "strong", _user_reviews)
-    if label is None:
-        return (None, None), settled
-    tip = first(label.parent, "span", lambda el: _has_class(el, "tooltip"))
-    if tip is None:
-        return (None, None), not (label.parent.open and page.more("span"))
-    parts = stripped_parts(tip)
-    pair = (parts[0], parts[1]) if len(parts) >= 2 else (None, None)
-    return pair, not tip.open
-
-
-def _owners(page: _TreeBuilder):
-    """The cell after the exact 'Owners' cell, cut before its ' ± ' margin."""
-    label, settled = first_by_sole_string(page, "td", lambda s: s == "Owners")
-    if label is None:
-        return None, settled
-    cell = next_sibling(label, "td")
-    if cell is None:
-        return None, not (label.parent.open and page.more("td"))
-    return stripped_text(cell).split(" ± ")[0], not cell.open
-
-
-def _fields(page: _TreeBuilder):
-    """The four fields, or None while any of them could still change."""
-    title, t_ok = _title(page)
-    if not t_ok:
-        return None
-    followers, f_ok = _followers(page)
-    if not f_ok:
-        return None
-    (positive, negative), r_ok = _reviews(page)
-    if not r_ok:
-        return None
-    owners, o_ok = _owners(page)
-    if not o_ok:
-        return None
-    return title, followers, positive, negative, owners
-
+    label = first_by_sole_string(root, "strong", _user_reviews)
+    tip = None if label is None else first(label.parent, "span", lambda el: _has_class(el, "tooltip"))
+    parts = [] if tip is None else stripped_parts(tip)
+    return (parts[0], parts[1]) if len(parts) >= 2 else (None, None)
 
-_WATCHED_TAGS = ("h1", "h3", "ul", "li", "strong", "span", "td")
 
-# Characters fed to the parser between checks for settled fields.
-CHUNK = 2048
+def _owners(root: Element):
+    """The cell after the exact 'Owners' cell, cut before its ' ± ' margin."""
+    label = first_by_sole_string(root, "td", lambda s: s == "Owners")
+    cell = None if label is None else next_sibling(label, "td")
+    return None if cell is None else stripped_text(cell).split(" ± ")[0]
 
 
 def read_fields(html: str):
-    """(title, followers, positive, negative, owners, error) as raw text for one page."""
-    try:
-        page = _TreeBuilder()
-        page.watch(html, _WATCHED_TAGS)
-        for start in range(0, len(html), CHUNK):
-            page.feed_part(html[start : start + CHUNK])
-            if start + CHUNK < len(html):
-                found = _fields(page)
-                if found is not None:
-                    return (*found, None)
-        page.finish()
-        return (*_fields(page), None)
-    except Exception as exc:
-        return None, None, None, None, None, f"{type(exc).__name__}: {exc}"
-
-
-def read_fields_whole(html: str):
-    """The same fields from a full parse of the page (the reference for ``read_fields``)."""
+    """(title, followers, positive, negative, owners, error) as raw text for one page, read as a whole."""
     try:
-        page = _TreeBuilder()
-        page.feed(html)
-        page.finish()
-        return (*_fields(page), None)
+        root = parse(html)
+        return _title(root), _followers(root), *_reviews(root), _owners(root), None
     except Exception as exc:
         return None, None, None, None, None, f"{type(exc).__name__}: {exc}"

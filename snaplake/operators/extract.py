@@ -51,18 +51,6 @@ def _read_batches(batches):
         )
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Give the Python pass at least one task per core.
-
-    A large input already arrives in many splits and is left alone; only
-    an input with fewer splits than cores (one small file) is spread out.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def page_outcomes(pages: DataFrame, markers: Sequence[str] = DEFAULT_CHALLENGE_MARKERS) -> DataFrame:
     """Every page with its screen status, and for ``ok`` pages the typed fields and error.
 
@@ -70,7 +58,7 @@ def page_outcomes(pages: DataFrame, markers: Sequence[str] = DEFAULT_CHALLENGE_M
     """
     screened = pages.select(*_PASS_THROUGH[:-1], "html").withColumn("status", screen_status(markers))
     to_read = screened.select(*_PASS_THROUGH, F.when(F.col("status") == "ok", F.col("html")).alias("html"))
-    raw = _spread(to_read).mapInArrow(_read_batches, _OUTCOME_SCHEMA)
+    raw = to_read.mapInArrow(_read_batches, _OUTCOME_SCHEMA)
     typed = normalize_columns(
         raw,
         {

@@ -197,12 +197,11 @@ FRAGMENTS = [
 ]
 
 
-@pytest.mark.parametrize("chunk", [17, 2048])
-def test_early_stop_equals_full_parse(monkeypatch, chunk):
-    monkeypatch.setattr(page_fields, "CHUNK", chunk)
-    for html, expected in FRAGMENTS:
-        assert page_fields.read_fields(html) == expected, html
-        assert page_fields.read_fields_whole(html) == expected, html
-    _, rows = duckdb_rows(data_folder("odd"), "SELECT html FROM store_pages WHERE html IS NOT NULL AND html <> ''")
-    for (html,) in rows[:: (1 if chunk == 2048 else 40)]:
-        assert page_fields.read_fields(html) == page_fields.read_fields_whole(html)
+@pytest.mark.parametrize("html,expected", FRAGMENTS)
+def test_fields_of_irregular_markup(html, expected):
+    assert page_fields.read_fields(html) == expected
+
+
+def test_an_unclosed_heading_costs_one_parse():
+    html = '<h1 itemprop="name">Title' + "<p>text</p>" * 100_000
+    assert page_fields.read_fields(html)[0] == "Title" + "text" * 100_000
