@@ -72,6 +72,13 @@ def owner_follower_ratio(metrics: DataFrame, as_of: dt.date | str | None = None)
     )
 
 
+def counted_since(metrics: DataFrame, as_of: dt.date | str | None, days: int) -> DataFrame:
+    """Rows with a follower count from ``as_of - days`` onward; the day filter reaches the scan."""
+    return metrics.filter(
+        (F.col("scrape_date") >= F.date_sub(_day(as_of), days)) & F.col("current_followers").isNotNull()
+    ).select("app_id", "title_name", "scrape_date", "scraped_at", "current_followers")
+
+
 def follower_change(
     metrics: DataFrame, as_of: dt.date | str | None = None, days: int = 7, partitions: int | None = None
 ) -> DataFrame:
@@ -86,9 +93,7 @@ def follower_change(
     the first row of a game in a task takes the last row of the nearest
     earlier non-empty task, from a table with one row per task.
     """
-    rows = metrics.filter(
-        (F.col("scrape_date") >= F.date_sub(_day(as_of), days)) & F.col("current_followers").isNotNull()
-    ).select("app_id", "title_name", "scrape_date", "scraped_at", "current_followers")
+    rows = counted_since(metrics, as_of, days)
     partitions = partition_count(metrics, partitions)
     order = [
         F.col("app_id").asc_nulls_first(),

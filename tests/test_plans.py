@@ -19,7 +19,7 @@ def test_report_day_becomes_a_partition_filter(spark):
     name = jobs.working_table(spark, data_folder("sf0.001"), "pruning")
     text = plan(reports.top_followers(spark.table(name), "2026-12-20"))
     assert "PartitionFilters: [isnotnull(scrape_date" in text and "2026-12-20" in text
-    text = plan(reports.follower_change(spark.table(name), "2026-12-20"))
+    text = plan(reports.counted_since(spark.table(name), "2026-12-20", 7))
     assert "PartitionFilters" in text and "2026-12-13" in text
 
 
