@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaplake.llm.plans import once
+from snaplake.llm.plans import once, reads
 
 RUN = 3
 BINS = 32
@@ -90,8 +90,12 @@ def fingerprint(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
     A fingerprint has four hexadecimal digits for each of 32 bins, or dashes
     for a bin no run falls into. Words are split at ASCII white space; a null
     text reads as empty, and texts without a word have an all-dash
-    fingerprint. Equal texts have equal fingerprints.
+    fingerprint. Equal texts have equal fingerprints. All other columns stay.
     """
+    return reads(*columns)(_fingerprint)(rows, columns)
+
+
+def _fingerprint(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
     kept = [F.col(c) for c in rows.columns if c not in columns.values()]
     steps = {f"_step{k}": text for k, text in enumerate(columns)}
     rows = rows.withColumns({step: _words(F.col(text)) for step, text in steps.items()})

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from snaplake.llm import arrays
 from snaplake.llm.components import components
+from snaplake.llm.plans import reads
 
 WIDTH = 5
 PERCENT = 80
@@ -339,6 +340,7 @@ def _second_candidates(stars: DataFrame, percent: int) -> DataFrame:
     ).select("x", "y").distinct()
 
 
+@reads("doc_id", "text")
 def link_documents(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """Add ``n_shingles`` and ``component_id`` to every document; ``text`` is dropped, other columns stay.
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaplake.llm import arrays
+from snaplake.llm.plans import reads
 
 UNDETERMINED = "und"
 FEATURES = 4096
@@ -116,6 +117,7 @@ def decode(model: Model, outputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return belief.argmax(axis=1), belief
 
 
+@reads("text")
 def predict(documents: DataFrame, model: Model, margin: float = 0.1) -> DataFrame:
     """Add ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` to every document; ``text`` is dropped.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaplake.llm.plans import once
+from snaplake.llm.plans import once, reads
 
 WINDOW = 3
 # Windows of fewer bytes are too common by chance to mean a copied passage.
@@ -50,6 +50,7 @@ def _windows(documents: DataFrame) -> DataFrame:
     return rows.filter(F.col("_hash").isNotNull())
 
 
+@reads("doc_id", "text")
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """The documents without later copies of passages; adds ``removed_lines``.
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snaplake.llm.plans import OTHERS, together
+
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 # Stretches of the ranking that are summed before single documents are.
@@ -50,12 +52,11 @@ def targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
     return rows.select("source", "source_size", F.coalesce(share, F.col("_cap").cast("double")).alias("target"))
 
 
-def _odds(key: str, weight: Column | None, seed: int) -> Column:
+def _odds(seed: int) -> Column:
     """Random odds of a document divided by its odds of inclusion; the smallest are drawn first."""
-    weight = F.log2(F.col("size") + 2) if weight is None else weight
     # 53 random bits from the key, and from the size for rows whose key is null.
-    u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key, "size"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    return u / (1 - u) / F.greatest(F.coalesce(weight.cast("double"), F.lit(0.0)), F.lit(1e-6))
+    u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_key", "size"), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
+    return u / (1 - u) / F.greatest(F.coalesce("_weight", F.lit(0.0)), F.lit(1e-6))
 
 
 def draw(rows: DataFrame) -> DataFrame:
@@ -99,11 +100,15 @@ def mix(documents: DataFrame, key: str = "doc_id", weight: Column | None = None,
     """
     added = {"size", "source_size", "target", "copies", "taken"}
     kept = [c for c in documents.columns if c not in added]
-    rows = documents.select(*kept).withColumn("size", word_count(F.col("text"))).withColumn("_odds", _odds(key, weight, seed))
+    weight = F.lit(None) if weight is None else F.coalesce(weight.cast("double"), F.lit(0.0))
+    rows = documents.select(
+        together(kept), "source", F.col(key).alias("_key"), weight.cast("double").alias("_given"), word_count(F.col("text")).alias("size")
+    )
+    rows = rows.withColumn("_weight", F.coalesce("_given", F.log2(F.col("size") + 2))).withColumn("_odds", _odds(seed))
     # The draw works on narrow rows; its outcome is one row for each source, so documents are not shuffled.
     drawn = draw(rows.select("source", "size", "_odds").checkpoint()).withColumnRenamed("source", "_source").checkpoint()
     drawn = F.broadcast(drawn) if drawn.count() <= _BROADCAST_SOURCES else drawn
     rows = rows.join(drawn, F.col("source").eqNullSafe(F.col("_source")), "left")
     extra = F.coalesce(F.col("_odds") <= F.col("limit"), F.lit(False)).cast("long")
     rows = rows.withColumn("copies", F.col("whole") + extra)
-    return rows.select(*kept, "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+    return rows.select(f"{OTHERS}.*", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaplake.llm.plans import once
+from snaplake.llm.plans import once, reads
 
 ROUNDS = 8
 
@@ -162,6 +162,7 @@ def _pseudonym(value: Column, key: str) -> Column:
     )
 
 
+@reads("text")
 def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     """Replace personal data in ``text`` and add ``replaced``, the number of values that changed.
 
