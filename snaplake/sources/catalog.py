@@ -1,8 +1,8 @@
 """Stored catalog documents: ``{"applist": {"apps": [{"appid": .., "name": ..}, ..]}}``.
 
-Each document is parsed once into a Variant. Its entries are classified,
-validated and limited inside the document's own row with higher-order
-functions (``transform``, ``filter``, ``slice``), so the scan, the validity
+Each entry of a document becomes a Variant of its own, so a document may be
+of any size. Entries are classified, validated and limited inside the
+document's own row with higher-order functions (``transform``, ``filter``, ``slice``), so the scan, the validity
 filter and the first-N limit keep document order without any shuffle;
 documents spread across tasks.
 """
@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 # (?U) makes \s Unicode-aware; U+001C..U+001F count as whitespace too.
 NON_BLANK = r"(?U)[^\s\x{1c}-\x{1f}]"
 
-# Integers too long for BIGINT arrive as DECIMAL(19+, 0); shorter
-# DECIMAL(p, 0) values were written with a fraction, such as 30.0.
-_LONG_INTEGER = r"^DECIMAL\((19|[2-9][0-9]),0\)$"
+# Numbers of these types may have been written as a long integer or with a
+# fraction or exponent; only the text tells.
+_UNSURE = r"^(DOUBLE|FLOAT|DECIMAL\((19|[2-9][0-9]),0\))$"
+
+# Standard JSON only: the reader would otherwise also take single quotes and NaN.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 DEFAULT_URL_TEMPLATE = "https://stats.games.example/app/{app_id}/"
 
@@ -35,13 +38,15 @@ def read_catalog_documents(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def appid_type(appid: Column) -> Column:
+def appid_type(appid: Column, entry_text: Column) -> Column:
+    """JSON type of an entry's id; ``entry_text`` is the entry as written, read only for unsure numbers."""
     t = F.schema_of_variant(appid)
+    written = F.from_json(entry_text, "appid string")["appid"]
     return (
         F.when(appid.isNull(), "missing")
         .when(t == "BIGINT", "integer")
-        .when(t.rlike(_LONG_INTEGER), "integer")
-        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "number")
+        .when(t.rlike(_UNSURE), F.when(written.rlike(r"^-?[0-9]+$"), "integer").otherwise("number"))
+        .when(t.startswith("DECIMAL"), "number")
         .when(t == "STRING", "string")
         .when(t == "BOOLEAN", "boolean")
         .when(t == "VOID", "null")
@@ -51,10 +56,15 @@ def appid_type(appid: Column) -> Column:
     )
 
 
-def _entry(element: Column, index: Column) -> Column:
-    appid = F.try_variant_get(element, "$.appid", "variant")
-    name = F.try_variant_get(element, "$.name", "variant")
-    kind = appid_type(appid)
+def _apps(kind: str) -> Column:
+    """The document's ``apps`` array with elements of one type; NULL where the document has none."""
+    return F.from_json("body", f"applist struct<apps: array<{kind}>>", _STRICT)["applist"]["apps"]
+
+
+def _entry(pair: Column, index: Column) -> Column:
+    appid = F.try_variant_get(pair["element"], "$.appid", "variant")
+    name = F.try_variant_get(pair["element"], "$.name", "variant")
+    kind = appid_type(appid, pair["text"])
     return F.struct(
         (index + 1).cast("bigint").alias("pos"),
         kind.alias("appid_type"),
@@ -77,12 +87,16 @@ def with_entries(docs: DataFrame) -> DataFrame:
     A document is readable when its body parses as JSON with an object
     ``applist`` holding an array ``apps``; otherwise ``entries`` is NULL.
     """
-    apps = F.try_variant_get(F.try_parse_json(F.col("body")), "$.applist.apps", "variant")
-    readable = F.coalesce(F.schema_of_variant(apps).startswith("ARRAY"), F.lit(False))
-    elements = F.try_variant_get(apps, "$", "array<variant>")
-    return docs.withColumns(
-        {"readable": readable, "entries": F.when(readable, F.transform(elements, _entry))}
+    unsure = F.exists(
+        "_elements", lambda e: F.coalesce(F.schema_of_variant(F.try_variant_get(e, "$.appid", "variant")).rlike(_UNSURE), F.lit(False))
     )
+    parsed = docs.withColumn("_elements", _apps("variant"))
+    # The entries' own texts are read only from documents that need them.
+    texts = F.coalesce(F.when(unsure, _apps("string")), F.array().cast("array<string>"))
+    pairs = F.arrays_zip(F.col("_elements").alias("element"), texts.alias("text"))
+    return parsed.withColumns(
+        {"readable": F.col("_elements").isNotNull(), "entries": F.transform(pairs, _entry)}
+    ).drop("_elements")
 
 
 def _explode(docs: DataFrame, array: Column, fields=ENTRY_FIELDS) -> DataFrame:

@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from snaplake import jobs
 from snaplake.sources import catalog
@@ -69,6 +70,27 @@ def test_entry_types_and_blank_names(spark):
     assert [(r.position, r.total, r.app_id, r.url) for r in work] == [(1, 2, 10, "u/10/x"), (2, 2, -5, "u/-5/x")]
 
 
+def test_numbers_are_told_apart_as_written(spark):
+    numbers = ["1" * 40, "12345678901234567890.0", "12345678901234567890", "1e3", "30.0", "-7", "9223372036854775807", "-0.5"]
+    apps = ",".join(f'{{"name": "x", "appid": {n}}}' for n in numbers)
+    repeated = '{"appid": 1, "appid": 2, "name": "twice"}'
+    docs = _docs(spark, [f'{{"applist": {{"apps": [{apps}, {repeated}]}}}}', "{'applist': {'apps': []}}", '{"applist": {"apps": {}}}', "[]", None])
+    rows = catalog.catalog_scan(docs).orderBy("pos").collect()
+    assert [r.appid_type for r in rows] == ["integer", "number", "integer", "number", "number", "integer", "integer", "number", "integer"]
+    assert [r.app_id for r in rows] == [None, None, None, None, None, -7, 9223372036854775807, None, 2]
+    bad = catalog.catalog_invalid_entries(docs).filter("reason = 'bad_document'").collect()
+    assert sorted(r.doc_name for r in bad) == ["doc1", "doc2", "doc3", "doc4"]
+
+
+def test_a_very_large_document_is_read_whole(spark):
+    entry = F.concat(F.lit('{"appid": '), F.col("id").cast("string"), F.lit(', "name": "' + "n" * 200 + '"}'))
+    body = F.concat(F.lit('{"applist": {"apps": ['), F.array_join(F.collect_list(entry), ","), F.lit("]}}"))
+    docs = spark.range(650_000).agg(body.alias("body")).selectExpr("'big' AS doc_name", "current_timestamp() AS fetched_at", "body")
+    docs = docs.checkpoint()
+    assert docs.select(F.length("body")).first()[0] > 140_000_000
+    assert catalog.catalog_valid(docs).count() == 650_000
+
+
 def test_read_stored_documents_whole(spark, tmp_path):
     (tmp_path / "a.json").write_text('{"applist":\n {"apps": [{"appid": 1, "name": "x"}]}}', encoding="utf-8")
     docs = catalog.read_catalog_documents(spark, str(tmp_path))
