@@ -447,7 +447,7 @@ def stream_latest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     work = session.run_dir(spark, "stream-latest")
     newest = batch_stream.newest_per_key_stream(batch_stream.read_batch_stream(spark, folder, glob="metric_batches.parquet"))
     batch_stream.write_latest(newest, f"{work}/latest", f"{work}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{work}/latest").select(*batch_stream.OUTPUT_COLUMNS)
+    return batch_stream.read_latest(spark, f"{work}/latest")
 
 
 def stream_record_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,10 +5,12 @@ within each date, files are written in ``app_id`` order so Parquet
 min/max statistics skip files for id lookups. Because it is managed,
 dropping a partition also deletes its files.
 
-Writes into existing partitions use dynamic partition overwrite: a write
-replaces exactly the dates it produces and leaves every other partition
-and its files alone. A rewrite of several partitions is not atomic across
-them, so run one writer per table at a time.
+A rewrite replaces exactly the dates it produces and leaves every other
+partition and its files alone. Its rows are first stored whole in a table of
+their own, next to the metrics table, and only then put in place. A job that
+is stopped in between loses nothing: the next one that changes the table, or
+a call of ``finish_rewrites``, completes the rewrite. Run one writer per table
+at a time.
 """
 
 from __future__ import annotations
@@ -16,10 +18,12 @@ from __future__ import annotations
 import contextlib
 import dataclasses
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from snaplake import session
 from snaplake.schema import KEY, METRIC_COLUMNS
 
 DEFAULT_DESCRIPTION = "Daily metrics per game: followers, positive and negative reviews, estimated owners"
@@ -56,19 +60,27 @@ def create_or_replace(
     description: str = DEFAULT_DESCRIPTION,
     labels: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Create (or replace) the partitioned table with its description and labels, then load ``rows``.
+    """Create the partitioned table with its description and labels, or replace its content by ``rows``.
 
-    ``rows`` are loaded unchanged, repeats included. They must not be read
-    from ``table`` itself, which is dropped first.
+    ``rows`` are loaded unchanged, repeats included. A failed load leaves the
+    table as it was, or no table where there was none.
     """
     labels = DEFAULT_LABELS if labels is None else labels
     props = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in labels.items())
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    if spark.catalog.tableExists(table):
+        _rewrite(spark, table, rows.select(*METRIC_COLUMNS), _WHOLE)
+        spark.sql(f"COMMENT ON TABLE {table} IS {_quote(description)}")
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({props})")
+        return spark.table(table)
     spark.sql(
         f"CREATE TABLE {table} ({_COLUMNS_DDL}) USING parquet PARTITIONED BY (scrape_date) "
         f"COMMENT {_quote(description)} TBLPROPERTIES ({props})"
     )
-    _write(spark, table, rows.select(*METRIC_COLUMNS))
+    try:
+        clustered(rows.select(*METRIC_COLUMNS)).write.insertInto(table)
+    except Exception:
+        spark.sql(f"DROP TABLE {table}")
+        raise
     return spark.table(table)
 
 
@@ -78,38 +90,43 @@ def clustered(rows: DataFrame) -> DataFrame:
 
 
 @contextlib.contextmanager
-def _dynamic_overwrite(spark: SparkSession):
+def _overwrite_mode(spark: SparkSession, mode: str):
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
+    spark.conf.set(key, mode)
     try:
         yield
     finally:
         spark.conf.set(key, before)
 
 
-def _write(
-    spark: SparkSession,
-    table: str,
-    rows: DataFrame,
-    overwrite_dates: bool = False,
-    observe: tuple | None = None,
-) -> None:
-    """Insert ``rows`` clustered by (date, id); ``observe`` = (Observation, metrics...) counts them.
+# Marks in the names of tables that hold a rewrite's rows, and how each is put in place.
+_DATES, _WHOLE = "_new_dates_", "_new_rows_"
+_MODES = {_DATES: "dynamic", _WHOLE: "static"}
 
-    The observation sits above the range exchange, so the sampling pass
-    that picks range bounds does not count rows a second time.
-    """
-    extra = [c for c in rows.columns if c.startswith("_")]
-    ordered = clustered(rows.select(*METRIC_COLUMNS, *extra))
-    if observe is not None:
-        ordered = ordered.observe(*observe)
-    ordered = ordered.select(*METRIC_COLUMNS)
-    if overwrite_dates:
-        with _dynamic_overwrite(spark):
-            ordered.write.insertInto(table, overwrite=True)
-    else:
-        ordered.write.insertInto(table)
+
+def _rewrite(spark: SparkSession, table: str, rows: DataFrame, kind: str = _DATES) -> None:
+    """Store ``rows``, then let them replace their dates (or, as ``_WHOLE``, all rows) of ``table``."""
+    finish_rewrites(spark, table)
+    stored = f"{table}{kind}{uuid.uuid4().hex[:12]}"
+    # The stored table becomes visible only once all of its rows are written.
+    rows.write.format("parquet").saveAsTable(stored)
+    _put_in_place(spark, table, stored, kind)
+
+
+def _put_in_place(spark: SparkSession, table: str, stored: str, kind: str) -> None:
+    with _overwrite_mode(spark, _MODES[kind]):
+        clustered(spark.table(stored).select(*METRIC_COLUMNS)).write.insertInto(table, overwrite=True)
+    spark.sql(f"DROP TABLE {stored}")
+
+
+def finish_rewrites(spark: SparkSession, table: str) -> None:
+    """Complete a rewrite of ``table`` that a stopped job left behind; repeating one changes nothing."""
+    database, dot, name = table.rpartition(".")
+    for kind in _MODES:
+        found = spark.sql(f"SHOW TABLES {'IN ' + database if dot else ''} LIKE {_quote(f'{name}{kind}*')}")
+        for row in found.collect():
+            _put_in_place(spark, table, f"{database}{dot}{row.tableName}", kind)
 
 
 def dates_filter(dates: list) -> F.Column:
@@ -163,7 +180,9 @@ def upsert(spark: SparkSession, table: str, source: DataFrame) -> MergeStats:
     dates (the NULL date included) are scanned and rewritten. An empty
     source writes nothing.
     """
-    source = source.select(*METRIC_COLUMNS)
+    session.shared_dir(spark)
+    finish_rewrites(spark, table)
+    source = source.select(*METRIC_COLUMNS).checkpoint()
     dates = touched_dates(source)
     if not dates:
         return MergeStats(0, 0)
@@ -172,8 +191,10 @@ def upsert(spark: SparkSession, table: str, source: DataFrame) -> MergeStats:
     if bad:
         raise MergeConflict(f"stored rows matched by several source rows, e.g. {[tuple(r) for r in bad]}")
     obs = Observation("merge")
-    counts = (obs, F.count_if("_inserted").alias("inserted"), F.count_if("_matched").alias("updated"))
-    _write(spark, table, merged_rows(target, source), overwrite_dates=True, observe=counts)
+    merged = merged_rows(target, source).observe(
+        obs, F.count_if("_inserted").alias("inserted"), F.count_if("_matched").alias("updated")
+    )
+    _rewrite(spark, table, merged.select(*METRIC_COLUMNS))
     got = obs.get
     return MergeStats(int(got["inserted"]), int(got["updated"]))
 
@@ -184,8 +205,21 @@ def merge_stats(target: DataFrame, source: DataFrame) -> MergeStats:
     return MergeStats(int(row[0]), int(row[1]))
 
 
+def replace_day(spark: SparkSession, table: str, day: dt.date | str, rows: DataFrame) -> int:
+    """Put ``rows``, all of them dated ``day``, in place of that day's rows; returns their number."""
+    session.shared_dir(spark)
+    rows = rows.select(*METRIC_COLUMNS).checkpoint()
+    count = rows.count()
+    if count:
+        _rewrite(spark, table, rows)
+    else:
+        delete_day(spark, table, day)
+    return count
+
+
 def delete_day(spark: SparkSession, table: str, day: dt.date | str) -> DataFrame:
     """Drop one date partition with its files; a day with no rows changes nothing."""
+    finish_rewrites(spark, table)
     spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (scrape_date = {_quote(str(day))})")
     return spark.table(table)
 
@@ -201,6 +235,7 @@ def partition_dates(spark: SparkSession, table: str) -> list:
 
 def expire_partitions(spark: SparkSession, table: str, as_of: dt.date | str, days: int = 365) -> DataFrame:
     """Drop whole partitions dated on or before ``as_of - days``; the NULL date stays."""
+    finish_rewrites(spark, table)
     as_of = dt.date.fromisoformat(str(as_of))
     cutoff = as_of - dt.timedelta(days=days)
     expired = [d for d in partition_dates(spark, table) if d is not None and d <= cutoff]
@@ -214,9 +249,9 @@ def compact(spark: SparkSession, table: str) -> DataFrame:
     """Rewrite every partition to hold only the latest row per (game, day)."""
     from snaplake.operators.latest import keep_first, newest_first
 
-    current = spark.table(table)
-    newest = keep_first(current.select(*METRIC_COLUMNS), KEY, newest_first())
-    _write(spark, table, newest, overwrite_dates=True)
+    finish_rewrites(spark, table)
+    newest = keep_first(spark.table(table).select(*METRIC_COLUMNS), KEY, newest_first())
+    _rewrite(spark, table, newest)
     return spark.table(table)
 
 
@@ -224,8 +259,6 @@ def table_properties(spark: SparkSession, table: str) -> dict[str, str]:
     return {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
 
 
-
-
 # DuckDB statements stating what the table jobs return, over views named
 # app_metrics and metric_batches; ``{latest}`` is the latest view's
 # statement, ``{day}``, ``{cutoff}`` ISO dates.

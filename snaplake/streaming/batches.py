@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from snaplake.operators.latest import TIE_COLUMNS
+from snaplake.operators.latest import TIE_COLUMNS, keep_first
 from snaplake.schema import KEY, METRIC_BATCHES
-from snaplake.streaming.sinks import replace_keys
+from snaplake.streaming.sinks import write_epoch
 
 OUTPUT_COLUMNS = ["batch_id", "app_id", *TIE_COLUMNS, "scraped_at", "scrape_date"]
 
@@ -42,15 +42,24 @@ def newest_per_key_stream(batches: DataFrame) -> DataFrame:
 
 
 def write_latest(newest: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
-    """Rewrite, per micro-batch, the keys whose newest row changed (update mode)."""
+    """Add, per micro-batch, the keys whose newest row changed (update mode); ``read_latest`` reads them.
 
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        replace_keys(batch.select(*OUTPUT_COLUMNS), output, KEY, "scrape_date")
+    Stored rows are never rewritten: a micro-batch has a folder of its own,
+    which only its own replay replaces.
+    """
+
+    def add(batch: DataFrame, epoch_id: int) -> None:
+        write_epoch(batch.select(*OUTPUT_COLUMNS), output, epoch_id)
 
     return (
         newest.writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        .foreachBatch(add)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
+
+
+def read_latest(spark: SparkSession, output: str) -> DataFrame:
+    """The newest row per key: the one that the latest micro-batch wrote for it."""
+    return keep_first(spark.read.parquet(output), KEY, [F.col("ingest_epoch").desc()]).select(*OUTPUT_COLUMNS)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,32 +12,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm_path))
 
 
-def replace_keys(updates: DataFrame, path: str, keys: Sequence[str], partition_col: str) -> None:
-    """Upsert ``updates`` into a Parquet folder holding one row per key, partitioned by ``partition_col``.
-
-    Only partitions the updates touch are read and rewritten. The merged
-    rows are checkpointed before the write, so the write never reads the
-    files it replaces.
-    """
-    spark = updates.sparkSession
-    updates = updates.checkpoint()
-    parts = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    if not parts:
-        return
-    merged = updates
-    if path_exists(spark, path):
-        existing = spark.read.schema(updates.schema).parquet(path).filter(F.col(partition_col).isin(parts))
-        merged = existing.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
-    merged = merged.checkpoint()
-    (
-        merged.repartitionByRange(partition_col, *keys)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-
-
 def write_epoch(rows: DataFrame, path: str, epoch_id: int, column: str = "ingest_epoch") -> None:
     """Write one micro-batch's rows as partition ``column=epoch_id``, replacing a replayed epoch."""
     (

@@ -77,11 +77,10 @@ def test_latest_stream_equals_batch_rule(spark, tmp_path):
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     stream = batch_stream.read_batch_stream(spark, land, glob="*.parquet", files_per_batch=1)
     batch_stream.write_latest(batch_stream.newest_per_key_stream(stream), out, ckpt).awaitTermination()
-    got = spark.read.parquet(out).select(*batch_stream.OUTPUT_COLUMNS).drop("batch_id")
+    got = batch_stream.read_latest(spark, out).drop("batch_id")
     keyed = batches.filter(F.col("app_id").isNotNull() & F.col("scrape_date").isNotNull())
     expected = keep_first(keyed, ["app_id", "scrape_date"], newest_first()).drop("batch_id")
     assert normalise(spark_rows(got)) == normalise(spark_rows(expected.select(*got.columns)))
-    assert spark.read.parquet(out).count() == keyed.select("app_id", "scrape_date").distinct().count()
 
 
 def test_incremental_in_time_order_equals_batch(spark, tmp_path):

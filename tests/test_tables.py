@@ -134,6 +134,46 @@ def test_upsert_twice_equals_once(spark):
     assert normalise(spark_rows(spark.table(name))) == once
 
 
+def test_a_stopped_rewrite_loses_no_row(spark, monkeypatch):
+    stored = [(1, 10, "2024-01-30 10:00:00", "2024-01-30"), (2, 5, "2024-01-29 10:00:00", "2024-01-29")]
+    update = _rows(spark, [(3, 7, "2024-01-30 11:00:00", "2024-01-30")])
+    changes = {
+        "upsert": lambda name: mt.upsert(spark, name, update),
+        "replace_day": lambda name: mt.replace_day(spark, name, "2024-01-30", update),
+        "create_or_replace": lambda name: mt.create_or_replace(spark, name, update),
+        "compact": lambda name: mt.compact(spark, name),
+    }
+
+    def stop_midway(spark, table, stored, kind):
+        # What a stop between removing the old files and adding the new ones leaves.
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (scrape_date = '2024-01-30')")
+        raise KeyboardInterrupt
+
+    for job in changes.values():
+        whole, stopped = _table(spark, stored), _table(spark, stored)
+        job(whole)
+        with monkeypatch.context() as patch:
+            patch.setattr(mt, "_put_in_place", stop_midway)
+            with pytest.raises(KeyboardInterrupt):
+                job(stopped)
+        mt.finish_rewrites(spark, stopped)
+        assert _state(spark, stopped) == _state(spark, whole)
+        assert spark.sql(f"SHOW TABLES IN {stopped.split('.')[0]}").count() == 1
+
+
+def test_a_failed_load_changes_nothing(spark):
+    name = _table(spark, [(1, 10, "2024-01-30 10:00:00", "2024-01-30")])
+    before = _state(spark, name)
+    broken = _rows(spark, [(2, 1, "2024-01-30 10:00:00", "2024-01-30")]).withColumn("title_name", F.raise_error(F.lit("broken")).cast("string"))
+    for job in (mt.create_or_replace, mt.upsert):
+        with pytest.raises(Exception, match="broken"):
+            job(spark, name, broken)
+        assert _state(spark, name) == before
+    with pytest.raises(Exception, match="broken"):
+        mt.create_or_replace(spark, name + "2", broken)
+    assert not spark.catalog.tableExists(name + "2")
+
+
 def test_delete_and_expire_drop_files(spark):
     import os
 
