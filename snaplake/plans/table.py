@@ -245,6 +245,27 @@ def expire_partitions(spark: SparkSession, table: str, as_of: dt.date | str, day
     return spark.table(table)
 
 
+def create_latest_view(spark: SparkSession, table: str, view: str) -> DataFrame:
+    """Create or replace a named view for SQL users: the newest row per (game, day) with review totals.
+
+    It gives the same rows as ``operators.latest.latest_snapshots`` and follows
+    every later change of ``table``.
+    """
+    from snaplake.operators.latest import TIE_COLUMNS
+
+    columns = ", ".join(METRIC_COLUMNS)
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ["scraped_at", *TIE_COLUMNS])
+    reviews = "try_add(positive_reviews, negative_reviews)"
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {view} AS "
+        f"SELECT {columns}, {reviews} AS total_reviews, "
+        f"CASE WHEN {reviews} > 0 THEN round(positive_reviews / {reviews} * 100, 2) END AS positive_review_percentage "
+        f"FROM (SELECT *, row_number() OVER (PARTITION BY {', '.join(KEY)} ORDER BY {order}) AS place FROM {table}) "
+        "WHERE place = 1"
+    )
+    return spark.table(view)
+
+
 def compact(spark: SparkSession, table: str) -> DataFrame:
     """Rewrite every partition to hold only the latest row per (game, day)."""
     from snaplake.operators.latest import keep_first, newest_first

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snaplake import jobs, session
-from snaplake.operators.latest import LATEST_SNAPSHOTS_SQL, dedupe_batch
+from snaplake.operators.latest import LATEST_SNAPSHOTS_SQL, dedupe_batch, latest_snapshots
 from snaplake.plans import ingest
 from snaplake.plans import table as mt
 from snaplake.sources import staging
@@ -161,6 +161,27 @@ def test_a_stopped_rewrite_loses_no_row(spark, monkeypatch):
         assert spark.sql(f"SHOW TABLES IN {stopped.split('.')[0]}").count() == 1
 
 
+def test_latest_view_follows_the_table(spark):
+    name = jobs.working_table(spark, data_folder("odd"), "view")
+    view = mt.create_latest_view(spark, name, name + "_latest")
+    assert normalise(spark_rows(view)) == normalise(spark_rows(latest_snapshots(spark.table(name))))
+    mt.delete_day(spark, name, "2026-12-20")
+    assert spark.table(name + "_latest").filter("scrape_date = '2026-12-20'").count() == 0
+
+
+def test_rebuilt_day_equals_loading_it_afresh(spark):
+    folder = data_folder("sf0.001")
+    pages = read_table(spark, folder, "store_pages")
+    rebuilt, afresh = jobs.working_table(spark, folder, "rebuilt"), jobs.working_table(spark, folder, "afresh")
+    report = ingest.rebuild_day(spark, rebuilt, pages, "2026-12-15")
+    mt.delete_day(spark, afresh, "2026-12-15")
+    assert report == ingest.ingest_pages(spark, afresh, ingest.fetched_on(pages, "2026-12-15"))
+    assert normalise(spark_rows(spark.table(rebuilt))) == normalise(spark_rows(spark.table(afresh)))
+    # A day without pages ends up empty.
+    ingest.rebuild_day(spark, rebuilt, pages.filter("false"), "2026-12-15")
+    assert spark.table(rebuilt).filter("scrape_date = '2026-12-15'").count() == 0
+
+
 def test_a_failed_load_changes_nothing(spark):
     name = _table(spark, [(1, 10, "2024-01-30 10:00:00", "2024-01-30")])
     before = _state(spark, name)
