@@ -48,6 +48,27 @@ def test_first_place_stays(spark):
     assert got == {3: (passage, 0), 5: ("", 6), 7: ("Mine. Tail seven.", 3)}
 
 
+def test_passage_set_into_a_sentence(spark):
+    # Invented text: two long sentences, copied into the middle of another one.
+    passage = (
+        "the old harbour master opens his books each morning and counts the ships that have come in during the night "
+        "before he has eaten. Then his assistant carries the list of names to the town hall so that merchants know "
+        "which goods are on sale in the main square"
+    )
+    first, second = f"We heard that {passage} of our town.", f"My neighbour wrote yesterday how {passage} until noon."
+    got = run(spark, [(1, first), (2, second)])
+    assert got[1] == (first, 0)
+    left = got[2][0]
+    assert left.startswith("My neighbour wrote yesterday") and left.endswith("until noon.")
+    assert len(left) < len(second) - 0.7 * len(passage)
+
+
+def test_short_lines_in_long_sentences(spark):
+    # Invented text: the ends inside the long sentence leave lines too short to be compared by threes.
+    passage = "Yes. The extraordinarily complicated thermometer on us in an up on us. No. "
+    assert run(spark, [(1, passage), (2, "Mine. " + passage + "Tail.")])[2][0] == "Mine. Tail."
+
+
 def test_odd_rows(spark):
     passage = "One long opening sentence of it. A second sentence follows here. And a third one ends it. "
     rows = [(1, passage, 9), (1, passage, 9), (1, "Other text. " + passage, 9), (None, passage, 8), (2, None, 7), (3, "", 6)]
