@@ -22,6 +22,9 @@ ROUNDS = 8
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _YEAR = r"(?:19\d\d|20\d\d)"
+# Card numbers as they are usually written, with the short number that may stand on either side.
+_USUAL_CARD = r"(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19})(?!\d)"
+_BEFORE, _AFTER = r"\d{1,3}[ -]", r"[ -]\d{1,3}(?![ ./-]?\d)"
 # Bounded repeats keep the search linear in texts without spaces.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
@@ -29,7 +32,7 @@ PATTERNS = {
     "date": rf"(?<![\d/-])(?:{_YEAR}-\d\d-\d\d|\d\d/\d\d/{_YEAR})(?![\d/-])",
     "id": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
     "phone": r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
-    "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
+    "card": rf"(?<!\d)(?:(?:{_BEFORE})?{_USUAL_CARD}(?:{_AFTER})?|\d(?:(?![ -](?:{_BEFORE})?{_USUAL_CARD})[ -]?\d){{12,18}}(?!\d))",
 }
 _ANY = "|".join(PATTERNS.values())
 
@@ -104,12 +107,33 @@ def _check_digit(body: Column) -> Column:
     return ((10 - total % 10) % 10).cast("string")
 
 
-def _card(value: Column, key: str) -> Column:
+def _is_card(value: Column) -> Column:
     digits = _digits(value)
-    body = F.substring(digits, F.lit(1), F.length(digits) - 1)
-    valid = F.substring(digits, F.length(digits), F.lit(1)) == _check_digit(body)
-    moved = _permute_characters(body, key + "card")
-    return F.when(valid, _fill(value, F.concat(moved, _check_digit(moved)))).otherwise(value)
+    last = F.length(digits)
+    return last.between(13, 19) & (F.substring(digits, last, F.lit(1)) == _check_digit(F.substring(digits, F.lit(1), last - 1)))
+
+
+def _card(value: Column, key: str) -> Column:
+    """Replace the card number in ``value``; a short number beside it stays unless only both together are valid."""
+    before, usual, after = (F.regexp_extract(value, rf"^({_BEFORE})?({_USUAL_CARD})({_AFTER})?$", k) for k in (1, 2, 3))
+    none = F.lit("")
+
+    def parts(before: Column, card: Column, after: Column) -> Column:
+        return F.struct(before.alias("before"), card.alias("card"), after.alias("after"))
+
+    found = (
+        F.when(_is_card(usual), parts(before, usual, after))
+        .when(_is_card(F.concat(usual, after)), parts(before, F.concat(usual, after), none))
+        .when(_is_card(F.concat(before, usual)), parts(none, F.concat(before, usual), after))
+        .when(_is_card(value), parts(none, value, none))
+    )
+
+    def moved(found: Column) -> Column:
+        digits = _digits(found["card"])
+        body = _permute_characters(F.substring(digits, F.lit(1), F.length(digits) - 1), key + "card")
+        return F.concat(found["before"], _fill(found["card"], F.concat(body, _check_digit(body))), found["after"])
+
+    return F.coalesce(F.get(F.transform(F.array(found), moved), F.lit(0)), value)
 
 
 def _phone(value: Column, key: str) -> Column:

@@ -94,6 +94,21 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert "4111111111111112" in got[3].text and "2021-02-30" in got[3].text and "555-0100" not in got[3].text
 
 
+def test_cards_beside_other_numbers(spark):
+    # Made-up card numbers, expiry dates and security codes for the test.
+    card, plain = "4111 1111 1111 1111", "4111111111111111"
+    around = [("", ""), ("", " 12/25"), ("", " 123"), ("123 ", ""), ("7 123 ", " 99"), ("12/25 ", " 1234")]
+    texts = [a + c + b for c in (card, plain) for a, b in around] + ["6304 1111 1111 1111 127", f"{card} 123-45-6789", f"{card} {card}"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in pseudonyms.pseudonymise(frame, "key").orderBy("doc_id").collect()]
+    assert card != got[0] and valid_card(got[6]) and got[0].replace(" ", "") == got[6]
+    assert got[:12] == [a + c + b for c in (got[0], got[6]) for a, b in around]
+    long = got[12].replace(" ", "")
+    assert valid_card("6304111111111111127") and valid_card(long) and got[12] != texts[12]
+    assert got[13].startswith(got[0]) and "123-45-6789" not in got[13]
+    assert got[14] == f"{got[0]} {got[0]}"
+
+
 def test_dates_map_one_to_one(spark):
     days = spark.range(0, 3000).select(F.col("id").alias("doc_id"), F.date_add(F.lit("1999-12-01").cast("date"), F.col("id").cast("int")).cast("string").alias("text"))
     moved = pseudonyms.pseudonymise(days, "key")
