@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplake.llm import arrays
@@ -22,8 +22,9 @@ from snaplake.llm.plans import reads
 
 UNDETERMINED = "und"
 FEATURES = 4096
-# Labelled texts the classifiers are fitted on, at most.
+# Labelled texts the classifiers are fitted on, shared equally among the languages, but up to this many for each.
 TRAINING_ROWS = 2000
+LEAST_ROWS = 100
 
 _LETTERS = np.where(
     ((arrays.LOWER >= ord("a")) & (arrays.LOWER <= ord("z"))) | (np.arange(256) >= 0x80), arrays.LOWER, 0x20
@@ -62,7 +63,9 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.bincount(features[start:end], minlength=FEATURES).astype(np.float64)
             counts[0] = 0
             rows.append((counts / max(counts.sum(), 1)).astype(np.float16).tobytes())
-        yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(rows, pa.binary())], ["lang", "profile"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("lang"), batch.column("place"), pa.array(rows, pa.binary())], ["lang", "place", "profile"]
+        )
 
 
 def codewords(count: int) -> np.ndarray:
@@ -77,34 +80,40 @@ def codewords(count: int) -> np.ndarray:
 
 
 def fit(documents: DataFrame, keep: Column, rows: int = TRAINING_ROWS) -> Model:
-    """Fit on at most ``rows`` texts with a language among those for which ``keep`` holds.
+    """Fit on texts with a language among those for which ``keep`` holds.
 
-    The sample follows a hash of ``doc_id``, so reruns agree. Trigram
-    profiles are counted on the executors; the driver sees one profile of
-    fixed size for each sampled text.
+    Each language gives an equal share of ``rows`` texts, or ``LEAST_ROWS`` if
+    that is more, so that rare ones are learned in a table of any size. The
+    sample follows a hash of the row, so reruns agree. Trigram profiles are
+    counted on the executors; the driver sees one profile of fixed size for
+    each sampled text.
     """
     labelled = documents.filter(keep & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    total = labelled.count()
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
-    near = labelled.filter(place <= int((1 << 30) * min(1.0, 1.2 * rows / max(total, 1))))
-    sample = (
-        near.select(place.alias("place"), "doc_id", "lang", "text")
-        .select("lang", "text")
-        .mapInArrow(_profiles, "lang string, profile binary")
-        .limit(rows)
-        .toArrow()
-    )
+    sizes = labelled.groupBy("lang").count()
+    each = max(LEAST_ROWS, rows // max(sizes.count(), 1))
+    place = F.xxhash64("doc_id", "text")
+    # Twice as many as needed, so that hardly any language gets too few by chance.
+    share = sizes.select("lang", F.least(F.lit(1.0), 2 * each / F.col("count")).alias("share"))
+    near = labelled.select("lang", place.alias("place"), "text").join(F.broadcast(share), "lang")
+    near = near.filter(F.pmod("place", F.lit(1 << 30)) <= F.col("share") * (1 << 30)).select("lang", "place", "text")
+    profiles = near.mapInArrow(_profiles, "lang string, place long, profile binary")
+    number = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    sample = profiles.withColumn("number", number).filter(F.col("number") <= each).toArrow()
+    sample = sample.sort_by([("lang", "ascending"), ("place", "ascending")])
     langs = np.array(sample.column("lang").to_pylist(), dtype=object)
     languages = sorted(set(langs))
     if not languages:
         return Model([UNDETERMINED], np.ones((1, 1)), np.zeros((1, FEATURES)), np.ones(1), np.ones(1))
-    x = np.stack([np.frombuffer(p, np.float16) for p in sample.column("profile").to_pylist()]).astype(np.float64)
-    x = np.hstack([x * np.sqrt(FEATURES), np.ones((len(x), 1))])
+    x = np.stack([np.frombuffer(p, np.float16) for p in sample.column("profile").to_pylist()]).astype(np.float32)
+    x = np.hstack([x * np.float32(np.sqrt(FEATURES)), np.ones((len(x), 1), np.float32)])
     code = codewords(len(languages))
-    target = code[[languages.index(v) for v in langs]].astype(np.float64)
-    # Ridge regression on the bits, solved over texts as there are fewer of them than features.
-    kernel = x @ x.T + 1e-1 * np.eye(len(x))
-    solved = x.T @ np.linalg.solve(kernel, target)
+    number = {v: k for k, v in enumerate(languages)}
+    target = code[[number[v] for v in langs]].astype(np.float64)
+    # Ridge regression on the bits, solved over texts or features, whichever are fewer.
+    if len(x) <= x.shape[1]:
+        solved = x.T @ np.linalg.solve((x @ x.T).astype(np.float64) + 1e-1 * np.eye(len(x)), target)
+    else:
+        solved = np.linalg.solve((x.T @ x).astype(np.float64) + 1e-1 * np.eye(x.shape[1]), x.T @ target)
     hits = np.mean(np.sign(x @ solved) == target, axis=0)
     return Model(languages, code, solved[:-1].T * np.sqrt(FEATURES), solved[-1], np.maximum(hits, 1e-3) / np.maximum(hits, 1e-3).sum())
 

@@ -35,6 +35,20 @@ def test_language_of_odd_rows(spark):
     assert {r.lang_pred for r in language.predict(learn, nothing).collect()} == {"und"}
 
 
+def test_rare_language_is_learned(spark):
+    # Invented texts: one in 300 is German.
+    english, german = "the house and the garden of the king {}", "das haus und der garten von dem mann {}"
+    rows = [(i, "de" if i % 300 == 7 else "en", (german if i % 300 == 7 else english).format(i)) for i in range(6000)]
+    learn = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    model = language.fit(learn, F.lit(True), rows=40)
+    again = language.fit(learn.repartition(7), F.lit(True), rows=40)
+    assert model.languages == ["de", "en"] and (model.weights == again.weights).all()
+    tested = spark.createDataFrame([(1, german), (2, english)], "doc_id long, text string")
+    assert [r.lang_pred for r in language.predict(tested, model).collect()] == ["de", "en"]
+    few = language.fit(learn.filter("doc_id < 10 OR lang = 'de'"), F.lit(True), rows=1)
+    assert few.languages == ["de", "en"]
+
+
 def test_quality_on_held_out_documents(spark):
     folder = data_folder("sf0.1")
     marks = {r.doc_id: r.quality for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
