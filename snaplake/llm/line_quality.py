@@ -22,6 +22,8 @@ from snaplake.llm import arrays
 # Labelled documents the field is fitted on, at most, and their lines in total.
 TRAINING_ROWS = 2000
 TRAINING_LINES = 60_000
+# Lines that one text gives at most where not all fit.
+LONGEST_STRETCH = 1000
 
 _KINDS = np.zeros(256, np.uint8)
 for _kind, _members in enumerate(["ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t\v\f\r", ".,;:!?'\"()-", "!", "|"], 1):
@@ -128,7 +130,10 @@ def _logit(share: np.ndarray) -> np.ndarray:
 def train(texts: pa.Array, good: np.ndarray, rounds: int = 150) -> Model:
     """Fit by gradient ascent on the likelihood of lines labelled as their document is."""
     row, length, x = line_features(arrays.texts(texts))
-    mean, scale = x.mean(axis=0), x.std(axis=0)
+    # Every document counts the same, so one very long text does not set the scale.
+    share = 1.0 / np.bincount(row, minlength=len(good))[row] / len(good)
+    mean = share @ x
+    scale = np.sqrt(share @ (x - mean) ** 2)
     mean[-1], scale[-1] = 0.0, 1.0
     scale[scale < 1e-9] = 1.0
     x = (x - mean) / scale
@@ -159,10 +164,29 @@ def train(texts: pa.Array, good: np.ndarray, rounds: int = 150) -> Model:
     return Model(mean, scale, values[:-4], values[-4:].reshape(2, 2), float(max(fit[0], 1e-3)), float(fit[1]))
 
 
+def _stretches(texts: pa.Array) -> pa.Array:
+    """The texts, the longest ones reduced to their middle lines so that all have ``TRAINING_LINES`` at most."""
+    batch = arrays.texts(texts)
+    found = arrays.lines(batch)
+    bounds = arrays.row_bounds(found.row, len(texts))
+    count = np.diff(bounds)
+    if count.sum() <= TRAINING_LINES:
+        return texts
+    most, above = 1, min(int(count.max()), LONGEST_STRETCH) + 1
+    while above - most > 1:
+        middle = (most + above) // 2
+        most, above = (middle, above) if np.minimum(count, middle).sum() <= TRAINING_LINES else (most, middle)
+    kept = np.minimum(count, most)
+    first = bounds[:-1] + (count - kept) // 2
+    ranges = zip(found.start[first].tolist(), found.end[first + kept - 1].tolist())
+    return pa.array([batch.data[start:end].tobytes().decode() for start, end in ranges], pa.large_string())
+
+
 def fit(documents: DataFrame, labels: DataFrame, keep: Column, rows: int = TRAINING_ROWS) -> Model:
     """Fit on at most ``rows`` labelled documents (and ``TRAINING_LINES`` lines) for which ``keep`` holds.
 
-    The sample follows a hash of ``doc_id``, so reruns agree. Rows of
+    The sample follows a hash of ``doc_id``, so reruns agree. Where it has too
+    many lines, the longest texts give only their middle ones. Rows of
     ``labels`` without an id or a quality are left out; a document labelled
     twice counts as good only if every label says so.
     """
@@ -185,14 +209,7 @@ def fit(documents: DataFrame, labels: DataFrame, keep: Column, rows: int = TRAIN
         width = 3 * _SHAPES + 1
         offset = 0.0 if len(good) == 0 else (4.0 if good[0] else -4.0)
         return Model(np.zeros(width), np.ones(width), np.zeros(width), np.zeros((2, 2)), 1.0, offset)
-    texts = sample.column("text")
-    texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
-    found = arrays.texts(texts)
-    total = np.cumsum(1 + arrays.sums(found.data == 0x0A, np.append(found.starts, len(found.data))))
-    stop = max(2, int(np.searchsorted(total, TRAINING_LINES, "right")))
-    if good[:stop].min() == good[:stop].max():
-        stop = len(good)
-    return train(texts[:stop], good[:stop])
+    return train(_stretches(sample.column("text")), good)
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:

@@ -69,6 +69,16 @@ def test_quality_of_odd_rows(spark):
         assert all(0 <= r.score <= 1 for r in line_quality.score(odd, model).collect())
 
 
+def test_quality_learns_from_all_texts_beside_a_very_long_one(spark):
+    # Invented texts; the two first ones are unlike the others, and the second is labelled wrongly.
+    good, bad = "A plain line of text.\nAnother one follows it.", "### $$$ %%% ###\n@@ ## @@"
+    docs = [(0, "12 345 67\n" * 70_000, 1), (1, good, 0)] + [(i, good if i % 2 else bad, i % 2) for i in range(2, 80)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string, quality int")
+    model = line_quality.fit(docs.select("doc_id", "text"), docs.select("doc_id", "quality"), F.lit(True))
+    scored = line_quality.score(docs.filter("doc_id > 1"), model).collect()
+    assert all((r.score >= 0.5) == (r.quality == 1) for r in scored)
+
+
 def test_benchmark_items_are_found(spark):
     # Invented words; a fifth of an item's words may be changed.
     rng = random.Random(3)
