@@ -165,3 +165,12 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     total = np.zeros(len(values) + 1, np.float64)
     np.cumsum(values, out=total[1:])
     return total[bounds[1:]] - total[bounds[:-1]]
+
+
+def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """64-bit hashes of every ``width`` consecutive bytes of at most ``BLOCK`` bytes."""
+    powers, inverses = _power_tables()
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * powers[: len(data)], out=total[1:])
+    count = max(len(data) - width + 1, 0)
+    return mix((total[width:] - total[:count]) * inverses[:count]) if count else np.zeros(0, np.uint64)

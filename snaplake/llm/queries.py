@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake import session
-from snaplake.llm import decontaminate, jaccard_join, language, licenses, line_dedup, line_quality, mixing, pseudonyms, warc
+from snaplake.llm import decontaminate, jaccard_join, language, licenses, line_dedup, line_quality, mixing, pseudonyms, suffix_dedup, warc
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +75,17 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _held_out(4, 2)
     found = language.predict(documents.select("doc_id", "text"), language.fit(documents, ~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that stand earlier in the corpus."""
+    rows = suffix_dedup.remove_copies(_read(spark, folder, "documents").select("doc_id", "text"))
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return rows.select(
+        "doc_id",
+        (F.octet_length("kept") + gone).alias("n_bytes"),
+        gone.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        "removed",
+    )
