@@ -92,7 +92,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
         "payload_bytes",
         "payload_digest",
         kind.alias("record_type"),
-        F.expr("try_cast(nullif(regexp_extract(header, 'WARC-Refers-To: <urn:page:(-?[0-9]+)>', 1), '') AS BIGINT)").alias("refers_to"),
+        F.nullif(F.regexp_extract("header", r"\r\nWARC-Refers-To: <urn:page:(-?[0-9]+)>\r\n", 1), F.lit("")).try_cast("bigint").alias("refers_to"),
         (field("WARC-Payload-Digest") == F.concat(F.lit("sha1:"), F.col("payload_digest"))).alias("digest_matches"),
         "payload",
         F.concat(F.encode("header", "UTF-8"), block, F.lit(b"\r\n\r\n")).alias("record"),

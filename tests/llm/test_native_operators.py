@@ -3,7 +3,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from snaplake.llm import fingerprints, mixing, pseudonyms
+from snaplake import session
+from snaplake.llm import fingerprints, mixing, pseudonyms, warc
 
 
 def fingerprint_rows(spark, texts):
@@ -114,3 +115,11 @@ def test_dates_map_one_to_one(spark):
     moved = pseudonyms.pseudonymise(days, "key")
     assert moved.select("text").distinct().count() == 3000
     assert moved.filter("try_cast(text AS DATE) IS NULL").count() == 0
+
+
+def test_an_address_is_no_reference(spark):
+    """A made-up address that reads like a header field does not make a page a revisit."""
+    folder = session.run_dir(spark, "odd-address")
+    rows = [(1, "http://a/?WARC-Refers-To: <urn:page:99>", "x"), (2, "WARC-Refers-To: <urn:page:98>", "y"), (3, "http://b", "y")]
+    warc.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), folder)
+    assert {(r.page_id, r.refers_to) for r in warc.read_archive(spark, folder).collect()} == {(1, None), (2, 3), (3, None)}
