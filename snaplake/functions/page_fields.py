@@ -1,9 +1,10 @@
-"""Read the four raw fields of one statistics page.
+"""Read the raw fields of one statistics page.
 
 The fields are defined by element relations (first matching element,
-its parent, its next sibling), which regular expressions cannot follow,
-so each page is parsed with the standard library's ``html.parser`` into
-a small tree. This is the only per-row Python in the library; it returns
+its parent, its next sibling), which single regular expressions cannot
+follow. Each page is read to its end in one pass over its markup, which leaves
+a light tree: elements keep their attributes as written, and text is a
+plain string. This is the only per-page Python in the library; it returns
 raw text and leaves number parsing to Spark expressions.
 
 Tree rules, matching lenient HTML parsing: tag and attribute names are
@@ -14,106 +15,112 @@ bodies, comments and declarations are not text.
 
 from __future__ import annotations
 
-from html.parser import HTMLParser
+import re
+from html import unescape
 
 VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input keygen link menuitem meta param source track wbr "
     "basefont bgsound command frame image isindex nextid spacer".split()
 )
-# Elements whose strings do not count as page text.
-NON_TEXT_CONTAINERS = frozenset(["script", "style"])
 
-TEXT, HIDDEN, COMMENT = 0, 1, 2
+_NAME = r"[a-zA-Z][^\s/>\x00]*+"
+_ATTRIBUTES = r"""(?:[^=>]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+# One construct of the markup; the number of the last group tells which.
+_MARKUP = re.compile(
+    r"<(td|th|li)>([^<&]++)</\1>"  # 2: a plain cell or item, with its text
+    rf"|<([sS][cC][rR][iI][pP][tT]|[sS][tT][yY][lL][eE])(?=[\s/>]){_ATTRIBUTES}>(.*?)(?=</(?i:\3)[\s/>]|\Z)"  # 4: hidden text
+    rf"|<({_NAME})({_ATTRIBUTES})>"  # 6: a start tag
+    rf"|</({_NAME})[^>]*+>"  # 7: an end tag
+    r"|<!\[CDATA\[(.*?)\]\]>"  # 8: text as it stands
+    r"|<!--(?:(?=-?>)|(.*?)(?:--!?(?=>)|\Z))>?"  # 9: a comment
+    r"|<([!?/][^>]*+)>",  # 10: a declaration or another comment
+    re.S,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*+)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]*+))?+""")
 
 
 class Element:
-    __slots__ = ("tag", "attrs", "children", "parent", "index")
+    __slots__ = ("tag", "written", "children", "parent", "index")
 
-    def __init__(self, tag, attrs, parent, index):
+    def __init__(self, tag, written, parent):
         self.tag = tag
-        self.attrs = attrs
+        self.written = written
         self.children = []
         self.parent = parent
-        self.index = index
+        if parent is not None:
+            self.index = len(parent.children)
+            parent.children.append(self)
 
+    def attribute(self, name: str) -> str | None:
+        """The attribute's value, the last one if it is repeated; ``""`` without a value."""
+        found = None
+        for key, value in _ATTRIBUTE.findall(self.written):
+            if key.lower() == name:
+                found = unescape(value[1:-1] if value[:1] in ("'", '"') and value[:1] == value[-1:] else value)
+        return found
 
-class Chars:
-    __slots__ = ("kind", "data", "parent", "index")
 
-    def __init__(self, kind, data, parent, index):
-        self.kind = kind
-        self.data = data
-        self.parent = parent
-        self.index = index
-
-
-class _TreeBuilder(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.root = Element("#document", {}, None, 0)
-        self.stack = [self.root]
-        self.hidden_depth = 0
-
-    def _append_element(self, tag, attrs):
-        parent = self.stack[-1]
-        values = {}
-        for name, value in attrs:
-            values[name] = "" if value is None else value
-        el = Element(tag, values, parent, len(parent.children))
-        parent.children.append(el)
-        return el
-
-    def handle_starttag(self, tag, attrs):
-        el = self._append_element(tag, attrs)
-        if tag not in VOID_ELEMENTS:
-            self.stack.append(el)
-            if tag in NON_TEXT_CONTAINERS:
-                self.hidden_depth += 1
-
-    def handle_startendtag(self, tag, attrs):
-        self._append_element(tag, attrs)
-
-    def handle_endtag(self, tag):
-        for pos in range(len(self.stack) - 1, 0, -1):
-            if self.stack[pos].tag == tag:
-                for closed in self.stack[pos:]:
-                    if closed.tag in NON_TEXT_CONTAINERS:
-                        self.hidden_depth -= 1
-                del self.stack[pos:]
-                return
-
-    def _append_chars(self, kind, data):
-        parent = self.stack[-1]
-        last = parent.children[-1] if parent.children else None
-        if isinstance(last, Chars) and last.kind == kind and kind != COMMENT:
-            last.data += data
-            return
-        parent.children.append(Chars(kind, data, parent, len(parent.children)))
-
-    def handle_data(self, data):
-        self._append_chars(HIDDEN if self.hidden_depth else TEXT, data)
-
-    def handle_comment(self, data):
-        self._append_chars(COMMENT, data)
-
-    def handle_decl(self, decl):
-        self._append_chars(COMMENT, decl)
-
-    def handle_pi(self, data):
-        self._append_chars(COMMENT, data)
-
-    def unknown_decl(self, data):
-        if data.startswith("CDATA["):
-            self._append_chars(TEXT, data[6:])
-        else:
-            self._append_chars(COMMENT, data)
-
-
-def parse(html: str) -> Element:
-    builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
-    return builder.root
+class Hidden(str):
+    """Text of a script or style, which is not page text."""
+
+
+class Comment(str):
+    """A comment or declaration."""
+
+
+def _add_text(node: Element, text: str, kind: type = str) -> None:
+    children = node.children
+    if children and type(children[-1]) is kind:
+        children[-1] = kind(children[-1] + text)
+    else:
+        children.append(text if kind is str else kind(text))
+
+
+class Page:
+    """A page's tree, with its elements listed by tag in document order."""
+
+    def __init__(self, html: str):
+        self.root = node = Element("#document", "", None)
+        self.by_tag: dict[str, list[Element]] = {}
+        by_tag = self.by_tag
+        at = 0
+        for match in _MARKUP.finditer(html):
+            start = match.start()
+            if start > at:
+                _add_text(node, unescape(html[at:start]))
+            at = match.end()
+            which = match.lastindex
+            if which == 2:
+                tag, text = match.group(1, 2)
+                element = Element(tag, "", node)
+                element.children.append(text)
+                by_tag.setdefault(tag, []).append(element)
+            elif which == 7:
+                tag = match[7].lower()
+                closed = node
+                while closed is not None and closed.tag != tag:
+                    closed = closed.parent
+                if closed is not None:
+                    node = closed.parent
+            elif which == 6 or which == 4:
+                tag = match[which - 1].lower()
+                element = Element(tag, match[6] or "", node)
+                by_tag.setdefault(tag, []).append(element)
+                if which == 4:
+                    node = element
+                    if match[4]:
+                        _add_text(node, match[4], Hidden)
+                elif tag not in VOID_ELEMENTS and not element.written.endswith("/"):
+                    node = element
+            elif which == 8:
+                _add_text(node, match[8])
+            else:
+                node.children.append(Comment(match[which] if which else ""))
+        if at < len(html):
+            _add_text(node, unescape(html[at:]))
+
+    def all(self, tag: str) -> list[Element]:
+        return self.by_tag.get(tag, [])
 
 
 def elements(node: Element):
@@ -133,8 +140,8 @@ def strings(node: Element):
         item = stack.pop()
         if isinstance(item, Element):
             stack.extend(reversed(item.children))
-        elif item.kind == TEXT:
-            yield item.data
+        elif type(item) is str:
+            yield item
 
 
 def stripped_text(node: Element) -> str:
@@ -146,59 +153,39 @@ def stripped_parts(node: Element) -> list[str]:
     return [p for p in (s.strip() for s in strings(node)) if p]
 
 
-def full_text(node: Element) -> str:
-    return "".join(strings(node))
-
-
-def sole_string(node: Element):
-    """The element's only string, followed down through single children; else None."""
-    while True:
-        if len(node.children) != 1:
-            return None
+def sole_string(node: Element) -> str | None:
+    """The element's only text node, followed down through single children; else None. A comment is no text node."""
+    while len(node.children) == 1:
         child = node.children[0]
-        if isinstance(child, Chars):
-            return child.data
+        if not isinstance(child, Element):
+            return None if type(child) is Comment else child
         node = child
-
-
-def next_sibling(node: Element, tag: str):
-    parent = node.parent
-    if parent is None:
-        return None
-    for item in parent.children[node.index + 1 :]:
-        if isinstance(item, Element) and item.tag == tag:
-            return item
     return None
 
 
-def first(node: Element, tag: str, test=None):
-    for el in elements(node):
-        if el.tag == tag and (test is None or test(el)):
-            return el
+def next_sibling(node: Element, tag: str) -> Element | None:
+    siblings = node.parent.children
+    for at in range(node.index + 1, len(siblings)):
+        if isinstance(siblings[at], Element) and siblings[at].tag == tag:
+            return siblings[at]
     return None
 
 
-def _has_class(el: Element, name: str) -> bool:
-    value = el.attrs.get("class")
-    return value is not None and (value == name or name in value.split())
+def first(node: Element, tag: str, test=None) -> Element | None:
+    return next((el for el in elements(node) if el.tag == tag and (test is None or test(el))), None)
 
 
-def first_by_sole_string(root: Element, tag: str, test):
-    """First ``tag`` element whose only string passes ``test``."""
+def labelled(page: Page, tag: str, test) -> Element | None:
+    """The first ``tag`` element whose sole string passes ``test``."""
+    return next((el for el in page.all(tag) if (text := sole_string(el)) is not None and test(text)), None)
 
-    def passes(el: Element) -> bool:
-        text = sole_string(el)
-        return text is not None and test(text)
 
-    return first(root, tag, passes)
-
-
-def _title(root: Element):
-    h1 = first(root, "h1", lambda el: el.attrs.get("itemprop") == "name")
+def _title(page: Page) -> str:
+    h1 = next((el for el in page.all("h1") if el.attribute("itemprop") == "name"), None)
     return "N/A" if h1 is None else stripped_text(h1)
 
 
-def _first_li(heading: Element):
+def _first_li(heading: Element) -> Element | None:
     """First li of the heading's next ul sibling; only the first ul sibling counts."""
     ul = next_sibling(heading, "ul")
     return None if ul is None else first(ul, "li")
@@ -208,40 +195,39 @@ def _store_data(text: str) -> bool:
     return "store data" in text.lower()
 
 
-def _followers(root: Element):
+def _followers(page: Page) -> str | None:
     """First list item after the 'store data' heading; a looser heading search only if none exists."""
-    heading = first_by_sole_string(root, "h3", _store_data)
+    heading = labelled(page, "h3", _store_data)
     if heading is not None:
         li = _first_li(heading)
     else:
-        loose = (_first_li(h3) for h3 in elements(root) if h3.tag == "h3" and _store_data(full_text(h3)))
+        loose = (_first_li(h3) for h3 in page.all("h3") if _store_data("".join(strings(h3))))
         li = next((li for li in loose if li is not None), None)
     return None if li is None else stripped_text(li)
 
 
-def _user_reviews(text: str) -> bool:
-    return "user reviews" in text.lower()
-
-
-def _reviews(root: Element):
-    """Positive and negative text from the tooltip beside the 'user reviews' label."""
-    label = first_by_sole_string(root, "strong", _user_reviews)
-    tip = None if label is None else first(label.parent, "span", lambda el: _has_class(el, "tooltip"))
-    parts = [] if tip is None else stripped_parts(tip)
+def _reviews(page: Page) -> tuple[str | None, str | None]:
+    """Positive and negative text from the tooltip beside the 'user reviews' label; a bar also separates parts."""
+    label = labelled(page, "strong", lambda text: "user reviews" in text.lower())
+    tip = None if label is None else first(label.parent, "span", lambda el: "tooltip" in (el.attribute("class") or "").split())
+    parts = [] if tip is None else "|".join(stripped_parts(tip)).split("|")
     return (parts[0], parts[1]) if len(parts) >= 2 else (None, None)
 
 
-def _owners(root: Element):
-    """The cell after the exact 'Owners' cell, cut before its ' ± ' margin."""
-    label = first_by_sole_string(root, "td", lambda s: s == "Owners")
+def _owners(page: Page) -> tuple[str | None, str | None]:
+    """The cell after the exact 'Owners' cell: its text before the first ' ± ', and the margin after it."""
+    label = labelled(page, "td", lambda text: text == "Owners")
     cell = None if label is None else next_sibling(label, "td")
-    return None if cell is None else stripped_text(cell).split(" ± ")[0]
+    if cell is None:
+        return None, None
+    estimate, sign, margin = stripped_text(cell).partition(" ± ")
+    return estimate, margin if sign else None
 
 
-def read_fields(html: str):
-    """(title, followers, positive, negative, owners, error) as raw text for one page, read as a whole."""
+def read_fields(html: str) -> tuple[str | None, ...]:
+    """(title, followers, positive, negative, owners, margin, error) as raw text for one page, read as a whole."""
     try:
-        root = parse(html)
-        return _title(root), _followers(root), *_reviews(root), _owners(root), None
+        page = Page(html)
+        return _title(page), _followers(page), *_reviews(page), *_owners(page), None
     except Exception as exc:
-        return None, None, None, None, None, f"{type(exc).__name__}: {exc}"
+        return None, None, None, None, None, None, f"{type(exc).__name__}: {exc}"

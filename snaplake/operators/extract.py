@@ -1,7 +1,7 @@
 """Extraction: stored pages to typed metric records, in one pass with no shuffle.
 
 Pages are screened with Spark expressions; only bodies of ``ok`` pages go
-to Python, where one Arrow-batched ``mapInArrow`` task reads the four raw
+to Python, where one Arrow-batched ``mapInArrow`` task reads the raw
 fields. Numbers, dates and the accept/reject decision are Spark
 expressions again. Column pruning does not pass through ``mapInArrow``,
 so the columns it needs are selected before it.
@@ -18,12 +18,13 @@ from pyspark.sql import types as T
 from snaplake.functions.counts import normalize_columns
 from snaplake.sources.pages import DEFAULT_CHALLENGE_MARKERS, screen_status
 
-_RAW_FIELDS = ["title_text", "followers_text", "positive_text", "negative_text", "owners_text", "error"]
+_RAW_FIELDS = ["title_text", "followers_text", "positive_text", "negative_text", "owners_text", "margin_text", "error"]
 
 _OUTCOME_SCHEMA = T.StructType(
     [
         T.StructField("fetch_id", T.LongType()),
         T.StructField("app_id", T.LongType()),
+        T.StructField("url", T.StringType()),
         T.StructField("http_status", T.IntegerType()),
         T.StructField("fetched_at", T.TimestampType()),
         T.StructField("status", T.StringType()),
@@ -31,7 +32,7 @@ _OUTCOME_SCHEMA = T.StructType(
     + [T.StructField(name, T.StringType()) for name in _RAW_FIELDS]
 )
 
-_PASS_THROUGH = ["fetch_id", "app_id", "http_status", "fetched_at", "status"]
+_PASS_THROUGH = ["fetch_id", "app_id", "url", "http_status", "fetched_at", "status"]
 
 
 def _read_batches(batches):
@@ -41,7 +42,7 @@ def _read_batches(batches):
 
     for batch in batches:
         bodies = batch.column("html").to_pylist()
-        rows = [(None,) * 6 if body is None else read_fields(body) for body in bodies]
+        rows = [(None,) * len(_RAW_FIELDS) if body is None else read_fields(body) for body in bodies]
         columns = [pa.array(list(col), pa.string()) for col in zip(*rows)] if rows else [
             pa.array([], pa.string()) for _ in _RAW_FIELDS
         ]
@@ -66,6 +67,7 @@ def page_outcomes(pages: DataFrame, markers: Sequence[str] = DEFAULT_CHALLENGE_M
             "positive_reviews": "positive_text",
             "negative_reviews": "negative_text",
             "owner_estimation": "owners_text",
+            "owner_margin": "margin_text",
         },
     )
     return typed.select(
@@ -75,6 +77,7 @@ def page_outcomes(pages: DataFrame, markers: Sequence[str] = DEFAULT_CHALLENGE_M
         "positive_reviews",
         "negative_reviews",
         "owner_estimation",
+        "owner_margin",
         "error",
     )
 
@@ -124,6 +127,12 @@ def extract_owners(pages: DataFrame) -> DataFrame:
     return extract_metrics(pages).select("fetch_id", "owner_estimation")
 
 
+def extract_owner_margin(pages: DataFrame) -> DataFrame:
+    """Owner estimates of ``ok`` pages with the ± margin shown beside them, in the same unit; NULL without one."""
+    ok = page_outcomes(pages).filter(F.col("status") == "ok")
+    return ok.select("fetch_id", "app_id", "owner_estimation", "owner_margin")
+
+
 def split_rejects(pages: DataFrame, markers: Sequence[str] = DEFAULT_CHALLENGE_MARKERS) -> DataFrame:
     """Every page as accepted or rejected, with the reason for a rejection."""
     return with_decision(page_outcomes(pages, markers)).select("fetch_id", "app_id", "accepted", "reason")

@@ -86,7 +86,7 @@ def brute_force_pages(folder):
             st = "challenge"
         else:
             st = "ok"
-        fields = page_fields.read_fields(html) if st == "ok" else (None,) * 6
+        fields = page_fields.read_fields(html) if st == "ok" else (None,) * 7
         out[fetch_id] = (app_id, st, fields, fetched_at)
     return out
 
@@ -99,7 +99,7 @@ def test_extract_metrics_brute_force(spark, scale):
     ok = [k for k, v in expected.items() if v[1] == "ok"]
     assert sorted({r.fetch_id for r in got}) == sorted(ok)
     for r in got:
-        app_id, _, (title, fol, pos, neg, own, err), fetched_at = expected[r.fetch_id]
+        app_id, _, (title, fol, pos, neg, own, margin, err), fetched_at = expected[r.fetch_id]
         assert r.app_id == app_id
         assert r.title_name == title
         assert r.current_followers == reference_count(fol)
@@ -108,6 +108,9 @@ def test_extract_metrics_brute_force(spark, scale):
         assert r.owner_estimation == reference_count(own)
         assert r.error == err
         assert r.scrape_date == fetched_at.date()
+    for r in jobs.owner_margin(spark, folder).collect():
+        own, margin = expected[r.fetch_id][2][4:6]
+        assert (r.owner_estimation, r.owner_margin) == (reference_count(own), reference_count(margin))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -119,7 +122,7 @@ def test_run_summary_and_reasons_brute_force(spark, scale):
     for fetch_id, (app_id, st, fields, fetched_at) in expected.items():
         if st != "ok":
             reason = st
-        elif fields[5] is not None:
+        elif fields[6] is not None:
             reason = "parse_error"
         elif app_id is None:
             reason = "missing_app_id"
@@ -175,25 +178,32 @@ def test_split_rejects_partitions_every_page(spark):
     assert len(rows) == stored[0][0]
     for r in rows:
         app_id, st, fields, _ = expected[r.fetch_id]
-        reason = st if st != "ok" else ("parse_error" if fields[5] else ("missing_app_id" if app_id is None else None))
+        reason = st if st != "ok" else ("parse_error" if fields[6] else ("missing_app_id" if app_id is None else None))
         assert (r.accepted, r.reason) == (reason is None, reason)
 
 
 FRAGMENTS = [
-    ('<h1>Decoy</h1><h1 itemprop="name"> A &amp; B </h1>', ("A & B", None, None, None, None, None)),
-    ('<h1 itemprop="name">Half <b>Life</b></h1>', ("HalfLife", None, None, None, None, None)),
-    ("<h1>Decoy</h1>", ("N/A", None, None, None, None, None)),
-    ("<h3>STORE DATA</h3><p>x</p><ul><li>7</li><li>8</li></ul>", ("N/A", "7", None, None, None, None)),
-    ("<h3><i></i> Store data</h3><ul><li>7</li></ul>", ("N/A", "7", None, None, None, None)),
-    ("<div><h3>Store data</h3></div><h3><i></i>Store data</h3><ul><li>7</li></ul>", ("N/A", None, None, None, None, None)),
-    ('<div><strong>User Reviews</strong><span class="tooltip">1,200<br>34</span></div>', ("N/A", None, "1,200", "34", None, None)),
-    ('<div><strong>User Reviews</strong><span class="tooltip">1,200</span></div>', ("N/A", None, None, None, None, None)),
-    ("<tr><td>Owners</td><td>1.5 M ± 20 k</td></tr>", ("N/A", None, None, None, "1.5 M", None)),
-    ("<tr><td> Owners </td><td>5</td></tr>", ("N/A", None, None, None, None, None)),
-    ('<h1 itemprop="name"></h1><script>var a="<h3>Store data</h3><ul><li>1</li></ul>";</script>', ("", None, None, None, None, None)),
-    ("<table><tr><td><td>Owners</td></tr><tr><td>x</td></tr></table><td>9</td>", ("N/A", None, None, None, None, None)),
-    ('<h3>store data<ul><li>5</li></ul></h3><h3>Store data</h3><ul><li>6</li></ul>', ("N/A", "6", None, None, None, None)),
-    ('<div><span class="tooltip"><b>3</b> <b>4</b></span><strong>user reviews</strong></div>', ("N/A", None, "3", "4", None, None)),
+    ('<h1>Decoy</h1><h1 itemprop="name"> A &amp; B </h1>', ("A & B", None, None, None, None, None, None)),
+    ('<h1 itemprop="name">Half <b>Life</b></h1>', ("HalfLife", None, None, None, None, None, None)),
+    ("<h1>Decoy</h1>", ("N/A", None, None, None, None, None, None)),
+    ("<h3>STORE DATA</h3><p>x</p><ul><li>7</li><li>8</li></ul>", ("N/A", "7", None, None, None, None, None)),
+    ("<h3><i></i> Store data</h3><ul><li>7</li></ul>", ("N/A", "7", None, None, None, None, None)),
+    ("<div><h3>Store data</h3></div><h3><i></i>Store data</h3><ul><li>7</li></ul>", ("N/A", None, None, None, None, None, None)),
+    ('<div><strong>User Reviews</strong><span class="tooltip">1,200<br>34</span></div>', ("N/A", None, "1,200", "34", None, None, None)),
+    ('<div><strong>User Reviews</strong><span class="tooltip">1,200</span></div>', ("N/A", None, None, None, None, None, None)),
+    ("<tr><td>Owners</td><td>1.5 M ± 20 k</td></tr>", ("N/A", None, None, None, "1.5 M", "20 k", None)),
+    ("<tr><td> Owners </td><td>5</td></tr>", ("N/A", None, None, None, None, None, None)),
+    ('<h1 itemprop="name"></h1><script>var a="<h3>Store data</h3><ul><li>1</li></ul>";</script>', ("", None, None, None, None, None, None)),
+    ("<table><tr><td><td>Owners</td></tr><tr><td>x</td></tr></table><td>9</td>", ("N/A", None, None, None, None, None, None)),
+    ('<h3>store data<ul><li>5</li></ul></h3><h3>Store data</h3><ul><li>6</li></ul>', ("N/A", "6", None, None, None, None, None)),
+    ('<div><span class="tooltip"><b>3</b> <b>4</b></span><strong>user reviews</strong></div>', ("N/A", None, "3", "4", None, None, None)),
+    ('<div><strong>User reviews</strong><span class="tooltip">1,200|30</span></div>', ("N/A", None, "1,200", "30", None, None, None)),
+    ('<div><strong>User reviews</strong><span class="tooltip"><b>|7</b>8</span></div>', ("N/A", None, "", "7", None, None, None)),
+    ("<tr><td><!--Owners--></td><td>5</td></tr><tr><td><b>Owners</b></td><td>6 ± </td></tr>", ("N/A", None, None, None, "6 ±", None, None)),
+    ("<tr><td>Owners</td><td><i>12,000 ±</i> 1,200</td></tr>", ("N/A", None, None, None, "12,000 ±1,200", None, None)),
+    ("<tr><td>Owners</td><td>? ± 1k ± 2</td></tr>", ("N/A", None, None, None, "?", "1k ± 2", None)),
+    ("<H1 class='a>b' ItemProp = name>A<br/>B</H1>", ("AB", None, None, None, None, None, None)),
+    ("<h1 itemprop=name>A < B</h1><!-- <h3>store data</h3><ul><li>1</li></ul> -->", ("A < B", None, None, None, None, None, None)),
 ]
 
 
