@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snaplake import session
 from snaplake.functions.counts import normalize_columns
-from snaplake.operators import approx, extract, history, imputation, pages, quality, reports
+from snaplake.operators import approx, extract, forecast, history, imputation, pages, quality, reports
 from snaplake.operators import latest as latest_ops
 from snaplake.plans import ingest
 from snaplake.plans import table as metrics_table
@@ -116,6 +116,16 @@ def follower_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return history.follower_anomalies(_metrics(spark, folder))
 
 
+# Last known day of the bundled example forecast.
+EXAMPLE_FORECAST_AS_OF = dt.date(2026, 12, 13)
+
+
+def follower_forecast(
+    spark: SparkSession, folder: str, as_of: dt.date = EXAMPLE_FORECAST_AS_OF, horizon: int = 7
+) -> DataFrame:
+    return forecast.follower_forecast(_metrics(spark, folder), as_of, horizon)
+
+
 def duplicate_day_keys(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_day_keys(_metrics(spark, folder))
 
@@ -175,6 +185,20 @@ def extract_owners(spark: SparkSession, folder: str) -> DataFrame:
     return extract.extract_owners(_pages(spark, folder))
 
 
+def owner_margin(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.extract_owner_margin(_pages(spark, folder))
+
+
+def refetch_list(spark: SparkSession, folder: str) -> DataFrame:
+    session.shared_dir(spark)
+    return pages.refetch_list(_pages(spark, folder))
+
+
+def fetch_outages(spark: SparkSession, folder: str) -> DataFrame:
+    session.shared_dir(spark)
+    return pages.fetch_outages(_pages(spark, folder))
+
+
 def split_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Accept or reject every stored page; rejected pages are written to a quarantine table."""
     session.shared_dir(spark)
@@ -302,6 +326,37 @@ def ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(name)
 
 
+def collection_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The games of the newest catalog document, their stored pages loaded into the metrics table, and what came of each."""
+    name = working_table(spark, folder, "collection")
+    pages_in = read_table(spark, folder, "store_pages")
+    return ingest.collect_games(spark, name, _docs(spark, folder), pages_in, name.rsplit(".", 1)[0] + ".rejected_pages")
+
+
+def rebuild_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The metrics table, built anew from stored pages, records, staged files and batches."""
+    session.prepare(spark)
+    db = session.fresh_database(spark, "rebuilt")
+    sources = [read_table(spark, folder, name) for name in ("store_pages", "scrape_records", "staging_files", "metric_batches")]
+    return ingest.rebuild_table(spark, f"{db}.app_metrics", *sources, f"{db}.rejected")
+
+
+def latest_view(spark: SparkSession, folder: str) -> DataFrame:
+    """A named view of the newest rows, defined before all staged batches are merged and read after."""
+    name = working_table(spark, folder, "view")
+    db = name.rsplit(".", 1)[0]
+    metrics_table.create_latest_view(spark, name, f"{db}.metrics_latest")
+    ingest.replay_batches(spark, name, read_table(spark, folder, "metric_batches"), f"{db}.applied_batches")
+    return spark.table(f"{db}.metrics_latest")
+
+
+def table_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the metrics table that are missing, differ from their page or have none."""
+    session.shared_dir(spark)
+    page_rows = ingest.newest_pages(ingest.decide_pages(_pages(spark, folder))).checkpoint()
+    return quality.table_audit(page_rows, _metrics(spark, folder))
+
+
 def _record_report(spark: SparkSession, table: str, report) -> None:
     """Append one run's counts (attempted, accepted, inserted, updated) to a report table."""
     import dataclasses
@@ -334,6 +389,28 @@ def staging_csv_write(spark: SparkSession, folder: str) -> DataFrame:
     return staging.read_written_csv(spark, out)
 
 
+def _staged_texts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    session.prepare(spark)
+    return staging.load_staged_texts(read_table(spark, folder, "staging_files"), session.run_dir(spark, "staged-texts"))
+
+
+def staging_csv_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of every staged file that loads; the others are listed with their reason in a table."""
+    rows, failed = _staged_texts(spark, folder)
+    failed.write.format("parquet").saveAsTable(f"{session.fresh_database(spark, 'staged')}.failed_files")
+    return rows.drop("written_at")
+
+
+def staging_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Every staged file that loads, merged into the metrics table in the order of writing."""
+    rows, failed = _staged_texts(spark, folder)
+    name = working_table(spark, folder, "staging")
+    db = name.rsplit(".", 1)[0]
+    failed.write.format("parquet").saveAsTable(f"{db}.failed_files")
+    ingest.merge_staged_files(spark, name, rows, f"{db}.applied_files")
+    return spark.table(name)
+
+
 EXAMPLE_CATALOG_LIMIT = 1000
 
 

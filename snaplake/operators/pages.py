@@ -7,10 +7,11 @@ combined map-side by partial aggregation before any shuffle on ``app_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplake.operators.extract import page_outcomes, with_decision
+from snaplake.operators.ranges import ordered_tasks, partition_count
 from snaplake.sources.pages import screen_status
 
 # Relative standard deviation of the distinct-game sketch.
@@ -73,6 +74,77 @@ def reject_reasons_daily(pages: DataFrame) -> DataFrame:
     )
 
 
+def refetch_list(pages: DataFrame) -> DataFrame:
+    """Games whose newest fetch was rejected, with its address and reason, as a list for the collector.
+
+    ``failures`` counts the rejected fetches since the last accepted one.
+    Fetches are ordered by time, then id. Both aggregates combine before they
+    are shuffled, and of a game's rows only rejected ones are compared with
+    its last success, so a game that is fetched very often is never sorted.
+    """
+    rows = with_decision(page_outcomes(pages)).filter(F.col("app_id").isNotNull())
+    at = F.struct("fetched_at", "fetch_id")
+    # Stored, as pages are costly to read and both steps below need the outcomes.
+    rows = rows.select("app_id", at.alias("_at"), "url", "accepted", "reason").distinct().checkpoint()
+    games = rows.groupBy("app_id").agg(
+        F.max_by(F.struct("url", "reason", "accepted"), "_at").alias("_last"),
+        F.max(F.when(F.col("accepted"), F.col("_at"))).alias("_success"),
+    )
+    failing = games.filter(~F.col("_last.accepted"))
+    since = rows.filter(~F.col("accepted")).join(failing, "app_id")
+    since = since.filter(F.col("_success").isNull() | (F.col("_at") > F.col("_success")))
+    counted = since.groupBy("app_id").agg(
+        F.count("*").alias("failures"), F.first("_last").alias("_last"), F.first("_success").alias("_success")
+    )
+    return counted.select("app_id", "_last.url", "_last.reason", "failures", F.col("_success.fetched_at").alias("last_accepted_at"))
+
+
+def fetch_outages(pages: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Every unbroken run of failed fetches in the series of all fetches, and when a page came through again.
+
+    Fetches are ordered by time, then id, and split evenly over tasks. The
+    number of usable fetches before a failed one is the same for a whole run
+    and different for each, so it names the run; a task adds the usable
+    fetches of earlier tasks to its own count, and runs that cross from one
+    task into the next meet under one name.
+    """
+    order = [F.col("fetched_at"), F.col("fetch_id")]
+    ok = F.col("status") == "ok"
+    rows = ordered_tasks(_screened(pages), order, partition_count(pages, partitions), row_id=False).checkpoint()
+    # One element for each task.
+    totals = rows.groupBy("_task").agg(F.count_if(ok).alias("_ok")).agg(F.sort_array(F.collect_list(F.struct("_task", "_ok"))).alias("_all"))
+    earlier = F.transform(
+        "_all", lambda t, i: F.struct(t["_task"], F.aggregate(F.slice("_all", F.lit(1), i), F.lit(0).cast("long"), lambda n, u: n + u["_ok"]).alias("_earlier"))
+    )
+    earlier = totals.select(F.inline(earlier))
+    in_task = Window.partitionBy("_task").orderBy(*order)
+    numbered = rows.withColumns(
+        {
+            "_own": F.count_if(ok).over(in_task.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - ok.cast("long"),
+            # Of the usable fetches, only one right after a failed one tells anything.
+            "_tells": ~ok | (F.coalesce(F.lag("status").over(in_task), F.lit("")) != "ok"),
+        }
+    )
+    named = numbered.filter("_tells").join(F.broadcast(earlier), "_task").withColumn("_run", F.col("_own") + F.col("_earlier"))
+    runs = named.groupBy("_run").agg(
+        F.min(F.when(~ok, F.struct("fetched_at", "fetch_id"))).alias("_first"),
+        F.max(F.when(~ok, F.col("fetched_at"))).alias("last_failed_at"),
+        F.count_if(~ok).alias("fetches"),
+        F.count_if(F.col("status") == "challenge").alias("challenges"),
+        F.count_distinct(F.when(~ok, F.col("app_id"))).alias("games"),
+        F.max(F.when(ok, F.col("fetched_at"))).alias("resumed_at"),
+    )
+    return runs.filter("fetches > 0").select(
+        F.col("_first.fetch_id").alias("first_fetch_id"),
+        F.col("_first.fetched_at").alias("started_at"),
+        "last_failed_at",
+        "fetches",
+        "challenges",
+        "games",
+        "resumed_at",
+    )
+
+
 def approx_distinct_games_daily(pages: DataFrame, rsd: float = DISTINCT_GAMES_RSD) -> DataFrame:
     """Per UTC fetch day: exact usable pages and an estimate of distinct games."""
     ok = _screened(pages).filter((F.col("status") == "ok") & F.col("app_id").isNotNull())

@@ -82,6 +82,28 @@ def daily_totals(metrics: DataFrame) -> DataFrame:
     )
 
 
+AUDITED_COLUMNS = ["title_name", "current_followers", "positive_reviews", "negative_reviews", "owner_estimation"]
+
+
+def table_audit(page_rows: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Where the stored table disagrees with the rows its pages give, over the days that have such rows.
+
+    ``page_rows`` holds one row per (game, day) with its ``fetch_id``. A key
+    is ``missing`` from the table, ``unbacked`` by any page, or ``differs`` in
+    the columns listed; keys that agree give no row.
+    """
+    # At most one value for each calendar day.
+    days = F.broadcast(page_rows.select("scrape_date").distinct())
+    stored = latest_snapshots(metrics).filter(F.col("app_id").isNotNull()).join(days, "scrape_date", "left_semi")
+    values = F.struct(*AUDITED_COLUMNS)
+    both = page_rows.select(*KEY, "fetch_id", values.alias("_page")).join(stored.select(*KEY, values.alias("_stored")), KEY, "full_outer")
+    unequal = [F.when(~F.col(f"_page.{c}").eqNullSafe(F.col(f"_stored.{c}")), F.lit(c)) for c in AUDITED_COLUMNS]
+    unequal = F.array_compact(F.array(*unequal))
+    status = F.when(F.col("_stored").isNull(), "missing").when(F.col("_page").isNull(), "unbacked").when(F.size(unequal) > 0, "differs")
+    found = both.select(*KEY, status.alias("status"), unequal.alias("_unequal"), "fetch_id").filter("status IS NOT NULL")
+    return found.select(*KEY, "status", F.when(F.col("status") == "differs", F.col("_unequal")).alias("differing"), "fetch_id")
+
+
 # DuckDB statements stating what the profiles return, over a view named
 # app_metrics; ``{latest}`` is the latest view's statement.
 DUPLICATE_DAY_KEYS_SQL = """

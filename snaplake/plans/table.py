@@ -103,30 +103,57 @@ def _overwrite_mode(spark: SparkSession, mode: str):
 # Marks in the names of tables that hold a rewrite's rows, and how each is put in place.
 _DATES, _WHOLE = "_new_dates_", "_new_rows_"
 _MODES = {_DATES: "dynamic", _WHOLE: "static"}
+# Marks the table with a rewrite's progress rows; its property names the table they belong to.
+_PROGRESS, _PROGRESS_OF = "_progress_", "progress_of"
 
 
-def _rewrite(spark: SparkSession, table: str, rows: DataFrame, kind: str = _DATES) -> None:
-    """Store ``rows``, then let them replace their dates (or, as ``_WHOLE``, all rows) of ``table``."""
+def _rewrite(spark: SparkSession, table: str, rows: DataFrame, kind: str = _DATES, progress: tuple[str, DataFrame] | None = None) -> None:
+    """Store ``rows``, then let them replace their dates (or, as ``_WHOLE``, all rows) of ``table``.
+
+    ``progress`` names a table and the rows to append to it. They count from
+    the moment the rewrite is stored, so both happen or neither does.
+    """
     finish_rewrites(spark, table)
-    stored = f"{table}{kind}{uuid.uuid4().hex[:12]}"
+    run = uuid.uuid4().hex[:12]
+    if progress is not None:
+        progress[1].write.format("parquet").saveAsTable(f"{table}{_PROGRESS}{run}")
+        spark.sql(f"ALTER TABLE {table}{_PROGRESS}{run} SET TBLPROPERTIES ({_quote(_PROGRESS_OF)} = {_quote(progress[0])})")
     # The stored table becomes visible only once all of its rows are written.
-    rows.write.format("parquet").saveAsTable(stored)
-    _put_in_place(spark, table, stored, kind)
+    rows.write.format("parquet").saveAsTable(f"{table}{kind}{run}")
+    _put_in_place(spark, table, run, kind)
 
 
-def _put_in_place(spark: SparkSession, table: str, stored: str, kind: str) -> None:
+def _put_in_place(spark: SparkSession, table: str, run: str, kind: str) -> None:
+    stored, progress = f"{table}{kind}{run}", f"{table}{_PROGRESS}{run}"
     with _overwrite_mode(spark, _MODES[kind]):
         clustered(spark.table(stored).select(*METRIC_COLUMNS)).write.insertInto(table, overwrite=True)
+    if spark.catalog.tableExists(progress):
+        append_progress(spark, table_properties(spark, progress)[_PROGRESS_OF], spark.table(progress))
     spark.sql(f"DROP TABLE {stored}")
+    spark.sql(f"DROP TABLE IF EXISTS {progress}")
+
+
+def append_progress(spark: SparkSession, progress_table: str, rows: DataFrame) -> None:
+    """Append the rows that ``progress_table`` does not hold yet."""
+    if spark.catalog.tableExists(progress_table):
+        rows = rows.exceptAll(spark.table(progress_table).select(*rows.columns))
+    rows.write.mode("append").format("parquet").saveAsTable(progress_table)
 
 
 def finish_rewrites(spark: SparkSession, table: str) -> None:
     """Complete a rewrite of ``table`` that a stopped job left behind; repeating one changes nothing."""
     database, dot, name = table.rpartition(".")
+
+    def runs(mark: str) -> list[str]:
+        found = spark.sql(f"SHOW TABLES {'IN ' + database if dot else ''} LIKE {_quote(f'{name}{mark}*')}").collect()
+        return [row.tableName[len(name + mark) :] for row in found]
+
     for kind in _MODES:
-        found = spark.sql(f"SHOW TABLES {'IN ' + database if dot else ''} LIKE {_quote(f'{name}{kind}*')}")
-        for row in found.collect():
-            _put_in_place(spark, table, f"{database}{dot}{row.tableName}", kind)
+        for run in runs(kind):
+            _put_in_place(spark, table, run, kind)
+    # Progress whose rewrite was never stored, or is done.
+    for run in runs(_PROGRESS):
+        spark.sql(f"DROP TABLE {table}{_PROGRESS}{run}")
 
 
 def dates_filter(dates: list) -> F.Column:
@@ -172,19 +199,22 @@ def merged_rows(target: DataFrame, source: DataFrame) -> DataFrame:
     return joined.select(*out, (in_t & in_s).alias("_matched"), (in_s & ~in_t).alias("_inserted"))
 
 
-def upsert(spark: SparkSession, table: str, source: DataFrame) -> MergeStats:
+def upsert(spark: SparkSession, table: str, source: DataFrame, progress: tuple[str, DataFrame] | None = None) -> MergeStats:
     """Merge ``source`` into ``table`` on (app_id, scrape_date).
 
     Raises ``MergeConflict`` before writing anything when a stored row
     would match several source rows. Only the partitions of the source's
     dates (the NULL date included) are scanned and rewritten. An empty
-    source writes nothing.
+    source writes nothing to the table. ``progress``, a table's name and rows for it,
+    is recorded together with the merge: a job stopped at any point leaves both or neither.
     """
     session.shared_dir(spark)
     finish_rewrites(spark, table)
     source = source.select(*METRIC_COLUMNS).checkpoint()
     dates = touched_dates(source)
     if not dates:
+        if progress is not None:
+            append_progress(spark, *progress)
         return MergeStats(0, 0)
     target = spark.table(table).filter(dates_filter(dates))
     bad = conflicts(target, source).limit(5).collect()
@@ -194,11 +224,25 @@ def upsert(spark: SparkSession, table: str, source: DataFrame) -> MergeStats:
     merged = merged_rows(target, source).observe(
         obs, F.count_if("_inserted").alias("inserted"), F.count_if("_matched").alias("updated")
     )
-    _rewrite(spark, table, merged.select(*METRIC_COLUMNS))
+    _rewrite(spark, table, merged.select(*METRIC_COLUMNS), progress=progress)
     got = obs.get
     return MergeStats(int(got["inserted"]), int(got["updated"]))
 
 
+def merge_outcomes(spark: SparkSession, table: str, source: DataFrame) -> DataFrame:
+    """Per key of ``source``, which holds each once, the rows that a merge now would insert and update.
+
+    The result is stored at once, so it keeps what was true before a merge that follows.
+    """
+    session.shared_dir(spark)
+    finish_rewrites(spark, table)
+    keys = source.select(*KEY)
+    stored = spark.table(table).filter(dates_filter(touched_dates(keys))).groupBy(*KEY).agg(F.count("*").alias("_stored"))
+    known = keys.join(stored, KEY, "left")
+    found = F.coalesce("_stored", F.lit(0).cast("long"))
+    return known.select(*KEY, (found == 0).cast("long").alias("inserted"), found.alias("updated")).checkpoint()
+
+
 def merge_stats(target: DataFrame, source: DataFrame) -> MergeStats:
     """Rows a merge would insert and update, without writing."""
     row = merged_rows(target, source).agg(F.count_if("_inserted"), F.count_if("_matched")).first()

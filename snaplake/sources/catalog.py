@@ -57,8 +57,16 @@ def appid_type(appid: Column, entry_text: Column) -> Column:
 
 
 def _apps(kind: str) -> Column:
-    """The document's ``apps`` array with elements of one type; NULL where the document has none."""
-    return F.from_json("body", f"applist struct<apps: array<{kind}>>", _STRICT)["applist"]["apps"]
+    """The document's ``apps`` array with elements of one type; NULL where the document has none.
+
+    The reader takes the first value of a text and ignores what follows. So
+    the body is read as the first of two elements, of which the second must
+    come next and end the array: nothing else can stand behind the document.
+    """
+    framed = F.concat(F.lit("["), F.col("body"), F.lit(',{"ends_here":true}]'))
+    parsed = F.from_json(framed, f"array<struct<applist: struct<apps: array<{kind}>>, ends_here: boolean>>", _STRICT)
+    alone = (F.size(parsed) == 2) & F.get(parsed, F.lit(1))["ends_here"]
+    return F.when(alone, F.get(parsed, F.lit(0))["applist"]["apps"])
 
 
 def _entry(pair: Column, index: Column) -> Column:
@@ -166,6 +174,19 @@ def catalog_to_work_list(
     )
 
 
+def newest_game_list(docs: DataFrame) -> DataFrame:
+    """The games of the newest document with a valid entry (ties: the greater name), each once at its first place.
+
+    ``position`` counts from 1 in document order. Repeats are dropped inside
+    the document's own row, so no rows are sorted.
+    """
+    usable = _valid_entries(docs).filter(F.size("valid") > 0)
+    games = F.array_distinct(F.transform("valid", lambda e: e["app_id"]))
+    newest = usable.select(F.struct("fetched_at", "doc_name").alias("_age"), games.alias("_games")).agg(F.max_by("_games", "_age").alias("_games"))
+    listed = newest.select(F.posexplode("_games").alias("_at", "app_id"))
+    return listed.select((F.col("_at") + 1).cast("bigint").alias("position"), "app_id")
+
+
 def catalog_invalid_entries(docs: DataFrame) -> DataFrame:
     """Unreadable documents and rejected entries, each with the first reason that applies."""
     with_e = with_entries(docs)

@@ -103,3 +103,16 @@ def test_work_list_for_some_ids(spark):
     rows = catalog.catalog_to_work_list(docs, None, "u/{app_id}", only_ids=[5, 7]).collect()
     assert [(r.position, r.total, r.app_id) for r in rows] == [(1, 3, 5), (2, 3, 7), (3, 3, 5)]
     assert catalog.catalog_to_work_list(docs, None, "u/{app_id}", only_ids=[]).count() == 0
+
+
+def test_nothing_may_follow_a_document(spark):
+    body = '{"applist": {"apps": [{"appid": 1, "name": "x"}]}}'
+    docs = _docs(spark, [body, body + " xyz", body + body, body + "," + body, body + "]", f" {body}\n", f"[{body}]"])
+    assert sorted(r.doc_name for r in catalog.catalog_valid(docs).collect()) == ["doc0", "doc5"]
+
+
+def test_newest_list_names_each_game_once(spark):
+    apps = [{"appid": i, "name": n} for i, n in ((5, "a"), (3, " "), (9, "b"), (5, "c"), (1, "d"))]
+    docs = _docs(spark, [json.dumps({"applist": {"apps": apps[:1]}}), json.dumps({"applist": {"apps": apps}}), '{"applist": {"apps": []}}'])
+    rows = catalog.newest_game_list(docs).collect()
+    assert sorted((r.position, r.app_id) for r in rows) == [(1, 5), (2, 9), (3, 1)]
