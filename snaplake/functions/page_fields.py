@@ -224,10 +224,35 @@ def _owners(page: Page) -> tuple[str | None, str | None]:
     return estimate, margin if sign else None
 
 
+def _history(page: Page) -> list[tuple[str, str]]:
+    """Day and count of every row with two cells or more in the page's first table of class 'history'."""
+    table = next((el for el in page.all("table") if "history" in (el.attribute("class") or "").split()), None)
+    rows = []
+    for tr in elements(table) if table is not None else ():
+        if tr.tag == "tr":
+            cells = [el for el in tr.children if isinstance(el, Element) and el.tag == "td"]
+            if len(cells) >= 2:
+                rows.append((stripped_text(cells[0]), stripped_text(cells[1])))
+    return rows
+
+
+def _fields(page: Page) -> tuple[str | None, ...]:
+    return _title(page), _followers(page), *_reviews(page), *_owners(page)
+
+
 def read_fields(html: str) -> tuple[str | None, ...]:
     """(title, followers, positive, negative, owners, margin, error) as raw text for one page, read as a whole."""
     try:
-        page = Page(html)
-        return _title(page), _followers(page), *_reviews(page), *_owners(page), None
+        return *_fields(Page(html)), None
     except Exception as exc:
         return None, None, None, None, None, None, f"{type(exc).__name__}: {exc}"
+
+
+def read_history(html: str) -> list[tuple[str, str]]:
+    """The page's daily history as raw text; a page whose fields cannot be read has none."""
+    try:
+        page = Page(html)
+        _fields(page)
+        return _history(page)
+    except Exception:
+        return []

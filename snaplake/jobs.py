@@ -350,6 +350,19 @@ def latest_view(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(f"{db}.metrics_latest")
 
 
+def merge_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row change that merging all staged batches makes to the metrics table."""
+    name = working_table(spark, folder, "changes")
+    db = name.rsplit(".", 1)[0]
+    ingest.replay_batches(spark, name, read_table(spark, folder, "metric_batches"), f"{db}.applied_batches", f"{db}.row_changes")
+    return spark.table(f"{db}.row_changes")
+
+
+def history_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Days that the metrics table lacked, added from the histories on stored pages."""
+    return ingest.backfill_days(spark, working_table(spark, folder, "backfill"), read_table(spark, folder, "store_pages"))
+
+
 def table_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the metrics table that are missing, differ from their page or have none."""
     session.shared_dir(spark)

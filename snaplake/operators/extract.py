@@ -82,6 +82,32 @@ def page_outcomes(pages: DataFrame, markers: Sequence[str] = DEFAULT_CHALLENGE_M
     )
 
 
+def _history_batches(batches):
+    import pyarrow as pa
+
+    from snaplake.functions.page_fields import read_history
+
+    kind = pa.list_(pa.struct([("day", pa.string()), ("shown", pa.string())]))
+    for batch in batches:
+        shown = [[{"day": d, "shown": c} for d, c in read_history(body)] for body in batch.column("html").to_pylist()]
+        kept = [batch.column(name) for name in ("app_id", "fetch_id", "fetched_at")]
+        yield pa.RecordBatch.from_arrays([*kept, pa.array(shown, kind)], ["app_id", "fetch_id", "fetched_at", "_days"])
+
+
+def page_histories(pages: DataFrame, markers: Sequence[str] = DEFAULT_CHALLENGE_MARKERS) -> DataFrame:
+    """Every readable day in the history tables of accepted pages: (app_id, scrape_date, current_followers) and its page.
+
+    ``_at`` is the day's place in the page's table.
+    """
+    accepted = pages.filter(F.col("app_id").isNotNull() & (screen_status(markers) == "ok"))
+    schema = "app_id long, fetch_id long, fetched_at timestamp, _days array<struct<day: string, shown: string>>"
+    rows = accepted.select("app_id", "fetch_id", "fetched_at", "html").mapInArrow(_history_batches, schema)
+    rows = rows.select("app_id", "fetch_id", "fetched_at", F.posexplode("_days").alias("_at", "_day")).select("*", "_day.*")
+    day = F.when(F.col("day").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col("day").try_cast("date"))
+    rows = normalize_columns(rows.withColumn("scrape_date", day), {"current_followers": "shown"})
+    return rows.select("app_id", "scrape_date", "current_followers", "fetch_id", "fetched_at", "_at").dropna(subset=["scrape_date", "current_followers"])
+
+
 def with_decision(outcomes: DataFrame) -> DataFrame:
     """Add ``accepted`` and the first reject ``reason`` that applies."""
     ok = F.col("status") == "ok"

@@ -107,30 +107,39 @@ _MODES = {_DATES: "dynamic", _WHOLE: "static"}
 _PROGRESS, _PROGRESS_OF = "_progress_", "progress_of"
 
 
-def _rewrite(spark: SparkSession, table: str, rows: DataFrame, kind: str = _DATES, progress: tuple[str, DataFrame] | None = None) -> None:
+def _rewrite(spark: SparkSession, table: str, rows: DataFrame, kind: str = _DATES, progress: dict[str, DataFrame] | None = None) -> None:
     """Store ``rows``, then let them replace their dates (or, as ``_WHOLE``, all rows) of ``table``.
 
-    ``progress`` names a table and the rows to append to it. They count from
-    the moment the rewrite is stored, so both happen or neither does.
+    ``progress`` holds rows to append to other tables, by their names. They count from
+    the moment the rewrite is stored, so all of it happens or nothing does.
     """
     finish_rewrites(spark, table)
     run = uuid.uuid4().hex[:12]
-    if progress is not None:
-        progress[1].write.format("parquet").saveAsTable(f"{table}{_PROGRESS}{run}")
-        spark.sql(f"ALTER TABLE {table}{_PROGRESS}{run} SET TBLPROPERTIES ({_quote(_PROGRESS_OF)} = {_quote(progress[0])})")
+    for number, (name, own) in enumerate((progress or {}).items()):
+        pending = f"{table}{_PROGRESS}{run}_{number}"
+        own.write.format("parquet").saveAsTable(pending)
+        spark.sql(f"ALTER TABLE {pending} SET TBLPROPERTIES ({_quote(_PROGRESS_OF)} = {_quote(name)})")
     # The stored table becomes visible only once all of its rows are written.
     rows.write.format("parquet").saveAsTable(f"{table}{kind}{run}")
     _put_in_place(spark, table, run, kind)
 
 
+def _tables(spark: SparkSession, prefix: str) -> list[str]:
+    """Names of the tables that begin with ``prefix``."""
+    database, dot, name = prefix.rpartition(".")
+    found = spark.sql(f"SHOW TABLES {'IN ' + database if dot else ''} LIKE {_quote(name + '*')}").collect()
+    return [f"{database}{dot}{row.tableName}" for row in found]
+
+
 def _put_in_place(spark: SparkSession, table: str, run: str, kind: str) -> None:
-    stored, progress = f"{table}{kind}{run}", f"{table}{_PROGRESS}{run}"
+    stored = f"{table}{kind}{run}"
     with _overwrite_mode(spark, _MODES[kind]):
         clustered(spark.table(stored).select(*METRIC_COLUMNS)).write.insertInto(table, overwrite=True)
-    if spark.catalog.tableExists(progress):
-        append_progress(spark, table_properties(spark, progress)[_PROGRESS_OF], spark.table(progress))
-    spark.sql(f"DROP TABLE {stored}")
-    spark.sql(f"DROP TABLE IF EXISTS {progress}")
+    pending = _tables(spark, f"{table}{_PROGRESS}{run}")
+    for name in pending:
+        append_progress(spark, table_properties(spark, name)[_PROGRESS_OF], spark.table(name))
+    for name in [stored, *pending]:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def append_progress(spark: SparkSession, progress_table: str, rows: DataFrame) -> None:
@@ -142,18 +151,12 @@ def append_progress(spark: SparkSession, progress_table: str, rows: DataFrame) -
 
 def finish_rewrites(spark: SparkSession, table: str) -> None:
     """Complete a rewrite of ``table`` that a stopped job left behind; repeating one changes nothing."""
-    database, dot, name = table.rpartition(".")
-
-    def runs(mark: str) -> list[str]:
-        found = spark.sql(f"SHOW TABLES {'IN ' + database if dot else ''} LIKE {_quote(f'{name}{mark}*')}").collect()
-        return [row.tableName[len(name + mark) :] for row in found]
-
     for kind in _MODES:
-        for run in runs(kind):
-            _put_in_place(spark, table, run, kind)
+        for stored in _tables(spark, table + kind):
+            _put_in_place(spark, table, stored[len(table + kind) :], kind)
     # Progress whose rewrite was never stored, or is done.
-    for run in runs(_PROGRESS):
-        spark.sql(f"DROP TABLE {table}{_PROGRESS}{run}")
+    for pending in _tables(spark, table + _PROGRESS):
+        spark.sql(f"DROP TABLE {pending}")
 
 
 def dates_filter(dates: list) -> F.Column:
@@ -199,22 +202,22 @@ def merged_rows(target: DataFrame, source: DataFrame) -> DataFrame:
     return joined.select(*out, (in_t & in_s).alias("_matched"), (in_s & ~in_t).alias("_inserted"))
 
 
-def upsert(spark: SparkSession, table: str, source: DataFrame, progress: tuple[str, DataFrame] | None = None) -> MergeStats:
+def upsert(spark: SparkSession, table: str, source: DataFrame, progress: dict[str, DataFrame] | None = None) -> MergeStats:
     """Merge ``source`` into ``table`` on (app_id, scrape_date).
 
     Raises ``MergeConflict`` before writing anything when a stored row
     would match several source rows. Only the partitions of the source's
     dates (the NULL date included) are scanned and rewritten. An empty
-    source writes nothing to the table. ``progress``, a table's name and rows for it,
-    is recorded together with the merge: a job stopped at any point leaves both or neither.
+    source writes nothing to the table. The rows in ``progress`` are appended to
+    the tables it names together with the merge: a job stopped at any point leaves all of it or nothing.
     """
     session.shared_dir(spark)
     finish_rewrites(spark, table)
     source = source.select(*METRIC_COLUMNS).checkpoint()
     dates = touched_dates(source)
     if not dates:
-        if progress is not None:
-            append_progress(spark, *progress)
+        for name, rows in (progress or {}).items():
+            append_progress(spark, name, rows)
         return MergeStats(0, 0)
     target = spark.table(table).filter(dates_filter(dates))
     bad = conflicts(target, source).limit(5).collect()
@@ -249,6 +252,12 @@ def merge_stats(target: DataFrame, source: DataFrame) -> MergeStats:
     return MergeStats(int(row[0]), int(row[1]))
 
 
+def append(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Add rows as new files; stored files stay as they are."""
+    finish_rewrites(spark, table)
+    clustered(rows.select(*METRIC_COLUMNS)).write.insertInto(table)
+
+
 def replace_day(spark: SparkSession, table: str, day: dt.date | str, rows: DataFrame) -> int:
     """Put ``rows``, all of them dated ``day``, in place of that day's rows; returns their number."""
     session.shared_dir(spark)

@@ -1,14 +1,15 @@
 """Collection runs, audits and rebuilds of the metrics table, against plain loops over the stored tables."""
 
+import re
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from snaplake import jobs, session
 from snaplake.operators import forecast, pages, quality
-from snaplake.operators.latest import latest_snapshots
+from snaplake.operators.latest import dedupe_batch, latest_snapshots
 from snaplake.plans import ingest
 from snaplake.plans import table as mt
 from snaplake.schema import METRIC_COLUMNS
@@ -240,3 +241,41 @@ def test_forecast_beats_repeating_the_last_count(spark, as_of):
     assert len(rows) == 7 * len(past)
     earlier = forecast.follower_forecast(metrics.filter(F.col("scrape_date") <= as_of), as_of).collect()
     assert sorted(earlier) == sorted(rows)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_changes_lead_from_batch_to_batch(spark, scale):
+    folder = data_folder(scale)
+    batches = read_table(spark, folder, "metric_batches")
+    rows = Counter(normalise(spark_rows(read_table(spark, folder, "app_metrics").select(*METRIC_COLUMNS))))
+    changes = defaultdict(lambda: defaultdict(Counter))
+    for r in jobs.merge_change_feed(spark, folder).collect():
+        changes[r[0]][r.change][normalise([tuple(r)[2:]])[0]] += 1
+    step = jobs.working_table(spark, folder, "step")
+    for (batch,) in sorted(batches.select("batch_id").distinct().collect()):
+        own = changes[batch]
+        assert not own["before"] - rows and not own["before"] & own["after"]
+        rows = rows - own["before"] + own["after"] + own["insert"]
+        mt.upsert(spark, step, dedupe_batch(batches.filter(F.col("batch_id") == batch).drop("batch_id")))
+        assert rows == Counter(normalise(spark_rows(spark.table(step))))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_backfill_adds_days_without_a_row(spark, scale):
+    folder = data_folder(scale)
+    _, stored_pages = duckdb_rows(folder, "SELECT DISTINCT fetched_at, fetch_id, app_id, html FROM store_pages")
+    accepted = {f[1] for f in fetches(spark, folder) if f[5] is None}
+    shown = {}
+    for _, fetch_id, app_id, html in sorted((r for r in stored_pages if r[1] in accepted), key=lambda r: r[:2]):
+        table = re.search(r'<table class="history">(.*?)</table>', html, re.S)
+        for day, count in reversed(re.findall(r"<tr><td>(\d{4}-\d\d-\d\d)</td><td>([\d,]+)</td>", table[1] if table else "")):
+            shown[app_id, day] = int(count.replace(",", "")), fetch_id
+    name = jobs.working_table(spark, folder, "fill")
+    before = spark_rows(spark.table(name))
+    stored = {(r[0], str(r[7])) for r in before}
+    added = ingest.backfill_days(spark, name, read_table(spark, folder, "store_pages")).collect()
+    got = {(r.app_id, str(r.scrape_date)): (r.current_followers, r.fetch_id) for r in added}
+    assert len(got) == len(added) > 0 and got == {k: v for k, v in shown.items() if k not in stored}
+    new = [(r.app_id, None, r.current_followers, None, None, None, None, r.scrape_date) for r in added]
+    assert normalise(spark_rows(spark.table(name))) == normalise(before + new)
+    assert ingest.backfill_days(spark, name, read_table(spark, folder, "store_pages")).isEmpty()
