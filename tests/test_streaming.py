@@ -121,7 +121,7 @@ def test_ingest_batch_brute_force(spark):
     folder = data_folder("sf0.01")
     newest = {}
     for fetch_id, (app_id, status, fields, fetched_at) in brute_force_pages(folder).items():
-        title, fol, pos, neg, own, err = fields
+        title, fol, pos, neg, own, _, err = fields
         if status != "ok" or err is not None or app_id is None:
             continue
         key = (app_id, fetched_at.date())
