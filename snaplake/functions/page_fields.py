@@ -27,18 +27,23 @@ _NAME = r"[a-zA-Z][^\s/>\x00]*+"
 _ATTRIBUTES = r"""(?:[^=>]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 # One construct of the markup; the number of the last group tells which.
 _MARKUP = re.compile(
-    r"<(td|th|li)>([^<&]++)</\1>"  # 2: a plain cell or item, with its text
-    rf"|<([sS][cC][rR][iI][pP][tT]|[sS][tT][yY][lL][eE])(?=[\s/>]){_ATTRIBUTES}>(.*?)(?=</(?i:\3)[\s/>]|\Z)"  # 4: hidden text
-    rf"|<({_NAME})({_ATTRIBUTES})>"  # 6: a start tag
-    rf"|</({_NAME})[^>]*+>"  # 7: an end tag
-    r"|<!\[CDATA\[(.*?)\]\]>"  # 8: text as it stands
-    r"|<!--(?:(?=-?>)|(.*?)(?:--!?(?=>)|\Z))>?"  # 9: a comment
-    r"|<([!?/][^>]*+)>",  # 10: a declaration or another comment
+    r"((?:<tr>(?:<td>[^<&]*+</td>)++</tr>)++)"  # 1: table rows of plain cells
+    r"|<(td|th|li)>([^<&]++)</\2>"  # 3: a plain cell or item, with its text
+    rf"|<([sS][cC][rR][iI][pP][tT]|[sS][tT][yY][lL][eE])(?=[\s/>]){_ATTRIBUTES}>(.*?)(?=</(?i:\4)[\s/>]|\Z)"  # 5: hidden text
+    rf"|<({_NAME})({_ATTRIBUTES})>"  # 7: a start tag
+    rf"|</({_NAME})[^>]*+>"  # 8: an end tag
+    r"|<!\[CDATA\[(.*?)\]\]>"  # 9: text as it stands
+    r"|<!--(?:(?=-?>)|(.*?)(?:--!?(?=>)|\Z))>?"  # 10: a comment
+    r"|<([!?/][^>]*+)>",  # 11: a declaration or another comment
     re.S,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*+)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]*+))?+""")
 
 
+_ROW = re.compile("<tr>(.*?)</tr>", re.S)
+_CELL = re.compile("<td>([^<]*+)</td>")
+
+
 class Element:
     __slots__ = ("tag", "written", "children", "parent", "index")
 
@@ -68,6 +73,10 @@ class Comment(str):
     """A comment or declaration."""
 
 
+class Rows(str):
+    """Table rows of plain cells as they were written, which is most of a page; they count as one child."""
+
+
 def _add_text(node: Element, text: str, kind: type = str) -> None:
     children = node.children
     if children and type(children[-1]) is kind:
@@ -77,9 +86,12 @@ def _add_text(node: Element, text: str, kind: type = str) -> None:
 
 
 class Page:
-    """A page's tree, with its elements listed by tag in document order."""
+    """A page's tree, with its elements listed by tag in document order.
 
-    def __init__(self, html: str):
+    Rows of plain cells become elements only if one is the 'Owners' cell, or with ``all_rows``.
+    """
+
+    def __init__(self, html: str, all_rows: bool = False):
         self.root = node = Element("#document", "", None)
         self.by_tag: dict[str, list[Element]] = {}
         by_tag = self.by_tag
@@ -90,35 +102,51 @@ class Page:
                 _add_text(node, unescape(html[at:start]))
             at = match.end()
             which = match.lastindex
-            if which == 2:
-                tag, text = match.group(1, 2)
+            if which == 1:
+                rows = match[1]
+                if all_rows or "<td>Owners</td>" in rows:
+                    self._add_rows(node, rows)
+                else:
+                    node.children.append(Rows(rows))
+            elif which == 3:
+                tag, text = match.group(2, 3)
                 element = Element(tag, "", node)
                 element.children.append(text)
                 by_tag.setdefault(tag, []).append(element)
-            elif which == 7:
-                tag = match[7].lower()
+            elif which == 8:
+                tag = match[8].lower()
                 closed = node
                 while closed is not None and closed.tag != tag:
                     closed = closed.parent
                 if closed is not None:
                     node = closed.parent
-            elif which == 6 or which == 4:
+            elif which == 7 or which == 5:
                 tag = match[which - 1].lower()
-                element = Element(tag, match[6] or "", node)
+                element = Element(tag, match[7] or "", node)
                 by_tag.setdefault(tag, []).append(element)
-                if which == 4:
+                if which == 5:
                     node = element
-                    if match[4]:
-                        _add_text(node, match[4], Hidden)
+                    if match[5]:
+                        _add_text(node, match[5], Hidden)
                 elif tag not in VOID_ELEMENTS and not element.written.endswith("/"):
                     node = element
-            elif which == 8:
-                _add_text(node, match[8])
+            elif which == 9:
+                _add_text(node, match[9])
             else:
                 node.children.append(Comment(match[which] if which else ""))
         if at < len(html):
             _add_text(node, unescape(html[at:]))
 
+    def _add_rows(self, node: Element, rows: str) -> None:
+        for row in _ROW.findall(rows):
+            tr = Element("tr", "", node)
+            self.by_tag.setdefault("tr", []).append(tr)
+            for text in _CELL.findall(row):
+                td = Element("td", "", tr)
+                self.by_tag.setdefault("td", []).append(td)
+                if text:
+                    td.children.append(text)
+
     def all(self, tag: str) -> list[Element]:
         return self.by_tag.get(tag, [])
 
@@ -142,6 +170,8 @@ def strings(node: Element):
             stack.extend(reversed(item.children))
         elif type(item) is str:
             yield item
+        elif type(item) is Rows:
+            yield from _CELL.findall(item)
 
 
 def stripped_text(node: Element) -> str:
@@ -157,6 +187,9 @@ def sole_string(node: Element) -> str | None:
     """The element's only text node, followed down through single children; else None. A comment is no text node."""
     while len(node.children) == 1:
         child = node.children[0]
+        if type(child) is Rows:
+            cells = _CELL.findall(child)
+            return cells[0] or None if len(cells) == 1 else None
         if not isinstance(child, Element):
             return None if type(child) is Comment else child
         node = child
@@ -251,7 +284,7 @@ def read_fields(html: str) -> tuple[str | None, ...]:
 def read_history(html: str) -> list[tuple[str, str]]:
     """The page's daily history as raw text; a page whose fields cannot be read has none."""
     try:
-        page = Page(html)
+        page = Page(html, all_rows=True)
         _fields(page)
         return _history(page)
     except Exception:

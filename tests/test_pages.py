@@ -202,6 +202,8 @@ FRAGMENTS = [
     ("<tr><td><!--Owners--></td><td>5</td></tr><tr><td><b>Owners</b></td><td>6 ± </td></tr>", ("N/A", None, None, None, "6 ±", None, None)),
     ("<tr><td>Owners</td><td><i>12,000 ±</i> 1,200</td></tr>", ("N/A", None, None, None, "12,000 ±1,200", None, None)),
     ("<tr><td>Owners</td><td>? ± 1k ± 2</td></tr>", ("N/A", None, None, None, "?", "1k ± 2", None)),
+    ("<h1 itemprop=name>A<tr><td> B</td><td></td></tr></h1>", ("AB", None, None, None, None, None, None)),
+    ("<h3><tr><td>store data</td></tr></h3><ul><li>4</li></ul>", ("N/A", "4", None, None, None, None, None)),
     ("<H1 class='a>b' ItemProp = name>A<br/>B</H1>", ("AB", None, None, None, None, None, None)),
     ("<h1 itemprop=name>A < B</h1><!-- <h3>store data</h3><ul><li>1</li></ul> -->", ("A < B", None, None, None, None, None, None)),
 ]
