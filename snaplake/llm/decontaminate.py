@@ -5,15 +5,16 @@ more, as a random bit of the word says. Two windows at a small edit distance
 fall back into step after each edit, so their outputs differ in few places:
 edit distance becomes Hamming distance. Samples of a few output places are
 then equal with fair probability, and are repeated until a planted item is
-missed at most as often as the target recall allows. Every candidate is
-verified with the exact edit distance.
+missed at most as often as the target recall allows. Long items are searched
+for by pieces, as the walks drift apart over many edits. Every candidate is
+verified with the exact edit distance of the whole item.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil, log
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -30,17 +31,21 @@ PLACES = 3
 # Items are held by every task, this many bytes of text at a time.
 BLOCK_BYTES = 4 << 20
 
+# Items of more words are searched for by pieces of at most this many.
+PIECE = 40
+
 _TABLE_BITS = 22
 
 
 @dataclass
 class Band:
-    """Items of similar length; windows are as long as the shortest of them."""
+    """Pieces of similar length; windows are as long as the shortest of them."""
 
     window: int
-    edits: int  # most edits of its longest item
-    items: np.ndarray
-    keys: list[tuple[np.ndarray, np.ndarray]]  # per sample: sorted keys, and the item of each
+    edits: int  # most edits of its longest piece
+    items: np.ndarray  # per piece: its item
+    offsets: np.ndarray  # per piece: its first word in the item
+    keys: list[tuple[np.ndarray, np.ndarray]]  # per sample: sorted keys, and the piece of each
 
 
 def _sample(windows: np.ndarray, number: int) -> np.ndarray:
@@ -69,34 +74,58 @@ def distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return int(row.min()), int(row.argmin())
 
 
-def _samples_needed(words: list[np.ndarray], window: int, recall: float) -> int:
-    """Samples until an item edited as much as tolerated is still found, tried on the items themselves."""
+def _edited(piece: np.ndarray, window: int, rng: np.random.Generator) -> np.ndarray:
+    """A text's window over ``piece`` after as many random edits as are tolerated; half the texts end with it."""
+    words = piece.tolist()
+    for _ in range(int(TOLERANCE * len(piece))):
+        at, new = int(rng.integers(len(words))), int(rng.integers(1, 1 << 63))
+        kind = rng.integers(3)
+        words[at : at + (kind != 0)] = [] if kind == 1 else [new]
+    after = rng.integers(1, 1 << 63, window) if rng.integers(2) else np.zeros(window, np.int64)
+    return np.concatenate([np.array(words, np.uint64), after.astype(np.uint64)])[:window]
+
+
+def _samples_needed(pieces: list[np.ndarray], window: int, recall: float) -> int:
+    """Samples until enough edited pieces are found, tried on the pieces themselves."""
     rng = np.random.default_rng(window)
-    pairs = []
-    for item in words * ceil(200 / len(words)):
-        changed = item.copy()
-        for at in rng.choice(len(item), int(TOLERANCE * len(item)), replace=False):
-            changed[at] = rng.integers(1, 1 << 63)
-        pairs.append((item[:window], changed[:window]))
-    first, second = (np.stack(side) for side in zip(*pairs))
-    equal = np.mean([np.mean(_sample(first, k) == _sample(second, k)) for k in range(8)])
-    return int(min(64, max(2, ceil(log(1 - recall) / log(1 - min(max(equal, 0.02), 0.999))))))
+    tried = [pieces[k % len(pieces)] for k in range(max(400, ceil(10 / (1 - recall))))]
+    first = np.stack([piece[:window] for piece in tried])
+    second = np.stack([_edited(piece, window, rng) for piece in tried])
+    found, number = np.zeros(len(tried), bool), 0
+    while found.mean() < recall:
+        found |= _sample(first, number) == _sample(second, number)
+        number += 1
+    return number
+
+
+def _pieces(words: list[np.ndarray]) -> list[tuple[int, int, int]]:
+    """``(length, item, first word)``: items cut into equal pieces.
+
+    If at most a fifth of an item's words are edited, so are at most a fifth of some piece's.
+    """
+    out = []
+    for item, own in enumerate(words):
+        cuts = np.linspace(0, len(own), ceil(len(own) / PIECE) + 1).astype(int).tolist()
+        out += [(high - low, item, low) for low, high in zip(cuts, cuts[1:])]
+    return sorted(out)
 
 
 def _bands(words: list[np.ndarray], recall: float) -> list[Band]:
-    order = sorted((len(w), k) for k, w in enumerate(words) if len(w))
+    left = _pieces(words)
     bands = []
-    while order:
-        window = order[0][0]
-        group = [k for size, k in order if size <= max(window * 1.25, window + 1)]
-        order = order[len(group) :]
-        starts = np.stack([words[k][:window] for k in group])
+    while left:
+        window = left[0][0]
+        group = [piece for piece in left if piece[0] <= max(window * 1.25, window + 1)]
+        left = left[len(group) :]
+        own = [words[item][low : low + size] for size, item, low in group]
+        starts = np.stack([piece[:window] for piece in own])
         keys = []
-        for number in range(_samples_needed([words[k] for k in group], window, recall)):
+        for number in range(_samples_needed(own, window, recall)):
             key = _sample(starts, number)
             by = np.argsort(key)
-            keys.append((key[by], np.array(group)[by]))
-        bands.append(Band(window, int(TOLERANCE * max(len(words[k]) for k in group)), np.array(group), keys))
+            keys.append((key[by], by))
+        _, items, offsets = (np.array(column) for column in zip(*group))
+        bands.append(Band(window, int(TOLERANCE * group[-1][0]), items, offsets, keys))
     return bands
 
 
@@ -105,31 +134,50 @@ def _pairs_of(hashes: np.ndarray) -> np.ndarray:
     return (arrays.mix(hashes[:-1] * np.uint64(3) + hashes[1:]) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
 
 
-def _candidates(word: arrays.Pieces, bands: list[Band], table: np.ndarray) -> set[tuple[int, int]]:
-    """``(first word of a window, item)`` wherever a sample agrees."""
-    out: set[tuple[int, int]] = set()
+def _candidates(word: arrays.Pieces, ends: np.ndarray, bands: list[Band], table: np.ndarray) -> set[tuple[int, int, int]]:
+    """``(row, item, first word the item would have)`` wherever a sample agrees; ``ends`` closes each word's text."""
+    out: set[tuple[int, int, int]] = set()
     if len(word.hash) == 0:
         return out
     known = np.concatenate([[0, 0], np.cumsum(table[_pairs_of(word.hash)])]) if len(word.hash) > 1 else np.zeros(2, np.int64)
+    places = np.arange(len(word.hash))
     for band in bands:
-        count = len(word.hash) - band.window + 1
-        if count <= 0:
-            continue
-        # An edit breaks two word pairs at most, so a window near an item holds this many of the items' pairs.
+        # An edit breaks two word pairs at most, so a window near a piece holds this many of the items' pairs.
         need = band.window - 1 - 2 * band.edits
-        held = known[band.window : band.window + count] - known[1 : 1 + count]
-        start = np.flatnonzero((held >= need) & (word.row[:count] == word.row[band.window - 1 :]))
+        held = known[np.minimum(places + band.window, ends)] - known[places + 1]
+        # A piece that lost words can be shorter than the window when the text ends with it.
+        start = np.flatnonzero((held >= need) & (ends - places >= band.window - band.edits))
         for low in range(0, len(start), 1 << 15):
             part = start[low : low + (1 << 15)]
-            windows = word.hash[part[:, None] + np.arange(band.window)]
-            for number, (keys, items) in enumerate(band.keys):
+            at = part[:, None] + np.arange(band.window)
+            windows = np.where(at < ends[part][:, None], word.hash[np.minimum(at, len(word.hash) - 1)], np.uint64(0))
+            for number, (keys, pieces) in enumerate(band.keys):
                 key = _sample(windows, number)
                 first, last = np.searchsorted(keys, key, "left"), np.searchsorted(keys, key, "right")
                 for k in np.flatnonzero(last > first).tolist():
-                    out.update((int(part[k]), int(i)) for i in items[first[k] : last[k]])
+                    place, own = int(part[k]), pieces[first[k] : last[k]]
+                    starts = (place - band.offsets[own]).tolist()
+                    out.update((int(word.row[place]), item, begin) for item, begin in zip(band.items[own].tolist(), starts))
     return out
 
 
+def _stretches(candidates: set[tuple[int, int, int]], words: list[np.ndarray]) -> Iterator[tuple[int, int, int, int]]:
+    """``(row, item, first word, end)`` of the text in which each item may stand; overlapping stretches merge."""
+    last = None
+    for row, item, begin in sorted(candidates):
+        size = len(words[item])
+        edits = int(TOLERANCE * size)
+        low, high = begin - edits, begin + size + 2 * edits + 1
+        if last and last[:2] == (row, item) and low <= last[3]:
+            last = (row, item, last[2], high)
+            continue
+        if last:
+            yield last
+        last = (row, item, low, high)
+    if last:
+        yield last
+
+
 def _scan(documents: DataFrame, items: list[tuple[int, str]], recall: float) -> DataFrame:
     found = arrays.words(arrays.texts(pa.array([text for _, text in items], pa.string())), arrays.MARKS)
     bounds = arrays.row_bounds(found.row, len(items))
@@ -145,17 +193,11 @@ def _scan(documents: DataFrame, items: list[tuple[int, str]], recall: float) ->
         for batch in batches:
             word = arrays.words(arrays.texts(batch.column("text")), arrays.MARKS)
             bounds = arrays.row_bounds(word.row, batch.num_rows)
+            ends = bounds[1:][word.row]
             best: dict[tuple[int, int], tuple[int, int]] = {}
-            seen: dict[tuple[int, int], int] = {}
-            for at, item in sorted(_candidates(word, bands, table)):
-                row, size = int(word.row[at]), len(words[item])
-                edits = int(TOLERANCE * size)
-                # The stretch around the last verified window covers starts up to here.
-                if at <= seen.get((row, item), -1):
-                    continue
-                low = max(at - edits, int(bounds[row]))
-                high = min(at + size + 2 * edits + 1, int(bounds[row + 1]))
-                seen[row, item] = at + edits
+            for row, item, low, high in _stretches(_candidates(word, ends, bands, table), words):
+                low, high = max(low, int(bounds[row])), min(high, int(bounds[row + 1]))
+                edits = int(TOLERANCE * len(words[item]))
                 apart, end = distance(words[item], word.hash[low:high])
                 if apart <= edits and apart < best.get((row, item), (edits + 1, 0))[0]:
                     best[row, item] = apart, low + end - int(bounds[row])
@@ -185,6 +227,7 @@ def find_items(documents: DataFrame, benchmark: DataFrame, recall: float = RECAL
     match nothing, null texts hold nothing, and rows that repeat an item or a
     document repeat its matches. Whole texts are searched. Items too many to
     hold at once are searched for in blocks, each with a pass of its own.
+    ``recall`` is below 1.
     """
     items = benchmark.filter(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select("item_id", "text")
     total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]

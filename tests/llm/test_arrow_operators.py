@@ -100,6 +100,54 @@ def test_benchmark_items_are_found(spark):
     assert found <= planted and len(found) >= 0.95 * len(planted)
 
 
+@pytest.mark.parametrize("size", [20, 50, 400, 1000])
+def test_edited_items_are_found_at_every_length(spark, size):
+    # Invented words; a fifth of an item's words are replaced, deleted, inserted, or any of these.
+    rng = random.Random(size)
+    word = lambda: f"w{rng.randrange(5000)}"
+    items = [(i, " ".join(word() for _ in range(size))) for i in range(10)]
+    docs = []
+    for d in range(160):
+        own = items[d % 10][1].split()
+        for _ in range(size // 5):
+            at, kind = rng.randrange(len(own)), d % 4 if d % 4 < 3 else rng.randrange(3)
+            own[at : at + (kind != 2)] = [] if kind == 1 else [word()]
+        # The whole text, its end, its start or its middle.
+        before, after = ([word() for _ in range(30 * (d // 40 in places))] for places in ((1, 3), (2, 3)))
+        docs.append((d, " ".join(before + own + after)))
+    docs = spark.createDataFrame(docs, "doc_id long, text string").repartition(8)
+    found = decontaminate.find_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert all(r.item_id == r.doc_id % 10 and r.edits <= size // 5 for r in found)
+    assert len(found) >= 0.95 * 160
+
+
+def test_found_items_equal_a_plain_search(spark):
+    # Invented words from a small vocabulary, so that much is alike.
+    rng = random.Random(8)
+    text = lambda n: [f"w{rng.randrange(40)}" for _ in range(n)]
+    items, docs = {i: text(rng.randrange(1, 60)) for i in range(25)}, {}
+    for d in range(150):
+        docs[d] = text(rng.randrange(0, 40))
+        for item in rng.sample(sorted(items), 2):
+            own = [w for w in items[item] if rng.random() > 0.15 * (d % 3)]
+            docs[d] = docs[d] + own + text(rng.randrange(0, 4))
+
+    def edits(item, words):
+        row = [0] * (len(words) + 1)
+        for n, own in enumerate(item, 1):
+            last, row = row, [n]
+            for k, word in enumerate(words):
+                row.append(min(last[k] + (own != word), last[k + 1] + 1, row[k] + 1))
+        return min(row)
+
+    near = {(d, i): edits(item, words) for d, words in docs.items() for i, item in items.items()}
+    expected = {(d, i, n) for (d, i), n in near.items() if n <= int(0.2 * len(items[i]))}
+    frame = lambda rows, name: spark.createDataFrame([(k, " ".join(v)) for k, v in rows.items()], f"{name} long, text string")
+    found = {(r.doc_id, r.item_id, r.edits) for r in decontaminate.find_items(frame(docs, "doc_id"), frame(items, "item_id")).collect()}
+    assert {f[:2] for f in found} <= {e[:2] for e in expected}
+    assert len(found & expected) >= 0.95 * len(expected)
+
+
 def test_license_phrases_and_notices(spark):
     rows = [
         (1, "Released under the MIT License. Under the MIT license!"),
