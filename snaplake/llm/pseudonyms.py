@@ -36,12 +36,24 @@ PATTERNS = {
 }
 _ANY = "|".join(PATTERNS.values())
 
-# 49 leap cycles of 1,461 days; every day in them maps to another one.
-_FIRST_DAY, _CYCLES, _CYCLE_DAYS = "1904-01-01", 49, 1461
+# Days of the years that the date pattern knows; they make 229 times 319.
+_FIRST_DAY, _LAST_DAY, _SPANS, _SPAN_DAYS = "1900-01-01", "2099-12-31", 229, 319
+# A day is permuted until it can be written like the old one; the chance that so many times do not do is below 1e-20.
+_TRIES = 64
 
 
-def _hash(key: str, number: Column, *values: Column) -> Column:
-    return F.xxhash64(F.lit(key), number, *values)
+def _hash(key: str, number: Column, value: Column) -> Column:
+    """Keyed SHA-512 as hexadecimal digits, enough for 32 numbers below 65,536."""
+    return F.sha2(F.concat_ws("\n", F.lit(key), number.cast("string"), value.cast("string")), 512)
+
+
+def _number(hashed: Column, at: Column | int = 0) -> Column:
+    return F.conv(F.substring(hashed, F.lit(at) * 4 + 1 if isinstance(at, int) else at * 4 + 1, F.lit(4)), 16, 10).cast("int")
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _feistel(left: Column, right: Column, turn: Callable[[Column, Column, Column], Column]) -> Column:
@@ -63,15 +75,15 @@ def _permute_characters(value: Column, key: str) -> Column:
     """Permute digits among digits and letters among letters of the same case; all else stays."""
 
     def turn(half: Column, other: Column, number: Column) -> Column:
-        def shift(c: Column, at: Column) -> Column:
-            code = F.ascii(c)
+        def shift(c: Column, by: Column) -> Column:
             digit, upper, lower = c.rlike("^[0-9]$"), c.rlike("^[A-Z]$"), c.rlike("^[a-z]$")
             size = F.when(digit, 10).otherwise(26)
             base = F.when(digit, 48).when(upper, 65).otherwise(97)
-            moved = F.char(base + (code - base + F.pmod(_hash(key, number, other, at), size)) % size)
-            return F.when(digit | upper | lower, moved).otherwise(c)
+            return F.when(digit | upper | lower, F.char(base + (F.ascii(c) - base + by) % size)).otherwise(c)
 
-        return F.array_join(F.transform(F.filter(F.split(half, ""), lambda c: c != ""), shift), "")
+        characters = F.filter(F.split(half, ""), lambda c: c != "")
+        moved = _with(_hash(key, number, other), lambda h: F.transform(characters, lambda c, at: shift(c, _number(h, at))))
+        return F.array_join(moved, "")
 
     middle = F.floor(F.length(value) / 2).cast("int")
     halves = _feistel(F.substring(value, F.lit(1), middle), F.substring(value, middle + 1, F.length(value)), turn)
@@ -147,7 +159,7 @@ def _ip(value: Column, key: str) -> Column:
     octets = F.transform(F.split(value, r"\."), lambda o: o.cast("int"))
 
     def turn(half: Column, other: Column, number: Column) -> Column:
-        return F.pmod(half + F.pmod(_hash(key + "ip", number, other), 65536), 65536).cast("int")
+        return (half + _number(_hash(key + "ip", number, other))) % 65536
 
     halves = _feistel(F.get(octets, 0) * 256 + F.get(octets, 1), F.get(octets, 2) * 256 + F.get(octets, 3), turn)
     parts = [F.floor(halves[h] / 256) if high else halves[h] % 256 for h in ("left", "right") for high in (True, False)]
@@ -155,20 +167,32 @@ def _ip(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """Map valid days to valid days; a slashed date reads day first where that is a date, else month first."""
-    result = value
-    for pattern in ("MM/dd/yyyy", "dd/MM/yyyy", "yyyy-MM-dd"):
-        day = F.to_date(F.try_to_timestamp(value, F.lit(pattern)))
-        number = F.datediff(day, F.lit(_FIRST_DAY).cast("date"))
+    """Map valid days to valid days, the same in every format.
 
-        def turn(half: Column, other: Column, step: Column) -> Column:
-            size = F.when(step % 2 == 0, _CYCLES).otherwise(_CYCLE_DAYS)
-            return F.pmod(half + F.pmod(_hash(key + "date", step, other), size), size).cast("int")
+    A slashed date reads month first where that is a date, else day first. So that no two dates get one
+    pseudonym, days up to the 12th, which read either way, stay among themselves.
+    """
+    first = F.lit(_FIRST_DAY).cast("date")
+
+    def turn(half: Column, other: Column, step: Column) -> Column:
+        size = F.when(step % 2 == 0, _SPANS).otherwise(_SPAN_DAYS)
+        return (half + _number(_hash(key + "date", step, other))) % size
+
+    def permuted(day: Column) -> Column:
+        number = F.datediff(day, first)
+        halves = _feistel(F.floor(number / _SPAN_DAYS).cast("int"), number % _SPAN_DAYS, turn)
+        return _with(halves, lambda h: F.date_add(first, h["left"] * _SPAN_DAYS + h["right"]))
 
-        halves = _feistel(F.floor(number / _CYCLE_DAYS).cast("int"), F.pmod(number, F.lit(_CYCLE_DAYS)).cast("int"), turn)
-        moved = F.date_add(F.lit(_FIRST_DAY).cast("date"), (halves["left"] * _CYCLE_DAYS + halves["right"]).cast("int"))
-        known = number.between(0, _CYCLES * _CYCLE_DAYS - 1)
-        result = F.when(known, F.date_format(moved, pattern)).otherwise(result)
+    def moved(day: Column) -> Column:
+        early = F.dayofmonth(day) <= 12
+        again = lambda now, n: F.when((n > 0) & ((F.dayofmonth(now) <= 12) == early), now).otherwise(permuted(now))
+        return F.aggregate(F.sequence(F.lit(0), F.lit(_TRIES)), day, again)
+
+    result = value
+    for pattern in ("dd/MM/yyyy", "MM/dd/yyyy", "yyyy-MM-dd"):
+        day = F.to_date(F.try_to_timestamp(value, F.lit(pattern)))
+        known = day.between(first, F.lit(_LAST_DAY).cast("date"))
+        result = F.when(known, _with(day, lambda d: F.date_format(moved(d), pattern))).otherwise(result)
     return result
 
 

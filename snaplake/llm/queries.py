@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +39,17 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_join.link_documents(documents, width=4, percent=85)
 
 
-def private_data(spark: SparkSession, folder: str, key: str = "snaplake") -> DataFrame:
-    """All documents with personal data replaced; pass a secret ``key`` for texts that leave the house."""
+# Session setting that holds the secret of the pseudonyms.
+PSEUDONYM_KEY = "spark.snaplake.pseudonymKey"
+
+
+def private_data(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal data replaced.
+
+    The key is read from the session setting ``spark.snaplake.pseudonymKey``. Without one,
+    every call draws its own, so pseudonyms link values within its result only.
+    """
+    key = spark.conf.get(PSEUDONYM_KEY, None) or secrets.token_hex(32)
     return pseudonyms.pseudonymise(_read(spark, folder, "documents"), key)
 
 

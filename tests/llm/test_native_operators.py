@@ -1,3 +1,4 @@
+import datetime as dt
 import re
 
 import pytest
@@ -111,10 +112,40 @@ def test_cards_beside_other_numbers(spark):
 
 
 def test_dates_map_one_to_one(spark):
-    days = spark.range(0, 3000).select(F.col("id").alias("doc_id"), F.date_add(F.lit("1999-12-01").cast("date"), F.col("id").cast("int")).cast("string").alias("text"))
-    moved = pseudonyms.pseudonymise(days, "key")
-    assert moved.select("text").distinct().count() == 3000
-    assert moved.filter("try_cast(text AS DATE) IS NULL").count() == 0
+    """All days of a century in three ways of writing, each way's pseudonyms valid and different."""
+    day = F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int"))
+    ways = F.array(*(F.date_format(day, p) for p in ("yyyy-MM-dd", "MM/dd/yyyy", "dd/MM/yyyy")))
+    days = spark.range(0, 36525).select(F.col("id").alias("doc_id"), F.explode(F.array_distinct(ways)).alias("text")).dropDuplicates(["text"])
+    moved = pseudonyms.pseudonymise(days.repartition(8), "key").select("doc_id", "text").collect()
+    assert len({r.text for r in moved}) == len(moved) == days.count()
+
+    def read(text):
+        for pattern in ("%Y-%m-%d", "%m/%d/%Y", "%d/%m/%Y"):
+            try:
+                return dt.datetime.strptime(text, pattern).date()
+            except ValueError:
+                pass
+
+    assert all(read(r.text) for r in moved)
+    # Days that can be read in one way only get the same pseudonym however they are written.
+    by_day = {}
+    for r in moved:
+        if r.doc_id < 400 and (dt.date(1900, 1, 1) + dt.timedelta(r.doc_id)).day > 12:
+            by_day.setdefault(r.doc_id, set()).add(read(r.text))
+    assert by_day and all(len(found) == 1 for found in by_day.values())
+
+
+def test_short_values_map_one_to_one(spark):
+    """Every made-up address of a block, and every id of one, gets a pseudonym of its own."""
+    rows = spark.range(0, 4096).select(
+        F.col("id").alias("doc_id"),
+        F.format_string("10.0.%d.%d and 123-%02d-%04d", F.floor(F.col("id") / 256), F.col("id") % 256, F.col("id") % 100, F.col("id")).alias("text"),
+    )
+    got = [r.text.split(" and ") for r in pseudonyms.pseudonymise(rows, "key").collect()]
+    assert len({a for a, _ in got}) == len({b for _, b in got}) == 4096
+    assert all(re.fullmatch(r"\d{3}-\d\d-\d{4}", b) and all(0 <= int(o) < 256 for o in a.split(".")) for a, b in got)
+    other = [r.text.split(" and ") for r in pseudonyms.pseudonymise(rows, "other key").collect()]
+    assert sum(a == b for a, b in zip(got, other)) < 5
 
 
 def test_an_address_is_no_reference(spark):
