@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snaplake import session
 from snaplake.functions.counts import normalize_columns
-from snaplake.operators import approx, extract, forecast, history, imputation, pages, quality, reports
+from snaplake.operators import approx, extract, forecast, history, imputation, pages, peers, quality, reports
 from snaplake.operators import latest as latest_ops
 from snaplake.plans import ingest
 from snaplake.plans import table as metrics_table
+from snaplake.schema import METRIC_COLUMNS
 from snaplake.sources import catalog, records
 from snaplake.streaming import batches as batch_stream
 from snaplake.streaming import pages as page_stream
@@ -112,6 +113,11 @@ def top_follower_gainers(
     return history.top_follower_gainers(_metrics(spark, folder), as_of, days, k)
 
 
+def peer_growth(spark: SparkSession, folder: str, as_of: dt.date = EXAMPLE_AS_OF, days: int = 30) -> DataFrame:
+    session.shared_dir(spark)
+    return peers.peer_growth(_metrics(spark, folder), as_of, days)
+
+
 def follower_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return history.follower_anomalies(_metrics(spark, folder))
 
@@ -326,6 +332,14 @@ def ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(name)
 
 
+def owner_margin_column(spark: SparkSession, folder: str) -> DataFrame:
+    """The metrics table with the owner estimate's margin as a ninth column, filled from the stored pages."""
+    name = working_table(spark, folder, "margins")
+    metrics_table.add_column(spark, name, "owner_margin", comment="± margin of the owner estimate")
+    ingest.ingest_pages(spark, name, read_table(spark, folder, "store_pages"))
+    return spark.table(name).select(*METRIC_COLUMNS, "owner_margin")
+
+
 def collection_run(spark: SparkSession, folder: str) -> DataFrame:
     """The games of the newest catalog document, their stored pages loaded into the metrics table, and what came of each."""
     name = working_table(spark, folder, "collection")

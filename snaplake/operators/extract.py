@@ -175,6 +175,7 @@ def accepted_rows(decided: DataFrame) -> DataFrame:
         "positive_reviews",
         "negative_reviews",
         "owner_estimation",
+        "owner_margin",
         F.col("fetched_at").alias("scraped_at"),
         F.to_date("fetched_at").alias("scrape_date"),
     )

@@ -208,10 +208,8 @@ def forward_filled_followers(metrics: DataFrame, as_of: dt.date | str | None = N
     return filled.select("app_id", "day", "followers", "source_date", F.datediff("day", "source_date").alias("age_days"))
 
 
-def top_follower_gainers(
-    metrics: DataFrame, as_of: dt.date | str | None = None, days: int = 7, k: int = 100
-) -> DataFrame:
-    """The ``k`` games with the largest follower gain between their first and last day in range."""
+def first_and_last_counts(metrics: DataFrame, as_of: dt.date | str | None, days: int) -> DataFrame:
+    """Follower count on the first and the last day in range of every game with two or more days."""
     day = _day(as_of)
     rows = latest_snapshots(metrics).filter(
         F.col("app_id").isNotNull()
@@ -223,14 +221,21 @@ def top_follower_gainers(
         F.max_by(F.struct("scrape_date", "current_followers", "title_name"), "scrape_date").alias("_end"),
         F.count("*").alias("_days"),
     )
-    per_app = per_app.filter("_days >= 2").select(
+    return per_app.filter("_days >= 2").select(
         "app_id",
         F.col("_end.title_name").alias("title_name"),
         F.col("_start.scrape_date").alias("start_date"),
         F.col("_end.scrape_date").alias("end_date"),
         F.col("_start.current_followers").alias("start_followers"),
         F.col("_end.current_followers").alias("end_followers"),
-    ).withColumn("gain", F.col("end_followers") - F.col("start_followers"))
+    )
+
+
+def top_follower_gainers(
+    metrics: DataFrame, as_of: dt.date | str | None = None, days: int = 7, k: int = 100
+) -> DataFrame:
+    """The ``k`` games with the largest follower gain between their first and last day in range."""
+    per_app = first_and_last_counts(metrics, as_of, days).withColumn("gain", F.col("end_followers") - F.col("start_followers"))
     top = per_app.orderBy(F.col("gain").desc(), F.col("app_id").asc()).limit(k)
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("gain").desc(), F.col("app_id").asc())).cast("int")

@@ -19,6 +19,7 @@ import contextlib
 import dataclasses
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +85,22 @@ def create_or_replace(
     return spark.table(table)
 
 
+def add_column(spark: SparkSession, table: str, name: str, kind: str = "BIGINT", comment: str = "") -> None:
+    """Give the stored table one more column, NULL in all stored rows; no file is written, and an existing column stays.
+
+    Merges fill it from sources that have a column of that name. Other merges leave it as it is.
+    """
+    finish_rewrites(spark, table)
+    if name not in spark.table(table).columns:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({name} {kind} COMMENT {_quote(comment)})")
+
+
+def _fitted(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """``rows`` with the columns of ``table`` in its order, NULL where they lack one."""
+    fields = spark.table(table).schema.fields
+    return rows.select(*(F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
+
+
 def clustered(rows: DataFrame) -> DataFrame:
     """Range-partition by (date, id) and sort, so each task writes few files, each in id order."""
     return rows.repartitionByRange("scrape_date", "app_id").sortWithinPartitions("scrape_date", "app_id")
@@ -134,7 +151,7 @@ def _tables(spark: SparkSession, prefix: str) -> list[str]:
 def _put_in_place(spark: SparkSession, table: str, run: str, kind: str) -> None:
     stored = f"{table}{kind}{run}"
     with _overwrite_mode(spark, _MODES[kind]):
-        clustered(spark.table(stored).select(*METRIC_COLUMNS)).write.insertInto(table, overwrite=True)
+        clustered(_fitted(spark, table, spark.table(stored))).write.insertInto(table, overwrite=True)
     pending = _tables(spark, f"{table}{_PROGRESS}{run}")
     for name in pending:
         append_progress(spark, table_properties(spark, name)[_PROGRESS_OF], spark.table(name))
@@ -180,22 +197,26 @@ def conflicts(target: DataFrame, source: DataFrame) -> DataFrame:
     return repeated.join(stored, KEY)
 
 
-def merged_rows(target: DataFrame, source: DataFrame) -> DataFrame:
+def merged_rows(target: DataFrame, source: DataFrame, added: Sequence[str] = ()) -> DataFrame:
     """The MERGE result over ``target``: matches take the source's six columns, the rest is inserted.
 
     A full outer join on the key with a presence flag per side; the side is
     chosen by flag, never by coalescing, so source NULLs replace values.
     NULL key parts never match. ``_matched``/``_inserted`` feed the stats.
+    ``added`` names further columns of the target; those that the source lacks keep their values.
     """
-    t = target.select(*METRIC_COLUMNS).withColumn("_t", F.lit(True))
-    s = source.select(*[F.col(c).alias(f"_s_{c}") for c in METRIC_COLUMNS]).withColumn("_s", F.lit(True))
+    t = target.select(*METRIC_COLUMNS, *added).withColumn("_t", F.lit(True))
+    given = [*METRIC_COLUMNS, *(c for c in added if c in source.columns)]
+    s = source.select(*[F.col(c).alias(f"_s_{c}") for c in given]).withColumn("_s", F.lit(True))
     cond = (F.col("app_id") == F.col("_s_app_id")) & (F.col("scrape_date") == F.col("_s_scrape_date"))
     joined = t.join(s, cond, "full_outer")
     in_t = F.coalesce(F.col("_t"), F.lit(False))
     in_s = F.coalesce(F.col("_s"), F.lit(False))
     out = []
-    for c in METRIC_COLUMNS:
-        if c in KEY:
+    for c in [*METRIC_COLUMNS, *added]:
+        if c not in given:
+            out.append(F.col(c))
+        elif c in KEY:
             out.append(F.when(in_t, F.col(c)).otherwise(F.col(f"_s_{c}")).alias(c))
         else:
             out.append(F.when(in_s, F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c))
@@ -213,7 +234,8 @@ def upsert(spark: SparkSession, table: str, source: DataFrame, progress: dict[st
     """
     session.shared_dir(spark)
     finish_rewrites(spark, table)
-    source = source.select(*METRIC_COLUMNS).checkpoint()
+    added = [c for c in spark.table(table).columns if c not in METRIC_COLUMNS]
+    source = source.select(*METRIC_COLUMNS, *(c for c in added if c in source.columns)).checkpoint()
     dates = touched_dates(source)
     if not dates:
         for name, rows in (progress or {}).items():
@@ -224,10 +246,10 @@ def upsert(spark: SparkSession, table: str, source: DataFrame, progress: dict[st
     if bad:
         raise MergeConflict(f"stored rows matched by several source rows, e.g. {[tuple(r) for r in bad]}")
     obs = Observation("merge")
-    merged = merged_rows(target, source).observe(
+    merged = merged_rows(target, source, added).observe(
         obs, F.count_if("_inserted").alias("inserted"), F.count_if("_matched").alias("updated")
     )
-    _rewrite(spark, table, merged.select(*METRIC_COLUMNS), progress=progress)
+    _rewrite(spark, table, merged.select(*METRIC_COLUMNS, *added), progress=progress)
     got = obs.get
     return MergeStats(int(got["inserted"]), int(got["updated"]))
 
@@ -255,7 +277,7 @@ def merge_stats(target: DataFrame, source: DataFrame) -> MergeStats:
 def append(spark: SparkSession, table: str, rows: DataFrame) -> None:
     """Add rows as new files; stored files stay as they are."""
     finish_rewrites(spark, table)
-    clustered(rows.select(*METRIC_COLUMNS)).write.insertInto(table)
+    clustered(_fitted(spark, table, rows)).write.insertInto(table)
 
 
 def replace_day(spark: SparkSession, table: str, day: dt.date | str, rows: DataFrame) -> int:
@@ -324,7 +346,7 @@ def compact(spark: SparkSession, table: str) -> DataFrame:
     from snaplake.operators.latest import keep_first, newest_first
 
     finish_rewrites(spark, table)
-    newest = keep_first(spark.table(table).select(*METRIC_COLUMNS), KEY, newest_first())
+    newest = keep_first(spark.table(table), KEY, newest_first())
     _rewrite(spark, table, newest)
     return spark.table(table)
 

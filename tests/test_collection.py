@@ -279,3 +279,36 @@ def test_backfill_adds_days_without_a_row(spark, scale):
     new = [(r.app_id, None, r.current_followers, None, None, None, None, r.scrape_date) for r in added]
     assert normalise(spark_rows(spark.table(name))) == normalise(before + new)
     assert ingest.backfill_days(spark, name, read_table(spark, folder, "store_pages")).isEmpty()
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_margin_column_follows_the_pages(spark, scale):
+    folder = data_folder(scale)
+    stored_pages = read_table(spark, folder, "store_pages")
+    name = jobs.working_table(spark, folder, "margin")
+    ingested = normalise(spark_rows(jobs.ingest_batch(spark, folder)))
+    before = set(spark.table(name).inputFiles())
+    mt.add_column(spark, name, "owner_margin")
+    assert set(spark.table(name).inputFiles()) == before and spark.table(name).filter("owner_margin IS NOT NULL").count() == 0
+
+    ingest.ingest_pages(spark, name, stored_pages)
+    table = spark.table(name)
+    assert normalise(spark_rows(table.select(*METRIC_COLUMNS))) == ingested
+    margins = {r.fetch_id: r.owner_margin for r in jobs.owner_margin(spark, folder).collect()}
+    newest = ingest.newest_pages(ingest.decide_pages(stored_pages)).collect()
+    expected = {(r.app_id, r.scrape_date): margins[r.fetch_id] for r in newest}
+    assert any(m is not None for m in expected.values())
+    assert all(r.owner_margin == expected.get((r.app_id, r.scrape_date)) for r in table.collect())
+    days = {f"scrape_date={d}" for _, d in expected}
+    assert {f for f in before if not any(d in f for d in days)} <= set(table.inputFiles())
+
+    # The same pages again, a merge that knows no margins, and a rewrite of all rows keep them.
+    full = normalise(spark_rows(table.select(*METRIC_COLUMNS, "owner_margin")))
+    mt.add_column(spark, name, "owner_margin")
+    ingest.ingest_pages(spark, name, stored_pages)
+    assert normalise(spark_rows(spark.table(name).select(*METRIC_COLUMNS, "owner_margin"))) == full
+    rows = ingest.newest_pages(ingest.decide_pages(stored_pages)).select(*METRIC_COLUMNS)
+    mt.upsert(spark, name, rows)
+    assert normalise(spark_rows(spark.table(name).select(*METRIC_COLUMNS, "owner_margin"))) == full
+    held = spark.table(name).filter("owner_margin IS NOT NULL").select("app_id", "scrape_date").distinct().count()
+    assert mt.compact(spark, name).filter("owner_margin IS NOT NULL").count() == held
