@@ -3,101 +3,55 @@
 A line ends at a line break or at the end of a sentence, as many texts keep
 whole paragraphs on one physical line. Long sentences have more line ends
 inside, at words chosen by their last letter, so that a passage falls into the
-same lines wherever it was set in. Every three consecutive lines are hashed; a window that occurs more than once in the whole corpus stays where
-it comes first (smallest ``doc_id``, then position) and is removed elsewhere.
+same lines wherever it was set in. Every three consecutive lines are hashed; a
+window that occurs more than once in the whole corpus stays where it comes
+first (smallest ``doc_id``, then position) and is removed elsewhere.
 Overlapping windows merge, so a repeated passage goes as a whole while lines
 that only look alike in isolation stay.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snaplake import session
 from snaplake.llm.plans import once, reads
 
 WINDOW = 3
-# Windows of fewer bytes are too common by chance to mean a copied passage.
-LEAST_BYTES = 60
-
-_CUT = "\x00\x1e\x00"
-
+# Three lines of fewer bytes, such as closing brackets or blank lines, are no passage.
+LEAST_BYTES = 12
 
 # A space after one of these letters ends a line inside a long sentence, if none of the 15 characters before does:
 # about every eighth word. Every sixth letter of other scripts does the same.
 _LAST_LETTERS = "nsuNSU"
 _OTHER_LETTERS = "".join(map(chr, range(0x370, 0x700, 6)))
+# A sentence is long if so many of its characters stand before the place, or so many after it.
+_BEFORE, _AFTER = 30, 45
+# No line of a long sentence is shorter, as scraps of a few words are equal by chance.
+_LEAST = 15
 _INNER_END = (
-    rf" (?:(?<=[{_LAST_LETTERS}] )(?<![{_LAST_LETTERS}] .{{1,14}} )|(?<=[^\x00-\u036f] )(?<=[{_OTHER_LETTERS}] ))"
+    rf"(?:(?<=[{_LAST_LETTERS}] )(?<![{_LAST_LETTERS}] .{{1,14}} )|(?<=[^\x00-\u036f] )(?<=[{_OTHER_LETTERS}] ))"
+    rf"(?<=[^.!?\n]{{{_LEAST}}})(?=[^.!?\n]{{{_LEAST}}})(?:(?<=[^.!?\n]{{{_BEFORE}}})|(?=[^.!?\n]{{{_AFTER}}}))"
 )
-
-
-def _sentences(text: Column) -> Column:
-    """Sentences without their ends, so that a passage is the same however its sentences end."""
-    return F.split(text, r"[.!?][ \n]|\n")
-
-
-def _is_long(sentence: Column) -> Column:
-    return F.octet_length(sentence) >= LEAST_BYTES
-
-
-def _whole_lines(text: Column) -> Column:
-    """All lines with their ends, so that joining them gives the text back."""
-    whole = text
-    for end in ("\n", ". ", "! ", "? "):
-        whole = F.replace(whole, F.lit(end), F.lit(end + _CUT))
-
-    def lines(sentence: Column, whole: Column) -> Column:
-        inner = F.split(F.regexp_replace(whole, _INNER_END, " " + _CUT), _CUT)
-        return F.when(_is_long(sentence), inner).otherwise(F.array(whole))
-
-    return F.flatten(F.zip_with(_sentences(text), F.split(whole, _CUT), lines))
+# Without their ends, lines are equal however they end; with them, joining the lines gives the text back.
+_ENDS = rf"[.!?](?:[ \n]|\z)|\n| {_INNER_END}"
+_AFTER_ENDS = rf"(?<=[ \n])(?:(?<=\n)|(?<=[.!?] )|{_INNER_END})"
 
 
 def _windows(documents: DataFrame) -> DataFrame:
-    """``(doc_id, _row, _at, _size, _hash)`` of every window long enough to tell a passage."""
-
-    def line(text: Column, first: Column) -> Column:
-        return F.struct(F.xxhash64(text).alias("hash"), F.octet_length(text).alias("bytes"), first.alias("first"))
-
-    def lines(sentence: Column) -> Column:
-        inner = F.transform(F.split(sentence, _INNER_END), lambda x, at: line(x, at == 0))
-        return F.when(_is_long(sentence), inner).otherwise(F.array(line(sentence, F.lit(True))))
-
-    rows = documents.filter(F.col("doc_id").isNotNull())
-    rows = rows.select("doc_id", "_row", F.flatten(F.transform(_sentences(F.col("text")), lines)).alias("_lines"))
-    rows = rows.filter(F.size("_lines") >= WINDOW)
-
-    def window(line: Column, at: Column) -> Column:
-        """Three lines, or four where those are too short and some of them end inside a sentence."""
-        lines = [line, *(F.get(F.col("_lines"), at + k) for k in range(1, WINDOW + 1))]
-        found = None
-        for size in (WINDOW, WINDOW + 1):
-            enough = sum((x["bytes"] for x in lines[1:size]), line["bytes"]) >= LEAST_BYTES
-            if size > WINDOW:
-                enough &= ~reduce(and_, (x["first"] for x in lines[1:size]))
-            own = F.struct(at.alias("_at"), F.lit(size).alias("_size"), F.xxhash64(*(x["hash"] for x in lines[:size])).alias("_hash"))
-            found = F.when(enough, own) if found is None else found.when(enough, own)
-        return found
-
-    starts = F.filter(F.transform("_lines", lambda x, at: F.when(x["first"], at)), lambda at: at.isNotNull())
-    rows = rows.select("doc_id", "_row", "_lines", F.transform("_lines", window).alias("_short"), F.concat(starts, F.array(F.size("_lines"))).alias("_starts"))
-
-    def sentences(start: Column, number: Column) -> Column:
-        """Three whole sentences, where windows of their lines are too short to cover them."""
-        size = F.get(F.col("_starts"), number + WINDOW) - start
-        own = F.slice("_lines", start + 1, size)
-        # Each end inside a sentence is a space.
-        total = F.aggregate(own, size - WINDOW, lambda total, x: total + x["bytes"])
-        gap = F.exists(F.slice("_short", start + 1, size - WINDOW + 1), lambda w: w.isNull() | (w["_size"] > WINDOW))
-        found = F.struct(start.alias("_at"), size.alias("_size"), F.xxhash64(F.transform(own, lambda x: x["hash"])).alias("_hash"))
-        return F.when(size > WINDOW, F.when(gap, F.when(total >= LEAST_BYTES, found)))
-
-    found = F.concat("_short", F.transform("_starts", sentences))
-    return rows.select("doc_id", "_row", F.inline(F.filter(found, lambda w: w.isNotNull())))
+    """``(doc_id, _row, _at, _hash)`` of every three consecutive lines."""
+    rows = documents.filter("doc_id IS NOT NULL AND text IS NOT NULL")
+    rows = rows.select(*once(F.col("doc_id"), F.col("_row"), F.split("text", _ENDS).alias("_lines")))
+    names = [f"_line{k}" for k in range(WINDOW)]
+    # A line end that closes the text begins no further line.
+    count = F.size("_lines") - (F.element_at("_lines", -1) == "").cast("int")
+    shifted = [F.slice("_lines", F.lit(k + 1), F.greatest(count - k, F.lit(0))).alias(name) for k, name in enumerate(names)]
+    rows = rows.select("doc_id", "_row", F.posexplode(F.arrays_zip(*shifted)).alias("_at", "_window"))
+    lines = [F.col("_window")[name] for name in names]
+    size = sum(map(F.octet_length, lines), F.lit(0))
+    # The last windows of a text lack lines, so their size is null.
+    return rows.filter(size >= LEAST_BYTES).select("doc_id", "_row", "_at", F.xxhash64(*lines).alias("_hash"))
 
 
 @reads("doc_id", "text")
@@ -111,20 +65,24 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """
     # Rows can share a doc_id and still hold different texts, so a text's hash goes with it.
     documents = documents.withColumn("_row", F.xxhash64("text"))
-    windows = _windows(documents)
+    # Finding lines is the costly part, so the windows are stored for both uses.
+    spark = documents.sparkSession
+    stored = session.run_dir(spark, "passages")
+    _windows(documents).write.parquet(stored)
+    windows = spark.read.parquet(stored)
     repeated = windows.groupBy("_hash").agg(F.count("*").alias("_n"), F.min("doc_id").alias("_first"))
     repeated = repeated.filter("_n > 1").select("_hash", "_first")
     found = windows.join(repeated, "_hash")
-    item = F.struct("_hash", "_at", "_size", (F.col("doc_id") == F.col("_first")).alias("_own"))
+    item = F.struct("_hash", "_at", (F.col("doc_id") == F.col("_first")).alias("_own"))
     later = found.groupBy("doc_id", "_row").agg(F.sort_array(F.collect_set(item)).alias("_found"))
     # In the first document itself, only what follows an equal window is a copy.
     copied = F.filter("_found", lambda w, i: ~w["_own"] | F.coalesce(F.get(F.col("_found"), i - 1)["_hash"] == w["_hash"], F.lit(False)))
-    covered = F.array_distinct(F.flatten(F.transform(copied, lambda w: F.sequence(w["_at"], w["_at"] + w["_size"] - 1))))
+    covered = F.array_distinct(F.flatten(F.transform(copied, lambda w: F.sequence(w["_at"], w["_at"] + WINDOW - 1))))
     later = later.select("doc_id", "_row", covered.alias("_covered")).filter(F.size("_covered") > 0)
 
     kept = [F.col(c) for c in documents.columns if c not in ("text", "removed_lines", "_row")]
     rows = documents.join(later, ["doc_id", "_row"], "left")
-    rows = rows.withColumn("_lines", F.when(F.col("_covered").isNotNull(), _whole_lines(F.col("text"))))
+    rows = rows.withColumn("_lines", F.when(F.col("_covered").isNotNull(), F.split("text", _AFTER_ENDS)))
     left = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_covered"))
     rebuilt = F.array_join(F.transform(left, lambda at: F.get(F.col("_lines"), at)), "")
     return rows.select(

@@ -5,7 +5,8 @@ from snaplake.llm.line_dedup import LEAST_BYTES, WINDOW, remove_repeats
 
 
 def plain_lines(text):
-    return re.split(r"(?<=\n)|(?<=[.!?] )", text)
+    lines = re.split(r"(?<=\n)|(?<=[.!?] )", text)
+    return lines if lines[-1] else lines[:-1]
 
 
 def brute_force(rows):
@@ -48,6 +49,14 @@ def test_first_place_stays(spark):
     assert got == {3: (passage, 0), 5: ("", 6), 7: ("Mine. Tail seven.", 3)}
 
 
+def test_repeated_menu_goes(spark):
+    # Invented pages under one menu of short lines; closing brackets alone are no passage.
+    menu = "Home\nNews\nAbout us\nHelp\nLog in\n"
+    pages = [(d, f"{menu}Page {d} tells its own story\n}}\n}}\n}}\n") for d in range(1, 9)]
+    got = run(spark, pages)
+    assert got == {d: (text, 0) if d == 1 else (text.removeprefix(menu), 5) for d, text in pages}
+
+
 def test_passage_set_into_a_sentence(spark):
     # Invented text: two long sentences, copied into the middle of another one.
     passage = (
