@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snaplake import session
 from snaplake.llm.plans import once, reads
 
 WINDOW = 3
@@ -65,11 +64,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """
     # Rows can share a doc_id and still hold different texts, so a text's hash goes with it.
     documents = documents.withColumn("_row", F.xxhash64("text"))
-    # Finding lines is the costly part, so the windows are stored for both uses.
-    spark = documents.sparkSession
-    stored = session.run_dir(spark, "passages")
-    _windows(documents).write.parquet(stored)
-    windows = spark.read.parquet(stored)
+    # Found anew for each of the two uses: that costs less than keeping them on disk beside the shuffles.
+    windows = _windows(documents)
     repeated = windows.groupBy("_hash").agg(F.count("*").alias("_n"), F.min("doc_id").alias("_first"))
     repeated = repeated.filter("_n > 1").select("_hash", "_first")
     found = windows.join(repeated, "_hash")
