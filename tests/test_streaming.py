@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 from pyspark.sql import Window
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 from snaplake import jobs
 from snaplake.operators.latest import keep_first, newest_first
 from snaplake.plans import ingest
+from snaplake.schema import TABLES
 from snaplake.sources.records import snapshot_project
 from snaplake.sources.tables import read_table
 from snaplake.streaming import batches as batch_stream
@@ -209,3 +211,23 @@ def test_screen_counts_across_restarts_count_each_fetch_once(spark, tmp_path):
     emitted = spark.read.parquet(out)
     assert emitted.count() >= closed_first > 0
     assert emitted.groupBy("window_start", "status").count().filter("count > 1").count() == 0
+
+
+def store_in_parts(spark, folder, name, rows):
+    """Write made-up rows as a table of several part files, each row in a file of its own."""
+    for row in rows:
+        spark.createDataFrame([row], TABLES[name]).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+
+def test_latest_stream_reads_all_part_files(spark, tmp_path):
+    day, early, late = dt.date(2026, 12, 10), dt.datetime(2026, 12, 10, 6), dt.datetime(2026, 12, 10, 9)
+    # Made-up staged rows for the test: the newest row of game 1 is stored before an older one.
+    rows = [
+        (1, 1, "A", 20, 1, 1, 1, late, day),
+        (2, 1, "A", 10, 1, 1, 1, early, day),
+        (2, 2, None, None, None, None, None, early, day),
+        (3, None, "C", 5, 1, 1, 1, early, day),
+    ]
+    store_in_parts(spark, tmp_path, "metric_batches", rows)
+    got = spark_rows(jobs.stream_latest_snapshots(spark, str(tmp_path)))
+    assert normalise(got) == normalise([rows[0], rows[2]])
