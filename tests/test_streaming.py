@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 import os
 
 from pyspark.sql import Window
@@ -231,3 +232,13 @@ def test_latest_stream_reads_all_part_files(spark, tmp_path):
     store_in_parts(spark, tmp_path, "metric_batches", rows)
     got = spark_rows(jobs.stream_latest_snapshots(spark, str(tmp_path)))
     assert normalise(got) == normalise([rows[0], rows[2]])
+
+
+def test_record_stream_reads_all_part_files(spark, tmp_path):
+    # Made-up collector records for the test; the last one is an error record.
+    records = [json.dumps({"AppID": i, "取得日時": f"2026-12-1{i}T06:00:00+00:00", "タイトル名": "A", "現在のfollower数": i,
+                           "ポジティブレビュー数": 1, "ネガティブレビュー数": 1, "オーナー推定数": 1}) for i in (1, 2)]
+    records.append(json.dumps({"AppID": 3, "エラー": "timeout"}))
+    store_in_parts(spark, tmp_path, "scrape_records", [(i, 1, r) for i, r in enumerate(records)])
+    got = jobs.stream_record_ingest(spark, str(tmp_path))
+    assert sorted((r.record_id, r.app_id, r.current_followers) for r in got.collect()) == [(0, 1, 1), (1, 2, 2)]
