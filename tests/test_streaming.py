@@ -242,3 +242,19 @@ def test_record_stream_reads_all_part_files(spark, tmp_path):
     store_in_parts(spark, tmp_path, "scrape_records", [(i, 1, r) for i, r in enumerate(records)])
     got = jobs.stream_record_ingest(spark, str(tmp_path))
     assert sorted((r.record_id, r.app_id, r.current_followers) for r in got.collect()) == [(0, 1, 1), (1, 2, 2)]
+
+
+def test_page_streams_read_all_part_files(spark, tmp_path):
+    hour, day = dt.datetime(2026, 12, 10, 6), dt.date(2026, 12, 10)
+    # Made-up pages and one made-up stored row for the test.
+    pages = [
+        (1, 1, "https://example.test/1", 200, '<h1 itemprop="name">New</h1>', hour),
+        (2, 2, "https://example.test/2", 200, '<h1 itemprop="name">Other</h1>', hour),
+        (3, 3, "https://example.test/3", 503, None, hour),
+    ]
+    store_in_parts(spark, tmp_path, "store_pages", pages)
+    store_in_parts(spark, tmp_path, "app_metrics", [(1, "Old", 1, 1, 1, 1, hour, day)])
+    counts = jobs.stream_screen_counts_hourly(spark, str(tmp_path))
+    assert {(r.window_start, r.status, r.pages) for r in counts.collect()} == {(hour, "ok", 2), (hour, "http_error", 1)}
+    stored = jobs.ingest_incremental(spark, str(tmp_path))
+    assert sorted((r.app_id, r.title_name) for r in stored.collect()) == [(1, "New"), (2, "Other")]
