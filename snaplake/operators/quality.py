@@ -1,24 +1,36 @@
 """Data-quality profiles of the metrics table.
 
-All of these are hash aggregates with map-side partial aggregation, so a
-hot game or a crowded day is combined per task before the shuffle.
+These are hash aggregates with map-side partial aggregation, so a hot game
+or a crowded day is combined per task before the shuffle. Only the search
+for duplicate keys shuffles and sorts the rows first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaplake.operators.latest import latest_snapshots
+from snaplake.operators.ranges import partition_count
 from snaplake.schema import KEY, METRIC_COLUMNS
 
 
-def duplicate_day_keys(metrics: DataFrame) -> DataFrame:
-    """(game, day) keys stored more than once; NULL key parts group together."""
-    groups = metrics.groupBy(*KEY).agg(
+def duplicate_day_keys(metrics: DataFrame, partitions: int | None = None) -> DataFrame:
+    """(game, day) keys stored more than once; NULL key parts group together.
+
+    Rows are dealt by game, day and time over ``partitions`` tasks (default:
+    the session's shuffle partitions) and sorted there, so that copies stand
+    together: the first of each run counts as a distinct row. No task holds a
+    table of all the rows it reads, and a crowded key is spread by its times.
+    """
+    moment = [*KEY, "scraped_at"]
+    copies = Window.partitionBy(*moment).orderBy(*[c for c in METRIC_COLUMNS if c not in moment])
+    dealt = metrics.repartition(partition_count(metrics, partitions), *moment)
+    marked = dealt.select(*moment, F.row_number().over(copies).alias("_place"), F.rank().over(copies).alias("_first"))
+    groups = marked.groupBy(*KEY).agg(
         F.count("*").alias("rows"),
-        F.count_distinct(F.struct(*METRIC_COLUMNS)).alias("distinct_rows"),
-        F.count_distinct("scraped_at").alias("distinct_scraped_at"),
+        F.count_if(F.col("_place") == F.col("_first")).alias("distinct_rows"),
+        F.count_if((F.col("_place") == 1) & F.col("scraped_at").isNotNull()).alias("distinct_scraped_at"),
         F.min("scraped_at").alias("first_scraped_at"),
         F.max("scraped_at").alias("last_scraped_at"),
     )

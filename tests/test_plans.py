@@ -4,7 +4,7 @@ import os
 
 
 from snaplake import jobs
-from snaplake.operators import extract, reports
+from snaplake.operators import extract, quality, reports
 from snaplake.operators.latest import latest_snapshots
 from snaplake.plans import table as mt
 from snaplake.sources.tables import read_table
@@ -78,3 +78,11 @@ def test_upsert_leaves_untouched_partitions_alone(spark):
         if day not in dates:
             assert after.get(path) == mtime, path
     assert any(f"scrape_date={d}" in p for p in after for d in dates)
+
+
+def test_duplicate_keys_do_not_multiply_rows(spark):
+    metrics = read_table(spark, data_folder("sf0.001"), "app_metrics")
+    text = plan(quality.duplicate_day_keys(metrics))
+    assert "Expand" not in text
+    # Rows are shuffled before anything is gathered from them.
+    assert "Aggregate" not in text[text.rindex("Exchange"):]
